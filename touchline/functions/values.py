@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Surrounding white space as Python's str.strip() sees it (tabs and new lines included).
@@ -36,14 +36,15 @@ def vget(v: Column, path: str, type_name: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
-def clean_int(v: Column) -> Column:
+def clean_int(v: Column, t: Column | None = None) -> Column:
     """A Variant value as a clean integer.
 
     JSON integers are kept, decimals and floats truncate toward zero, booleans
     give 1/0, and text counts only when it is an optionally signed integer once
-    surrounding white space is removed. Anything else is NULL.
+    surrounding white space is removed. Anything else is NULL. ``t`` is the
+    value's type name when it is already known.
     """
-    t = vtype(v)
+    t = vtype(v) if t is None else t
     text = strip_all(F.try_variant_get(v, "$", "string"))
     return (
         F.when(t == "STRING",
@@ -74,16 +75,16 @@ def clean_flag(v: Column) -> Column:
     )
 
 
-def truthy(v: Column) -> Column:
+def truthy(v: Column, t: Column | None = None) -> Column:
     """Python truthiness of a Variant value: null, 0, false, '' and empty containers are false."""
-    t = vtype(v)
+    t = vtype(v) if t is None else t
     return F.coalesce(
         F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(t == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
         .when(t.startswith("OBJECT"), t != "OBJECT<>")
-        .when(t.startswith("ARRAY"), F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")) > 0, F.lit(False)))
-        .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(True))),
+        .when(t.startswith("ARRAY"), F.array_size(F.try_variant_get(v, "$", "array<variant>")) > 0)
+        .otherwise(F.try_variant_get(v, "$", "double") != 0),
         F.lit(False),
     )
 
@@ -96,6 +97,32 @@ def first_truthy(*values: Column) -> Column:
     return out
 
 
+def with_first_truthy(df: DataFrame, targets: dict[str, list[Column]]) -> DataFrame:
+    """Add, per target, the first truthy of its alias Variants and that value's type (``<target>__t``).
+
+    The aliases are extracted, typed and tested in separate projections so
+    each Variant path is read once and the generated code stays small.
+    """
+    alias_cols, names = [], {}
+    for target, aliases in targets.items():
+        for i, c in enumerate(aliases):
+            n = f"__{target}_{i}"
+            alias_cols.append(c.alias(n))
+            names.setdefault(target, []).append(n)
+    every = [n for ns in names.values() for n in ns]
+    staged = df.select("*", *alias_cols)
+    staged = staged.select("*", *[vtype(F.col(n)).alias(n + "_t") for n in every])
+    staged = staged.select("*", *[truthy(F.col(n), F.col(n + "_t")).alias(n + "_k") for n in every])
+    picks = []
+    for target, ns in names.items():
+        value, typ = F.col(ns[-1]), F.col(ns[-1] + "_t")
+        for n in reversed(ns[:-1]):
+            value = F.when(F.col(n + "_k"), F.col(n)).otherwise(value)
+            typ = F.when(F.col(n + "_k"), F.col(n + "_t")).otherwise(typ)
+        picks += [value.alias(target), typ.alias(target + "__t")]
+    return staged.select(*df.columns, *picks)
+
+
 def variant_text(v: Column) -> Column:
     """A Variant as text: strings as they are, other scalars in JSON form, NULL for JSON null."""
     return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
