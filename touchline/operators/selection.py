@@ -138,3 +138,41 @@ def processed_fixture_ids(run_events: DataFrame) -> DataFrame:
 
 def unprocessed_fixtures(worklist: DataFrame, run_events: DataFrame) -> DataFrame:
     return worklist.join(processed_fixture_ids(run_events), "fixture_id", "left_anti")
+
+
+def load_outcome_summary(worklist: DataFrame, classified: DataFrame, lineups: DataFrame,
+                         max_failed_ids: int = 50) -> DataFrame:
+    """Outcome of a lineup load: requested, cache hits, fetched, succeeded, failed, failed ids, remaining.
+
+    A request with stored lineup rows is a cache hit; any other takes the
+    outcome of its latest landed file (landed_at, then path). ``classified``
+    holds the lineup files with fixture_id, landed_at, path and outcome.
+    """
+    stored = lineups.select("fixture_id").where(F.col("fixture_id").isNotNull()).distinct().withColumn(
+        "__cached", F.lit(True))
+    latest = classified.where(F.col("fixture_id").isNotNull()).groupBy("fixture_id").agg(
+        F.max_by("outcome", F.struct("landed_at", "path")).alias("outcome"))
+    req = (
+        worklist.join(stored, "fixture_id", "left").join(latest, "fixture_id", "left")
+        .withColumn("__cached", F.coalesce(F.col("__cached"), F.lit(False)))
+    )
+    fetched = ~F.col("__cached") & F.col("outcome").isNotNull()
+    ok = fetched & F.col("outcome").isin("ok", "empty")
+    bad = fetched & F.col("outcome").isin("rate_limited", "malformed")
+    counts = req.agg(
+        F.count(F.lit(1)).alias("requested"),
+        F.count_if(F.col("__cached")).alias("cache_hits"),
+        F.count_if(fetched).alias("fetched"),
+        F.count_if(ok).alias("succeeded"),
+        F.count_if(bad).alias("failed"),
+    )
+    # At most max_failed_ids rows reach the list: a proven bound.
+    first_failed = top_n(req.where(bad).select("fixture_id", "ord"), [F.col("ord").asc()], max_failed_ids, "__r")
+    ids = first_failed.agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("ord", "fixture_id"))), lambda s: s["fixture_id"])
+        .alias("failed_ids"))
+    return counts.crossJoin(ids).select(
+        "requested", "cache_hits", "fetched", "succeeded", "failed",
+        (F.col("requested") - F.col("cache_hits") - F.col("succeeded") - F.col("failed")).alias("remaining"),
+        F.coalesce(F.col("failed_ids"), F.array().cast("array<bigint>")).alias("failed_ids"),
+    )
