@@ -18,7 +18,7 @@ from touchline.functions.values import (
     clean_flag, clean_int, is_object, is_string, json_text, strip_all, truthy, variant_text, vget, vtype,
     with_first_truthy,
 )
-from touchline.sources.payloads import FIXTURES, LINEUPS, TRANSFERS, parsed, with_outcome
+from touchline.sources.payloads import FIXTURES, LINEUPS, TRANSFERS, parsed, rate_limited, with_outcome
 
 
 def explode_with_pos(df: DataFrame, keep: list, array: Column, pos: str, value: str) -> DataFrame:
@@ -35,12 +35,17 @@ def explode_with_pos(df: DataFrame, keep: list, array: Column, pos: str, value:
 # ---------------------------------------------------------------- fixtures
 
 
-def fixture_items(payloads: DataFrame) -> DataFrame:
-    """One row per object in a fixtures file's response array: path, pos, item, root."""
+def fixture_items(payloads: DataFrame, loadable_only: bool = False) -> DataFrame:
+    """One row per object in a fixtures file's response array: path, pos, item, root.
+
+    With ``loadable_only``, files whose root carries a truthy errors.rateLimit give no rows.
+    """
     p = parsed(payloads, FIXTURES)
+    response = F.try_variant_get(F.col("v"), "$.response", "array<variant>")
+    if loadable_only:
+        response = F.when(~rate_limited(F.col("v")), response)
     items = explode_with_pos(
-        p, ["path", "landed_at", F.col("v").alias("root")],
-        F.try_variant_get(F.col("v"), "$.response", "array<variant>"), "pos", "item")
+        p, ["path", "landed_at", "file_league_id", "file_season", F.col("v").alias("root")], response, "pos", "item")
     return items.where(is_object(F.col("item")))
 
 
@@ -97,11 +102,11 @@ def fixture_columns(item: Column, root: Column) -> dict[str, Column]:
     return cols
 
 
-def flatten_fixtures(payloads: DataFrame, keep_landing: bool = False) -> DataFrame:
+def flatten_fixtures(payloads: DataFrame, keep_landing: bool = False, loadable_only: bool = False) -> DataFrame:
     """One typed 32-column row per match object of every fixtures file (path, pos first)."""
-    items = fixture_items(payloads)
+    items = fixture_items(payloads, loadable_only)
     cols = fixture_columns(F.col("item"), F.col("root"))
-    extra = ["landed_at"] if keep_landing else []
+    extra = ["landed_at", "file_league_id", "file_season"] if keep_landing else []
     return items.select("path", "pos", *extra, *[c.alias(n) for n, c in cols.items()])
 
 

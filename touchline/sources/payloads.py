@@ -66,7 +66,7 @@ def parsed(payloads: DataFrame, endpoint: str | None = None) -> DataFrame:
     )
 
 
-def _rate_limited(obj: Column) -> Column:
+def rate_limited(obj: Column) -> Column:
     """True when ``obj`` is an object whose ``errors`` is an object with a truthy ``rateLimit``."""
     errors = vget(obj, "$.errors")
     return is_object(obj) & is_object(errors) & truthy(vget(errors, "$.rateLimit"))
@@ -91,7 +91,7 @@ def classify_column(endpoint: Column, v: Column) -> tuple[Column, Column]:
     """
     bundle_items = F.try_variant_get(v, "$", "array<variant>")
     object_items = F.filter(bundle_items, lambda it: is_object(it))
-    bundle_rate_limited = F.exists(object_items, lambda it: _rate_limited(vget(it, "$.payload")))
+    bundle_rate_limited = F.exists(object_items, lambda it: rate_limited(vget(it, "$.payload")))
     bundle_n = F.aggregate(
         object_items, F.lit(0).cast("bigint"),
         lambda acc, it: acc + F.coalesce(_array_len(it, "$.payload.response"), F.lit(0)).cast("bigint"))
@@ -104,7 +104,7 @@ def classify_column(endpoint: Column, v: Column) -> tuple[Column, Column]:
         .when(endpoint == LINEUPS, F.coalesce(keyed_n, F.lit(0)).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
     )
-    limited = _rate_limited(v) | ((endpoint == TRANSFERS) & F.coalesce(bundle_rate_limited, F.lit(False)))
+    limited = rate_limited(v) | ((endpoint == TRANSFERS) & F.coalesce(bundle_rate_limited, F.lit(False)))
     outcome = (
         F.when(v.isNull(), F.lit("malformed"))
         .when(limited, F.lit("rate_limited"))
