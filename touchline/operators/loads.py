@@ -10,6 +10,7 @@ twice gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,13 @@ TRANSFER_LOAD_COLS = [
 ]
 
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 @dataclass
 class LoadResult:
     """Next state of the tables a load touches, and the run events it appends."""
@@ -89,14 +97,16 @@ def _file_events(files: DataFrame, stored_events: DataFrame, endpoint: str, run_
 
 
 def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_events: DataFrame,
-                  payloads: DataFrame, source_name: str = "live_feed") -> LoadResult:
+                  payloads: DataFrame, source_name: str = "live_feed", stage: Stage | None = None) -> LoadResult:
     """Apply landed fixture files: clubs and matches merged by key, the last mention winning.
 
     Files apply in (landed_at, path) order and objects in response order; a
     NULL in a loaded column overwrites the stored value; objects with a NULL
     fixture id are not loaded; rate-limited and malformed files go to quarantine.
+    ``stage`` stores the flattened rows and file outcomes once for all outputs.
     """
-    flat = fl.flatten_fixtures(payloads, keep_landing=True, loadable_only=True)
+    stage = stage or _as_is
+    flat = stage(fl.flatten_fixtures(payloads, keep_landing=True, loadable_only=True), "fixture_rows")
     loaded = flat.where(F.col("fixture_id").isNotNull())
     batch = wh.last_per_key(loaded, ["fixture_id"], ["landed_at", "path", "pos"], FIXTURE_COLS)
     fixtures = wh.keyed_merge(stored_fixtures.select(*FIXTURE_COLS), batch, ["fixture_id"], FIXTURE_COLS)
@@ -105,7 +115,8 @@ def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_ev
         "id", "name", F.lit(None).cast("string").alias("short_name"), F.lit(None).cast("string").alias("country"))
     teams = wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS)
 
-    classified = pl.with_outcome(payloads.where(F.col("endpoint") == F.lit(pl.FIXTURES)))
+    fixture_files = payloads.where(F.col("endpoint") == F.lit(pl.FIXTURES))
+    classified = stage(pl.file_outcomes(fixture_files), "fixture_files")
     club_counts = (
         flat.select("path", F.explode(F.array("home_team_id", "away_team_id")).alias("id"))
         .where(F.col("id").isNotNull()).distinct().groupBy("path").agg(F.count(F.lit(1)).alias("__clubs"))
@@ -118,7 +129,7 @@ def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_ev
     key = F.format_string("%s:fixtures:fixtures:league_id=%s:season=%s:status=ALL", F.lit(source_name),
                           F.col("file_league_id").cast("string"), F.col("file_season"))
     events = _file_events(files, stored_events, pl.FIXTURES, "fixtures", key, source_name)
-    return LoadResult(fixtures, teams, None, events, pl.quarantine_rows(classified))
+    return LoadResult(fixtures, teams, None, events, pl.quarantine_with_bodies(fixture_files, classified))
 
 
 def lineup_batch(payloads: DataFrame, fixtures: DataFrame, teams: DataFrame) -> DataFrame:
@@ -132,14 +143,16 @@ def lineup_batch(payloads: DataFrame, fixtures: DataFrame, teams: DataFrame) ->
 
 def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_events: DataFrame,
                  fixtures: DataFrame, teams: DataFrame, payloads: DataFrame,
-                 source_name: str = "live_feed") -> LoadResult:
+                 source_name: str = "live_feed", stage: Stage | None = None) -> LoadResult:
     """Apply landed lineup files: rows merged by (fixture, player, club), NULL equal to NULL.
 
     The last applied row of a key wins (a player listed as starter and then
     substitute ends as substitutes); stored rows are never deleted; a failing
-    file only fails itself.
+    file only fails itself. ``stage`` stores the resolved rows and file
+    outcomes once for all outputs.
     """
-    rows = lineup_batch(payloads, fixtures, teams)
+    stage = stage or _as_is
+    rows = stage(lineup_batch(payloads, fixtures, teams), "lineup_rows")
     with_player = rows.where(F.col("player_id").isNotNull())
     shaped = with_player.select(
         "landed_at", "path", "team_pos", "player_pos", "fixture_id", "player_id", "team_id",
@@ -156,7 +169,8 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     players = wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
                              keep_from_stored=["nationality", "short_position"])
 
-    classified = pl.with_outcome(payloads.where(F.col("endpoint") == F.lit(pl.LINEUPS)))
+    lineup_files = payloads.where(F.col("endpoint") == F.lit(pl.LINEUPS))
+    classified = stage(pl.file_outcomes(lineup_files), "lineup_files")
     per_file = with_player.groupBy("path").agg(
         (F.count_distinct("player_id") + F.count(F.lit(1))).cast("bigint").alias("records_written"))
     files = classified.select("path", "landed_at", "file_fixture_id", "outcome").join(
@@ -167,19 +181,23 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     key = F.format_string("%s:fixtures/lineups:fixture_lineups:fixture_id=%s", F.lit(source_name),
                           F.col("file_fixture_id").cast("string"))
     events = _file_events(files, stored_events, pl.LINEUPS, "fixture_lineups", key, source_name)
-    return LoadResult(lineups, None, players, events, pl.quarantine_rows(classified))
+    return LoadResult(lineups, None, players, events, pl.quarantine_with_bodies(lineup_files, classified))
 
 
 def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_players: DataFrame,
-                   stored_events: DataFrame, payloads: DataFrame, source_name: str = "live_feed") -> LoadResult:
+                   stored_events: DataFrame, payloads: DataFrame, source_name: str = "live_feed",
+                   stage: Stage | None = None) -> LoadResult:
     """Replace whole seasons of transfers from the latest landed bundle of each (league, season).
 
     A bundle with any rate-limited item (or a malformed one) loads nothing for
     its season. Rows of other seasons than the file's are dropped, moves are
     deduplicated, clubs and players are added first, and the season's stored
-    rows from ``source_name`` are replaced, even by none.
+    rows from ``source_name`` are replaced, even by none. ``stage`` stores
+    the deduplicated moves and file outcomes once for all outputs.
     """
-    classified = pl.with_outcome(payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS)))
+    stage = stage or _as_is
+    transfer_files = payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS))
+    classified = stage(pl.file_outcomes(transfer_files), "transfer_files")
     latest = classified.groupBy("file_league_id", "file_season").agg(
         F.max_by(F.struct("path", "outcome", "landed_at"), F.struct("landed_at", "path")).alias("f"))
     chosen = latest.select("file_league_id", "file_season", "f.path", "f.outcome", "f.landed_at")
@@ -187,7 +205,7 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
 
     flat = fl.flatten_transfers(payloads, keep_landing=True).join(
         loadable.select("path"), "path", "left_semi")
-    deduped = wh.dedupe_transfers(flat)
+    deduped = stage(wh.dedupe_transfers(flat), "transfer_moves")
     new_rows = deduped.select(
         "season", window_of(valid_date(F.col("transfer_date"))).alias("transfer_period"), "transfer_date",
         "player_id", "player_name", "from_team_id", "to_team_id", "in_out", "fee_amount",
@@ -219,4 +237,4 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
     key = F.format_string("%s:transfers:transfers:league_id=%s:season=%s", F.lit(source_name),
                           F.col("file_league_id").cast("string"), F.col("file_season"))
     events = _file_events(files, stored_events, pl.TRANSFERS, "transfers", key, source_name)
-    return LoadResult(transfers, teams, players, events, pl.quarantine_rows(classified))
+    return LoadResult(transfers, teams, players, events, pl.quarantine_with_bodies(transfer_files, classified))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import loads as ld
 from touchline.session import run_folder
-from touchline.sources.publish import append_table, write_table
+from touchline.sources.publish import append_table, stager, write_table
 from touchline.sources.warehouse import Warehouse
 
 
@@ -31,20 +31,26 @@ def publish(spark: SparkSession, result: ld.LoadResult, out: str, main_name: str
 
 def load_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    result = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads)
-    out = publish(spark, result, run_folder(spark, "load_fixtures"), "fixtures", "season")
+    folder = run_folder(spark, "load_fixtures")
+    result = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads,
+                              stage=stager(spark, f"{folder}/_stage"))
+    out = publish(spark, result, folder, "fixtures", "season")
     return out.select(*ld.FIXTURE_COLS)
 
 
 def load_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    result = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads)
-    out = publish(spark, result, run_folder(spark, "load_lineups"), "fixture_lineups")
+    folder = run_folder(spark, "load_lineups")
+    result = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads,
+                             stage=stager(spark, f"{folder}/_stage"))
+    out = publish(spark, result, folder, "fixture_lineups")
     return out.select(*ld.LINEUP_COLS)
 
 
 def load_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    result = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads)
-    out = publish(spark, result, run_folder(spark, "load_transfers"), "transfers", "season")
+    folder = run_folder(spark, "load_transfers")
+    result = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads,
+                               stage=stager(spark, f"{folder}/_stage"))
+    out = publish(spark, result, folder, "transfers", "season")
     return out.select(*ld.TRANSFER_LOAD_COLS)

@@ -13,6 +13,7 @@ from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import run_folder
 from touchline.sources import files
 from touchline.sources import payloads as pl
+from touchline.sources.publish import stager
 from touchline.sources.warehouse import Warehouse
 
 
@@ -105,7 +106,8 @@ def rebuild_warehouse_from_archive(spark: SparkSession, tables_dir: str) -> Data
     def empty(name: str) -> DataFrame:
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
-    fx = ld.load_fixtures(empty("fixtures"), empty("teams"), empty("run_events"), payloads)
+    stage = stager(spark, f"{root}/_stage")
+    fx = ld.load_fixtures(empty("fixtures"), empty("teams"), empty("run_events"), payloads, stage=stage)
     fx.main.write.mode("overwrite").partitionBy("season").parquet(f"{root}/fixtures")
     fx.teams.write.mode("overwrite").parquet(f"{root}/teams_after_fixtures")
     fx.run_events.write.mode("overwrite").parquet(f"{root}/run_events_fixtures")
@@ -113,7 +115,7 @@ def rebuild_warehouse_from_archive(spark: SparkSession, tables_dir: str) -> Data
     teams = spark.read.parquet(f"{root}/teams_after_fixtures")
     events = spark.read.parquet(f"{root}/run_events_fixtures")
 
-    lu = ld.load_lineups(empty("fixture_lineups"), empty("players"), events, fixtures, teams, payloads)
+    lu = ld.load_lineups(empty("fixture_lineups"), empty("players"), events, fixtures, teams, payloads, stage=stage)
     lu.main.write.mode("overwrite").parquet(f"{root}/fixture_lineups")
     lu.players.write.mode("overwrite").parquet(f"{root}/players_after_lineups")
     events = events.unionByName(lu.run_events)
@@ -121,7 +123,8 @@ def rebuild_warehouse_from_archive(spark: SparkSession, tables_dir: str) -> Data
     events = spark.read.parquet(f"{root}/run_events_lineups")
     players = spark.read.parquet(f"{root}/players_after_lineups")
 
-    tr = ld.load_transfers(empty("transfers").select(*ld.TRANSFER_LOAD_COLS), teams, players, events, payloads)
+    tr = ld.load_transfers(empty("transfers").select(*ld.TRANSFER_LOAD_COLS), teams, players, events, payloads,
+                           stage=stage)
     tr.main.write.mode("overwrite").partitionBy("season").parquet(f"{root}/transfers")
     tr.teams.write.mode("overwrite").parquet(f"{root}/teams")
     tr.players.write.mode("overwrite").parquet(f"{root}/players")

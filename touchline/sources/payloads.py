@@ -137,6 +137,22 @@ def with_outcome(payloads: DataFrame) -> DataFrame:
 QUARANTINED = ("malformed", "rate_limited")
 
 
+def file_outcomes(payloads: DataFrame) -> DataFrame:
+    """One small row per landed file: keys, landing time, outcome and item count, without the body."""
+    return with_outcome(payloads).drop("v", "body")
+
+
+def quarantine_with_bodies(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The quarantined files of ``outcomes`` with their bodies taken back from ``payloads``.
+
+    Only failed paths are joined, so the bodies read again are those of the
+    files that are kept for inspection, not the whole landing area.
+    """
+    failed = outcomes.where(F.col("outcome").isin(*QUARANTINED)).select("path", "outcome", "n_items")
+    return payloads.select("path", "endpoint", "landed_at", "body").join(failed, "path", "inner").select(
+        "path", "endpoint", "landed_at", "outcome", "n_items", "body")
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Files that must not be loaded, with their bodies, for inspection and replay."""
     return classified.where(F.col("outcome").isin(*QUARANTINED)).select(

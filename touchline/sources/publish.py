@@ -47,3 +47,19 @@ def replace_partitions(spark: SparkSession, df: DataFrame, target: str, partitio
 
 def append_table(df: DataFrame, target: str) -> None:
     df.write.mode("append").parquet(target)
+
+
+def stager(spark: SparkSession, folder: str):
+    """A function ``(df, name) -> df`` that writes ``df`` below ``folder`` and returns it read back.
+
+    Used for intermediates that several outputs of one job read (flattened feed
+    rows, per-file outcomes): they are computed once, stored in the shared
+    folder so a lost executor never forces the raw feeds to be parsed again,
+    and every later plan starts from the stored rows.
+    """
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
