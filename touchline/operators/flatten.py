@@ -259,11 +259,39 @@ def _keyed_teams(files: DataFrame) -> DataFrame:
     ).where(is_object(F.col("team")))
 
 
+def _all_teams(files: DataFrame) -> DataFrame:
+    """Team objects of both envelopes in one pass over the files.
+
+    A file whose ``response`` is an array uses the list envelope; otherwise the
+    keyed map at api.lineups / api.lineUps is read in its own key order. Both
+    become one array of (team, map_side) per file and a single explode, so each
+    body is parsed and classified once.
+    """
+    v = F.col("v")
+    response = F.try_variant_get(v, "$.response", "array<variant>")
+    listed = F.transform(response, lambda t: F.struct(
+        t.alias("team"), F.lit(None).cast("string").alias("map_side")))
+    api = vget(v, "$.api")
+    first = vget(api, "$.lineups")
+    use_first = truthy(first)
+    chosen = F.when(use_first, first).otherwise(vget(api, "$.lineUps"))
+    lineups_text = F.from_json(F.from_json(F.col("body"), "map<string,string>")["api"], "map<string,string>")
+    chosen_text = F.when(use_first, lineups_text["lineups"]).otherwise(lineups_text["lineUps"])
+    keyed = F.transform(F.map_entries(F.from_json(chosen_text, "map<string,string>")), lambda e: F.struct(
+        F.try_parse_json(e["value"]).alias("team"), _side_from_key(e["key"]).alias("map_side")))
+    teams = (
+        F.when(F.col("usable") & response.isNotNull(), listed)
+        .when(F.col("usable") & is_object(chosen), keyed)
+    )
+    rows = explode_with_pos(files, ["path", F.col("file_fixture_id").alias("fixture_id")], teams, "team_pos", "t")
+    return rows.select(
+        "path", "fixture_id", "team_pos", F.col("t.team").alias("team"), F.col("t.map_side").alias("map_side"),
+    ).where(is_object(F.col("team")))
+
+
 def flatten_lineups(payloads: DataFrame) -> DataFrame:
     """One row per listed player of every usable lineup file, list and keyed envelopes alike."""
-    files = _lineup_files(payloads)
-    teams = _list_teams(files).unionByName(_keyed_teams(files))
-    return _explode_players(teams).select(*LINEUP_COLUMNS)
+    return _explode_players(_all_teams(_lineup_files(payloads))).select(*LINEUP_COLUMNS)
 
 
 def flatten_keyed_lineups(payloads: DataFrame) -> DataFrame:
