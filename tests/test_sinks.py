@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import csv
 import glob
+import io
 import os
 from collections import Counter
 
@@ -38,6 +40,23 @@ def test_csv_round_trip_equals_flat_table(spark, odd):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_csv_file_rows_are_in_dashboard_order(spark, sf001):
+    w = Warehouse(spark, sf001)
+    flat = mk.transfers_flat(w.transfers, w.players, w.teams, w.fixtures)
+    target = run_folder(spark, "csv-order-test")
+    files.write_transfers_csv(flat, target)
+    parts = glob.glob(os.path.join(target, "part-*.csv"))
+    assert len(parts) == 1
+    text = open(parts[0], encoding="utf-8", newline="").read()
+    rows = list(csv.reader(io.StringIO(text)))
+    header, body = rows[0], rows[1:]
+    assert header == files.CSV_COLUMNS and len(body) == flat.count()
+    # NULL and '' are both written empty; NULL sorts first, so empty-first order is what the file must show
+    keys = [tuple(r[header.index(c)] for c in ("season", "player_name", "from_team_name", "to_team_name"))
+            for r in body]
+    assert keys == sorted(keys)
+
+
 def test_read_models_written_as_json_lines(spark, sf001):
     target = run_folder(spark, "models-test")
     summary = publish_jobs.build_formation_read_models(spark, sf001, target=target)

@@ -214,6 +214,15 @@ def formation_matchups(lineups: DataFrame, fixtures: DataFrame, teams: DataFrame
     and away club and both scores. ``match_result`` is from the row's club;
     ``fixture_match_result`` is the stored result.
     """
+    return _with_names(mirrored_matchups(lineups, fixtures), teams).select(
+        "fixture_id", "season", "round", "date_utc", "team_id", "team_name", "team_formation",
+        "opponent_team_id", "opponent_team_name", "opponent_formation", "match_result",
+        "goals_for", "goals_against", "fixture_match_result",
+    )
+
+
+def mirrored_matchups(lineups: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The matchup rows without club names: what the summary needs, with no join to ``teams``."""
     starters = lineups.where(
         F.col("formation").isNotNull() & F.col("lineup_type").isin(*STARTING_TYPES)
     )
@@ -240,16 +249,11 @@ def formation_matchups(lineups: DataFrame, fixtures: DataFrame, teams: DataFrame
             F.col("away_goals").alias("goals_for"), F.col("home_goals").alias("goals_against"),
         ),
     )
-    mirrored = paired.select(
+    return paired.select(
         "fixture_id", "season", "round", "date_utc",
         F.col("match_result").alias("fixture_match_result"),
         F.inline(views),
     ).withColumn("match_result", team_result(F.col("goals_for"), F.col("goals_against")))
-    return _with_names(mirrored, teams).select(
-        "fixture_id", "season", "round", "date_utc", "team_id", "team_name", "team_formation",
-        "opponent_team_id", "opponent_team_name", "opponent_formation", "match_result",
-        "goals_for", "goals_against", "fixture_match_result",
-    )
 
 
 def formation_matchup_summary(matchups: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.audit import fixture_id_from_run_key, run_ledger
@@ -35,7 +35,7 @@ def fixtures_by_round(fixtures: DataFrame, season: str | None = None,
                       round_value: str = "Regular Season - 1") -> DataFrame:
     """Matches of one round of one season (both compared exactly) in kickoff order."""
     rows = _season_rows(fixtures, season).where(F.col("round") == F.lit(round_value)).select("fixture_id", "date_utc")
-    return rows.withColumn("rank", F.row_number().over(Window.orderBy(*kickoff_order())).cast("int"))
+    return global_row_number(rows, kickoff_order(), "rank")
 
 
 def resolve_team_names(teams: DataFrame) -> DataFrame:
@@ -87,10 +87,8 @@ def fixtures_by_team(fixtures: DataFrame, teams: DataFrame, season: str | None =
     picked = rows.crossJoin(club).where(
         (F.col("home_team_id") == F.col("__team")) | (F.col("away_team_id") == F.col("__team")))
     side = F.when(F.col("home_team_id") == F.col("__team"), F.lit("home")).otherwise(F.lit("away"))
-    return picked.select(
-        "fixture_id", "date_utc", side.alias("side"),
-        F.row_number().over(Window.orderBy(*kickoff_order())).cast("int").alias("rank"),
-    )
+    # A club can play in every league, so its matches are numbered without a single-task window.
+    return global_row_number(picked.select("fixture_id", "date_utc", side.alias("side")), kickoff_order(), "rank")
 
 
 def fixtures_refresh_plan(run_events: DataFrame, fixtures: DataFrame, force: bool = False) -> DataFrame:

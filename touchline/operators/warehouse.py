@@ -7,9 +7,10 @@ positions), never from row order, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.ranking import row_number_within
 from touchline.schemas import column_names
 
 
@@ -49,13 +50,13 @@ def dedupe_transfers(flat_transfers: DataFrame) -> DataFrame:
     """Per file: rows of the file's own season, one per move key (NULL equal to NULL).
 
     Names come from the key's last row in payload order; ``first_pos`` is the
-    0-based rank of the key's first row among the kept rows of its file. The
-    numbering is per file, whose size is bounded by what one request returns.
+    0-based rank of the key's first row among the kept rows of its file,
+    numbered by range so that one very large file never lands in one task.
     ``flat_transfers`` needs file_season beside the flattened columns.
     """
     kept = flat_transfers.where(F.col("season") == F.col("file_season"))
-    numbered = kept.withColumn(
-        "__row", F.row_number().over(Window.partitionBy("path").orderBy("item_pos", "entry_pos", "move_pos")) - 1)
+    positions = [F.col("item_pos"), F.col("entry_pos"), F.col("move_pos")]
+    numbered = row_number_within(kept, ["path"], positions, "__row").withColumn("__row", F.col("__row") - 1)
     order = F.struct("item_pos", "entry_pos", "move_pos")
     grouped = numbered.groupBy("path", *DEDUPE_KEY).agg(
         F.max_by(F.struct("player_name", "from_team_name", "to_team_name"), order).alias("names"),

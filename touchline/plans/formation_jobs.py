@@ -47,7 +47,8 @@ def formation_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def formation_matchup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.formation_matchup_summary(formation_matchups(spark, tables_dir))
+    w = Warehouse(spark, tables_dir)
+    return fm.formation_matchup_summary(fm.mirrored_matchups(w.fixture_lineups, w.fixtures))
 
 
 def label_team_results(spark: SparkSession, tables_dir: str) -> DataFrame:

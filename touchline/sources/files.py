@@ -33,13 +33,15 @@ def write_transfers_csv(flat: DataFrame, target: str) -> str:
 
     Rows are ordered by season, player, origin and destination name, then
     every other column (NULL first). One file is the interchange format the
-    dashboard reads, so the sorted rows are written by a single task.
+    dashboard reads, so one task must write it; the sort itself runs in
+    parallel and is checkpointed first (partitions keep their range order), so
+    that task only streams rows that are already in order.
     """
     order = [F.col(c).asc_nulls_first() for c in
              ["season", "player_name", "from_team_name", "to_team_name"]
              + [c for c in CSV_COLUMNS if c not in ("season", "player_name", "from_team_name", "to_team_name")]]
-    flat.select(*CSV_COLUMNS).orderBy(*order).coalesce(1).write.mode("overwrite").options(
-        **CSV_WRITE_OPTIONS).csv(target)
+    ordered = flat.select(*CSV_COLUMNS).orderBy(*order).checkpoint(eager=True)
+    ordered.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
 
 
