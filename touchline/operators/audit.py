@@ -194,9 +194,10 @@ def constraint_violations(teams: DataFrame, players: DataFrame, fixtures: DataFr
     parts = []
     for table, col, parent in foreign:
         child = tables[table].select(F.col(col).alias("__fk")).where(F.col("__fk").isNotNull())
-        orphans = child.join(parents[parent], F.col("__fk") == F.col("__pk"), "left_anti")
-        counted = orphans.groupBy("__fk").agg(F.count(F.lit(1)).alias("n")).select(
-            F.col("__fk").cast("string").alias("key_value"), "n")
+        # Count per key before the join: the shuffle carries one row per distinct key, not every child row.
+        per_key = child.groupBy("__fk").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_key.join(parents[parent], F.col("__fk") == F.col("__pk"), "left_anti")
+        counted = orphans.select(F.col("__fk").cast("string").alias("key_value"), "n")
         parts.append(_violation(counted, table, "orphan", [col]))
     unique = [("teams", ["id"]), ("players", ["id"]), ("fixtures", ["fixture_id"]),
               ("fixture_lineups", ["fixture_id", "player_id", "team_id"])]
