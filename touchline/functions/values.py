@@ -89,6 +89,24 @@ def truthy(v: Column, t: Column | None = None) -> Column:
     )
 
 
+def truthy_of_columns(value: str, type_name: str) -> Column:
+    """``truthy`` for a Variant column ``value`` whose type name is column ``type_name``.
+
+    The same rule as ``truthy`` written as one SQL expression over two named
+    columns, so a job that tests dozens of aliases builds each test with a
+    single call instead of one per sub-expression.
+    """
+    v, t = f"`{value}`", f"`{type_name}`"
+    return F.expr(
+        f"coalesce(CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN false "
+        f"WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+        f"WHEN {t} = 'STRING' THEN length(try_variant_get({v}, '$', 'string')) > 0 "
+        f"WHEN startswith({t}, 'OBJECT') THEN {t} != 'OBJECT<>' "
+        f"WHEN startswith({t}, 'ARRAY') THEN array_size(try_variant_get({v}, '$', 'array<variant>')) > 0 "
+        f"ELSE try_variant_get({v}, '$', 'double') != 0 END, false)"
+    )
+
+
 def first_truthy(*values: Column) -> Column:
     """The first truthy Variant of the list, else the last one as it is (Python ``a or b or c``)."""
     out = values[-1]
@@ -112,7 +130,7 @@ def with_first_truthy(df: DataFrame, targets: dict[str, list[Column]]) -> DataFr
     every = [n for ns in names.values() for n in ns]
     staged = df.select("*", *alias_cols)
     staged = staged.select("*", *[vtype(F.col(n)).alias(n + "_t") for n in every])
-    staged = staged.select("*", *[truthy(F.col(n), F.col(n + "_t")).alias(n + "_k") for n in every])
+    staged = staged.select("*", *[truthy_of_columns(n, n + "_t").alias(n + "_k") for n in every])
     picks = []
     for target, ns in names.items():
         value, typ = F.col(ns[-1]), F.col(ns[-1] + "_t")
