@@ -126,13 +126,16 @@ def keyed_merge(stored: DataFrame, batch: DataFrame, key: list[str], columns: li
 
     ``batch`` must be unique on ``key``. A NULL in the batch overwrites the
     stored value. Columns in ``keep_from_stored`` keep their stored value when
-    the key exists (for example attributes the feed never carries). One
-    shuffle on the key; stored rows without a batch key pass through unchanged.
+    the key exists (for example attributes the feed never carries). Stored
+    rows are only filtered against the batch keys (a broadcast when the batch
+    is small); stored rows without a batch key pass through unchanged.
     """
     keep_from_stored = keep_from_stored or []
     untouched = stored.alias("s").join(batch.alias("b"), null_safe_key(key, "s", "b"), "left_anti").select(*columns)
     if keep_from_stored:
-        kept = stored.select(*key, *keep_from_stored)
+        # Only stored rows whose key is in the batch can lend values: the aggregation stays batch-sized.
+        touched = stored.alias("s").join(batch.alias("b"), null_safe_key(key, "s", "b"), "left_semi")
+        kept = touched.select(*key, *keep_from_stored)
         prior = F.struct(*[F.col(c) for c in keep_from_stored])
         kept = kept.groupBy(*key).agg(F.max(prior).alias("__kept"))
         upd = batch.alias("b").join(kept.alias("k"), null_safe_key(key, "b", "k"), "left")
