@@ -16,6 +16,7 @@ CASES = [
     ("formation_usage_by_season", sql.FORMATION_USAGE_BY_SEASON),
     ("formation_matchups", sql.FORMATION_MATCHUPS),
     ("formation_matchup_summary", sql.FORMATION_MATCHUP_SUMMARY),
+    ("formation_matchups_by_season", sql.FORMATION_MATCHUPS_BY_SEASON),
     ("label_team_results", sql.LABEL_TEAM_RESULTS),
     ("label_match_results", sql.LABEL_MATCH_RESULTS),
 ]
@@ -26,3 +27,21 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, query):
     tables = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, tables), tables, query) >= 0
+
+
+def test_season_split_adds_up_to_the_overall_summary(spark, sf001):
+    by_season = jobs.formation_matchups_by_season(spark, sf001)
+    overall = jobs.formation_matchup_summary(spark, sf001)
+    summed = by_season.groupBy("team_formation", "opponent_formation").sum("matches", "wins", "draws", "losses")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in summed.collect()}
+    want = {(r["team_formation"], r["opponent_formation"]): (r["matches"], r["wins"], r["draws"], r["losses"])
+            for r in overall.collect()}
+    assert got == want
+
+
+def test_wins_of_a_pair_are_losses_of_its_mirror(spark, odd):
+    rows = {(r["season"], r["team_formation"], r["opponent_formation"]): r
+            for r in jobs.formation_matchups_by_season(spark, odd).collect()}
+    for (season, a, b), r in rows.items():
+        mirror = rows[(season, b, a)]
+        assert r["wins"] == mirror["losses"] and r["goals_for"] == mirror["goals_against"]

@@ -256,13 +256,15 @@ def mirrored_matchups(lineups: DataFrame, fixtures: DataFrame) -> DataFrame:
     ).withColumn("match_result", team_result(F.col("goals_for"), F.col("goals_against")))
 
 
-def formation_matchup_summary(matchups: DataFrame) -> DataFrame:
+def formation_matchup_summary(matchups: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Every formation against every other: matches, results, goals, win rate and goal averages.
 
     A match between two equal shapes counts twice in its cell. Rates are
-    rounded to 6 places, ties to even on the exact binary value.
+    rounded to 6 places, ties to even on the exact binary value. ``by`` adds
+    leading grouping columns of the matchup rows (for example ``season``).
     """
-    grouped = matchups.groupBy("team_formation", "opponent_formation").agg(
+    by = list(by or [])
+    grouped = matchups.groupBy(*by, "team_formation", "opponent_formation").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("match_result") == "win").alias("wins"),
         F.count_if(F.col("match_result") == "draw").alias("draws"),
@@ -272,7 +274,7 @@ def formation_matchup_summary(matchups: DataFrame) -> DataFrame:
     )
     m = F.col("matches")
     return grouped.select(
-        "team_formation", "opponent_formation", "matches", "wins", "draws", "losses",
+        *by, "team_formation", "opponent_formation", "matches", "wins", "draws", "losses",
         "goals_for", "goals_against",
         round_half_even(F.col("wins") / m * F.lit(100.0)).alias("win_rate"),
         round_half_even(F.col("goals_for") / m).alias("average_goals_for"),

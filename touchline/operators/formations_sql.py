@@ -146,6 +146,21 @@ FORMATION_MATCHUP_SUMMARY = (
        FROM m GROUP BY team_formation, opponent_formation"""
 )
 
+# The matchup summary with the season as a leading grouping column.
+FORMATION_MATCHUPS_BY_SEASON = (
+    "WITH m AS (" + FORMATION_MATCHUPS + ") "
+    """SELECT season, team_formation, opponent_formation, count(*) AS matches,
+              count(*) FILTER (WHERE match_result = 'win') AS wins,
+              count(*) FILTER (WHERE match_result = 'draw') AS draws,
+              count(*) FILTER (WHERE match_result = 'loss') AS losses,
+              CAST(sum(goals_for) AS BIGINT) AS goals_for,
+              CAST(sum(goals_against) AS BIGINT) AS goals_against,
+              CAST(printf('%.6f', (count(*) FILTER (WHERE match_result = 'win')) / count(*) * 100.0) AS DOUBLE) AS win_rate,
+              CAST(printf('%.6f', sum(goals_for) / count(*)) AS DOUBLE) AS average_goals_for,
+              CAST(printf('%.6f', sum(goals_against) / count(*)) AS DOUBLE) AS average_goals_against
+       FROM m GROUP BY season, team_formation, opponent_formation"""
+)
+
 LABEL_TEAM_RESULTS = """
 SELECT fixture_id, side, team_id, goals_for, goals_against,
        CAST(coalesce(goals_for > goals_against, false) AS INTEGER) AS wins,

@@ -51,6 +51,12 @@ def formation_matchup_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return fm.formation_matchup_summary(fm.mirrored_matchups(w.fixture_lineups, w.fixtures))
 
 
+def formation_matchups_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formation-against-formation summary per season, to follow how shape match-ups change."""
+    w = Warehouse(spark, tables_dir)
+    return fm.formation_matchup_summary(fm.mirrored_matchups(w.fixture_lineups, w.fixtures), by=["season"])
+
+
 def label_team_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fm.label_team_results(Warehouse(spark, tables_dir).fixtures)
 
