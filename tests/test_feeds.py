@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference_feeds as ref
+from tests import feed_rules as rules
 from touchline.operators import flatten as fl
 from touchline.sources import payloads as pl
 from touchline.sources.warehouse import read_table
@@ -32,14 +32,14 @@ def landed(spark, request):
 def test_classify_matches_rules(landed):
     payloads, files = landed
     got = {r["path"]: (r["outcome"], r["n_items"]) for r in pl.classify_payloads(payloads).collect()}
-    want = {f["path"]: ref.classify(f["endpoint"], f["body"]) for f in files}
+    want = {f["path"]: rules.classify(f["endpoint"], f["body"]) for f in files}
     assert got == want
 
 
 def test_flatten_fixtures_matches_rules(landed):
     payloads, files = landed
     got = fl.flatten_fixtures(payloads)
-    want = [r for f in files if f["endpoint"] == "fixtures" for r in ref.fixture_rows(f["path"], f["body"])]
+    want = [r for f in files if f["endpoint"] == "fixtures" for r in rules.fixture_rows(f["path"], f["body"])]
     assert _rows(got, got.columns) == _expected(want, got.columns)
 
 
@@ -48,14 +48,14 @@ def test_flatten_lineups_matches_rules(landed):
     got = fl.flatten_lineups(payloads)
     want = []
     for f in files:
-        if f["endpoint"] == "fixtures/lineups" and ref.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
+        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
             fixture_id = int(f["path"].rsplit("_", 1)[1].split(".")[0])
-            want += ref.lineup_rows(f["path"], fixture_id, f["body"])
+            want += rules.lineup_rows(f["path"], fixture_id, f["body"])
     assert _rows(got, got.columns) == _expected(want, got.columns)
 
 
 def test_flatten_transfers_matches_rules(landed):
     payloads, files = landed
     got = fl.flatten_transfers(payloads)
-    want = [r for f in files if f["endpoint"] == "transfers" for r in ref.transfer_rows(f["path"], f["body"])]
+    want = [r for f in files if f["endpoint"] == "transfers" for r in rules.transfer_rows(f["path"], f["body"])]
     assert _rows(got, got.columns) == _expected(want, got.columns)

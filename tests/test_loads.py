@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference_feeds as ref
+from tests import feed_rules as rules
 from touchline.operators import loads as ld
 from touchline.sources.warehouse import Warehouse
 
@@ -23,9 +23,9 @@ def test_load_fixtures_applies_last_mention(w):
                    key=lambda f: (f["landed_at"], f["path"]))
     state = {r["fixture_id"]: tuple(r[c] for c in ld.FIXTURE_COLS) for r in w.fixtures.collect()}
     for f in files:
-        if ref.classify("fixtures", f["body"])[0] == "rate_limited":
+        if rules.classify("fixtures", f["body"])[0] == "rate_limited":
             continue
-        for row in ref.fixture_rows(f["path"], f["body"]):
+        for row in rules.fixture_rows(f["path"], f["body"]):
             if row["fixture_id"] is not None:
                 state[row["fixture_id"]] = tuple(row[c] for c in ld.FIXTURE_COLS)
     got = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads).main
@@ -59,11 +59,11 @@ def test_load_transfers_replaces_loaded_seasons(w):
             latest[k] = f
     loaded_seasons, new_rows = set(), []
     for (league, season), f in latest.items():
-        if ref.classify("transfers", f["body"])[0] not in ("ok", "empty"):
+        if rules.classify("transfers", f["body"])[0] not in ("ok", "empty"):
             continue
         loaded_seasons.add(season)
         keys = {}
-        for r in ref.transfer_rows(f["path"], f["body"]):
+        for r in rules.transfer_rows(f["path"], f["body"]):
             if r["season"] != season:
                 continue
             key = tuple(r[c] for c in ("season", "transfer_date", "player_id", "from_team_id", "to_team_id",
