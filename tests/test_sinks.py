@@ -66,3 +66,15 @@ def test_read_models_written_as_json_lines(spark, sf001):
         assert glob.glob(os.path.join(target, name, "part-*.json")), name
     line = open(glob.glob(os.path.join(target, "formation_matchups", "part-*.json"))[0]).readline()
     assert '"date_utc":"' in line and line.count("Z\"") >= 1
+
+
+def test_published_models_equal_direct_computation(spark, odd):
+    from touchline.plans import formation_jobs
+
+    target = run_folder(spark, "models-equal-test")
+    summary = publish_jobs.build_formation_read_models(spark, odd, target=target)
+    direct = formation_jobs.formation_matchup_summary(spark, odd)
+    assert Counter(map(tuple, summary.collect())) == Counter(map(tuple, direct.select(*summary.columns).collect()))
+    usage_direct = formation_jobs.formation_usage_primary(spark, odd)
+    usage = spark.read.schema(usage_direct.schema).json(os.path.join(target, "formation_usage_primary"))
+    assert Counter(map(tuple, usage.collect())) == Counter(map(tuple, usage_direct.collect()))

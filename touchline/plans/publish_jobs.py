@@ -20,9 +20,9 @@ from touchline.sources.warehouse import Warehouse
 def build_formation_read_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Recompute the six formation read models and the cleaned fixtures; publish them as JSON Lines.
 
-    Returns the matchup summary. The matchups are written first and the
-    summary is computed from the written rows, so the mirrored matchup plan
-    runs once.
+    Returns the matchup summary. Each model that another one is built from
+    (primary formations, matchups) is written first and the dependent model
+    is computed from the written rows, so no plan runs twice.
     """
     w = Warehouse(spark, tables_dir)
     out = target or run_folder(spark, "formation_read_models")
@@ -30,9 +30,12 @@ def build_formation_read_models(spark: SparkSession, tables_dir: str, target: st
     primary = fm.fixture_formations_primary(lineups, fixtures, teams)
     files.write_json_lines(fixtures.select(*ld.FIXTURE_COLS), f"{out}/fixtures")
     files.write_json_lines(primary, f"{out}/fixture_formations_primary")
+    written_primary = spark.read.schema(
+        "team_id bigint, team_name string, formation string, goals_for bigint, goals_against bigint"
+    ).json(f"{out}/fixture_formations_primary")
     files.write_json_lines(fm.starting_formations(lineups, fixtures, teams), f"{out}/starting_formations")
     files.write_json_lines(fm.formation_usage_full(lineups, fixtures, teams), f"{out}/formation_usage_full")
-    files.write_json_lines(fm.formation_usage_primary(primary), f"{out}/formation_usage_primary")
+    files.write_json_lines(fm.formation_usage_primary(written_primary), f"{out}/formation_usage_primary")
     matchups = fm.formation_matchups(lineups, fixtures, teams)
     files.write_json_lines(matchups, f"{out}/formation_matchups")
     written = spark.read.schema(
