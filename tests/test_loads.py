@@ -76,3 +76,30 @@ def test_load_transfers_replaces_loaded_seasons(w):
             if not (r["season"] in loaded_seasons and r["source_name"] == "live_feed")]
     got = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads).main
     assert _bag(got, ld.TRANSFER_LOAD_COLS) == Counter(kept + new_rows)
+
+
+def test_named_merges_are_idempotent_and_match_the_loads(spark, odd):
+    from touchline.operators import flatten as fl
+    from touchline.plans import load_jobs
+
+    def bag(df):
+        return Counter(map(tuple, df.collect()))
+
+    w = Warehouse(spark, odd)
+    flat = fl.flatten_fixtures(w.payloads, keep_landing=True, loadable_only=True)
+    once = ld.upsert_fixtures(w.fixtures, flat)
+    assert bag(ld.upsert_fixtures(once, flat)) == bag(once)
+    teams_once = ld.upsert_teams(w.teams, flat)
+    assert bag(ld.upsert_teams(teams_once, flat)) == bag(teams_once)
+
+    rows = ld.lineup_batch(w.payloads, w.fixtures, w.teams)
+    lineups_once = ld.upsert_lineups(w.fixture_lineups, rows)
+    assert bag(ld.upsert_lineups(lineups_once, rows)) == bag(lineups_once)
+
+    loaded = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads)
+    assert bag(load_jobs.upsert_lineups(spark, odd)) == bag(loaded.main)
+    assert bag(load_jobs.upsert_players(spark, odd)) == bag(loaded.players)
+    transfers = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads)
+    assert bag(load_jobs.replace_transfer_partition(spark, odd)) == bag(transfers.main)
+    dims = load_jobs.upsert_transfer_dimensions(spark, odd)
+    assert bag(dims.where("kind = 'team'").select("id", "name")) == bag(transfers.teams.select("id", "name"))

@@ -96,6 +96,102 @@ def _file_events(files: DataFrame, stored_events: DataFrame, endpoint: str, run_
     )
 
 
+def _null(name: str) -> Column:
+    return F.lit(None).cast("string").alias(name)
+
+
+def upsert_fixtures(stored_fixtures: DataFrame, flat: DataFrame) -> DataFrame:
+    """Matches merged by fixture id: the last mention in (landed_at, path, pos) order wins every column.
+
+    ``flat`` is flattened fixture rows with landed_at, path and pos. Objects
+    without a fixture id are not loaded; a NULL in a loaded column overwrites.
+    """
+    loaded = flat.where(F.col("fixture_id").isNotNull())
+    batch = wh.last_per_key(loaded, ["fixture_id"], ["landed_at", "path", "pos"], FIXTURE_COLS)
+    return wh.keyed_merge(stored_fixtures.select(*FIXTURE_COLS), batch, ["fixture_id"], FIXTURE_COLS)
+
+
+def upsert_teams(stored_teams: DataFrame, flat: DataFrame) -> DataFrame:
+    """Clubs named by fixture files merged by id; name, short name and country are overwritten.
+
+    The feed carries no short name or country, so a merged club has them NULL.
+    """
+    clubs = wh.teams_from_fixtures(flat).select("id", "name", _null("short_name"), _null("country"))
+    return wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS)
+
+
+def upsert_lineups(stored_lineups: DataFrame, rows: DataFrame) -> DataFrame:
+    """Lineup rows merged by (fixture, player, club), NULL equal to NULL; rows without a player id are dropped.
+
+    ``rows`` is resolved flattened lineup rows with landed_at and positions;
+    the last row of a key in (landed_at, path, team_pos, player_pos) order wins.
+    Stored rows are never deleted.
+    """
+    shaped = rows.where(F.col("player_id").isNotNull()).select(
+        "landed_at", "path", "team_pos", "player_pos", "fixture_id", "player_id", "team_id",
+        F.col("player_number").alias("shirt_number"), "team_side", F.col("player_position").alias("position"),
+        "formation", "player_name", "grid", "lineup_type")
+    batch = wh.last_per_key(shaped, ["fixture_id", "player_id", "team_id"],
+                            ["landed_at", "path", "team_pos", "player_pos"], LINEUP_COLS)
+    return wh.keyed_merge(stored_lineups.select(*LINEUP_COLS), batch, ["fixture_id", "player_id", "team_id"],
+                          LINEUP_COLS)
+
+
+def upsert_players(stored_players: DataFrame, rows: DataFrame) -> DataFrame:
+    """Players named by lineup rows merged by id: name and position overwritten, nationality and short position kept."""
+    people = wh.players_from_lineups(rows.where(F.col("player_id").isNotNull())).select(
+        "id", "name", _null("nationality"), "position", _null("short_position"))
+    return wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
+                          keep_from_stored=["nationality", "short_position"])
+
+
+def latest_transfer_files(outcomes: DataFrame) -> DataFrame:
+    """Per (league, season) named by transfer file names: the latest landed file and its outcome."""
+    latest = outcomes.groupBy("file_league_id", "file_season").agg(
+        F.max_by(F.struct("path", "outcome", "landed_at"), F.struct("landed_at", "path")).alias("f"))
+    return latest.select("file_league_id", "file_season", "f.path", "f.outcome", "f.landed_at")
+
+
+def replace_transfer_partition(stored_transfers: DataFrame, deduped: DataFrame, seasons: DataFrame,
+                               source_name: str = "live_feed") -> DataFrame:
+    """Stored transfers with every loaded (season, source) replaced by the deduplicated moves, even by none.
+
+    ``seasons`` holds the loaded seasons (one row each); rows of other seasons
+    or other sources stay as they are.
+    """
+    new_rows = deduped.select(
+        "season", window_of(valid_date(F.col("transfer_date"))).alias("transfer_period"), "transfer_date",
+        "player_id", "player_name", "from_team_id", "to_team_id", "in_out", "fee_amount",
+        F.lit(source_name).alias("source_name"))
+    # One row per loaded season: bounded by the seasons present, safe to broadcast.
+    loaded = F.broadcast(seasons.select("season").distinct().withColumn("__loaded", F.lit(True)))
+    flagged = stored_transfers.join(loaded, "season", "left")
+    kept = flagged.where(
+        ~(F.coalesce(F.col("__loaded"), F.lit(False))
+          & F.coalesce(F.col("source_name") == F.lit(source_name), F.lit(False)))
+    ).select(*TRANSFER_LOAD_COLS)
+    return kept.unionByName(new_rows)
+
+
+def upsert_transfer_dimensions(stored_teams: DataFrame, stored_players: DataFrame,
+                               deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clubs and players named by loaded transfer files, added or renamed before their transfers load.
+
+    The first mention in a file wins, and across files the smallest path; a
+    matched id changes only its name, every other attribute is kept.
+    """
+    dims = wh.dimensions_from_transfers(deduped)
+    first_name = dims.groupBy("kind", "id").agg(F.min_by("name", F.col("path")).alias("name"))
+    clubs = first_name.where(F.col("kind") == "team").select("id", "name", _null("short_name"), _null("country"))
+    people = first_name.where(F.col("kind") == "player").select(
+        "id", "name", _null("nationality"), _null("position"), _null("short_position"))
+    teams = wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS,
+                           keep_from_stored=["short_name", "country"])
+    players = wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
+                             keep_from_stored=["nationality", "position", "short_position"])
+    return teams, players
+
+
 def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_events: DataFrame,
                   payloads: DataFrame, source_name: str = "live_feed", stage: Stage | None = None) -> LoadResult:
     """Apply landed fixture files: clubs and matches merged by key, the last mention winning.
@@ -107,13 +203,8 @@ def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_ev
     """
     stage = stage or _as_is
     flat = stage(fl.flatten_fixtures(payloads, keep_landing=True, loadable_only=True), "fixture_rows")
-    loaded = flat.where(F.col("fixture_id").isNotNull())
-    batch = wh.last_per_key(loaded, ["fixture_id"], ["landed_at", "path", "pos"], FIXTURE_COLS)
-    fixtures = wh.keyed_merge(stored_fixtures.select(*FIXTURE_COLS), batch, ["fixture_id"], FIXTURE_COLS)
-
-    clubs = wh.teams_from_fixtures(flat).select(
-        "id", "name", F.lit(None).cast("string").alias("short_name"), F.lit(None).cast("string").alias("country"))
-    teams = wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS)
+    fixtures = upsert_fixtures(stored_fixtures, flat)
+    teams = upsert_teams(stored_teams, flat)
 
     fixture_files = payloads.where(F.col("endpoint") == F.lit(pl.FIXTURES))
     classified = stage(pl.file_outcomes(fixture_files), "fixture_files")
@@ -154,20 +245,8 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     stage = stage or _as_is
     rows = stage(lineup_batch(payloads, fixtures, teams), "lineup_rows")
     with_player = rows.where(F.col("player_id").isNotNull())
-    shaped = with_player.select(
-        "landed_at", "path", "team_pos", "player_pos", "fixture_id", "player_id", "team_id",
-        F.col("player_number").alias("shirt_number"), "team_side", F.col("player_position").alias("position"),
-        "formation", "player_name", "grid", "lineup_type")
-    batch = wh.last_per_key(shaped, ["fixture_id", "player_id", "team_id"],
-                            ["landed_at", "path", "team_pos", "player_pos"], LINEUP_COLS)
-    lineups = wh.keyed_merge(stored_lineups.select(*LINEUP_COLS), batch, ["fixture_id", "player_id", "team_id"],
-                             LINEUP_COLS)
-
-    people = wh.players_from_lineups(with_player).select(
-        "id", "name", F.lit(None).cast("string").alias("nationality"), "position",
-        F.lit(None).cast("string").alias("short_position"))
-    players = wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
-                             keep_from_stored=["nationality", "short_position"])
+    lineups = upsert_lineups(stored_lineups, rows)
+    players = upsert_players(stored_players, rows)
 
     lineup_files = payloads.where(F.col("endpoint") == F.lit(pl.LINEUPS))
     classified = stage(pl.file_outcomes(lineup_files), "lineup_files")
@@ -198,38 +277,15 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
     stage = stage or _as_is
     transfer_files = payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS))
     classified = stage(pl.file_outcomes(transfer_files), "transfer_files")
-    latest = classified.groupBy("file_league_id", "file_season").agg(
-        F.max_by(F.struct("path", "outcome", "landed_at"), F.struct("landed_at", "path")).alias("f"))
-    chosen = latest.select("file_league_id", "file_season", "f.path", "f.outcome", "f.landed_at")
+    chosen = latest_transfer_files(classified)
     loadable = chosen.where(F.col("outcome").isin("ok", "empty"))
 
     flat = fl.flatten_transfers(payloads, keep_landing=True).join(
         loadable.select("path"), "path", "left_semi")
     deduped = stage(wh.dedupe_transfers(flat), "transfer_moves")
-    new_rows = deduped.select(
-        "season", window_of(valid_date(F.col("transfer_date"))).alias("transfer_period"), "transfer_date",
-        "player_id", "player_name", "from_team_id", "to_team_id", "in_out", "fee_amount",
-        F.lit(source_name).alias("source_name"))
-    # One row per loaded season: bounded by the seasons present, safe to broadcast.
     seasons = loadable.select(F.col("file_season").alias("season")).distinct()
-    flagged = stored_transfers.join(F.broadcast(seasons.withColumn("__loaded", F.lit(True))), "season", "left")
-    kept = flagged.where(
-        ~(F.coalesce(F.col("__loaded"), F.lit(False))
-          & F.coalesce(F.col("source_name") == F.lit(source_name), F.lit(False)))
-    ).select(*TRANSFER_LOAD_COLS)
-    transfers = kept.unionByName(new_rows)
-
-    dims = wh.dimensions_from_transfers(deduped)
-    first_name = dims.groupBy("kind", "id").agg(F.min_by("name", F.col("path")).alias("name"))
-    clubs = first_name.where(F.col("kind") == "team").select("id", "name")
-    people = first_name.where(F.col("kind") == "player").select("id", "name")
-    teams = wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs.select(
-        "id", "name", F.lit(None).cast("string").alias("short_name"), F.lit(None).cast("string").alias("country")),
-        ["id"], TEAM_COLS, keep_from_stored=["short_name", "country"])
-    players = wh.keyed_merge(stored_players.select(*PLAYER_COLS), people.select(
-        "id", "name", F.lit(None).cast("string").alias("nationality"), F.lit(None).cast("string").alias("position"),
-        F.lit(None).cast("string").alias("short_position")),
-        ["id"], PLAYER_COLS, keep_from_stored=["nationality", "position", "short_position"])
+    transfers = replace_transfer_partition(stored_transfers, deduped, seasons, source_name)
+    teams, players = upsert_transfer_dimensions(stored_teams, stored_players, deduped)
 
     per_file = deduped.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("records_written"))
     files = chosen.join(per_file, "path", "left").withColumn(

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators import flatten as fl
 from touchline.operators import loads as ld
+from touchline.operators import warehouse as wh
 from touchline.session import run_folder
+from touchline.sources import payloads as pl
 from touchline.sources.publish import append_table, stager, write_table
 from touchline.sources.warehouse import Warehouse
 
@@ -54,3 +57,55 @@ def load_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                stage=stager(spark, f"{folder}/_stage"))
     out = publish(spark, result, folder, "transfers", "season")
     return out.select(*ld.TRANSFER_LOAD_COLS)
+
+
+def _fixture_rows(w: Warehouse) -> DataFrame:
+    return fl.flatten_fixtures(w.payloads, keep_landing=True, loadable_only=True)
+
+
+def upsert_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next state of ``fixtures`` after merging the matches of every landed fixture file (not published)."""
+    w = Warehouse(spark, tables_dir)
+    return ld.upsert_fixtures(w.fixtures, _fixture_rows(w))
+
+
+def upsert_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next state of ``teams`` after merging the clubs named by every landed fixture file (not published)."""
+    w = Warehouse(spark, tables_dir)
+    return ld.upsert_teams(w.teams, _fixture_rows(w))
+
+
+def upsert_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next state of ``fixture_lineups`` after merging every landed lineup file (not published)."""
+    w = Warehouse(spark, tables_dir)
+    return ld.upsert_lineups(w.fixture_lineups, ld.lineup_batch(w.payloads, w.fixtures, w.teams))
+
+
+def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next state of ``players`` after merging the players of every landed lineup file (not published)."""
+    w = Warehouse(spark, tables_dir)
+    return ld.upsert_players(w.players, ld.lineup_batch(w.payloads, w.fixtures, w.teams))
+
+
+def _transfer_moves(w: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated moves of the latest loadable bundle of each (league, season), and those seasons."""
+    transfer_files = w.payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS))
+    loadable = ld.latest_transfer_files(pl.file_outcomes(transfer_files)).where(F.col("outcome").isin("ok", "empty"))
+    flat = fl.flatten_transfers(w.payloads, keep_landing=True).join(loadable.select("path"), "path", "left_semi")
+    return wh.dedupe_transfers(flat), loadable.select(F.col("file_season").alias("season"))
+
+
+def upsert_transfer_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clubs and players after adding those named by the loadable transfer bundles: kind, id, name."""
+    w = Warehouse(spark, tables_dir)
+    deduped, _ = _transfer_moves(w)
+    teams, players = ld.upsert_transfer_dimensions(w.teams, w.players, deduped)
+    return teams.select(F.lit("team").alias("kind"), "id", "name").unionByName(
+        players.select(F.lit("player").alias("kind"), "id", "name"))
+
+
+def replace_transfer_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next state of ``transfers`` with each loaded season of the live feed replaced (not published)."""
+    w = Warehouse(spark, tables_dir)
+    deduped, seasons = _transfer_moves(w)
+    return ld.replace_transfer_partition(w.transfers, deduped, seasons)
