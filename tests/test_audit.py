@@ -47,3 +47,14 @@ def test_distinct_player_estimates_within_five_percent(spark, request, folder):
     for season, lineup_players, transfer_players in exact:
         assert abs(est[season][0] - lineup_players) <= 0.05 * lineup_players
         assert abs(est[season][1] - transfer_players) <= 0.05 * transfer_players
+
+
+def test_distinct_player_estimates_keep_seasons_without_player_ids(spark):
+    from touchline.operators.audit import approx_distinct_players_by_season
+
+    # made-up rows: season 2020 has only NULL player ids; one transfer has no season
+    lin = spark.createDataFrame([(1, None), (2, 7), (2, 8), (2, 7)], "fixture_id bigint, player_id bigint")
+    fx = spark.createDataFrame([(1, "2020"), (2, "2021")], "fixture_id bigint, season string")
+    tr = spark.createDataFrame([("2020", None), ("2021", 5), (None, 6)], "season string, player_id bigint")
+    got = {r[0]: (r[1], r[2]) for r in approx_distinct_players_by_season(lin, fx, tr).collect()}
+    assert got == {"2020": (0, 0), "2021": (2, 1), None: (0, 1)}

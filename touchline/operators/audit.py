@@ -144,19 +144,26 @@ def profile_transfers(transfers: DataFrame) -> DataFrame:
 
 
 def approx_distinct_players_by_season(lineups: DataFrame, fixtures: DataFrame, transfers: DataFrame,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Distinct players per season in lineups and in transfers, estimated with HyperLogLog++.
-
-    With ``rsd`` 0.01 the standard error is 1%, so an estimate lies within 5%
-    of the exact count far more often than 95% of the time. The sketches merge
-    map-side, so only one small buffer per season and task is shuffled.
+                                      lg_config_k: int = 12) -> DataFrame:
+    """Distinct players per season in lineups and in transfers, estimated with mergeable HLL sketches.
+
+    Lineup rows are first folded into one sketch per fixture (combined map-side),
+    so the join that finds each fixture's season carries one sketch per match
+    instead of every lineup row; the per-fixture sketches are then unioned per
+    season. With ``lg_config_k`` 12 the relative standard error is about 1.6%,
+    so an estimate lies within 5% of the exact count far more often than 95%
+    of the time (small counts are exact). NULL ids are skipped, so a season
+    whose rows all lack a player id is listed with 0.
     """
+    per_fixture = lineups.groupBy("fixture_id").agg(
+        F.hll_sketch_agg("player_id", lg_config_k).alias("sketch"))
     seasons = fixtures.select("fixture_id", "season")
     lin = (
-        lineups.select("fixture_id", "player_id").join(seasons, "fixture_id", "inner")
-        .groupBy("season").agg(F.approx_count_distinct("player_id", rsd).alias("lineup_players"))
+        per_fixture.join(seasons, "fixture_id", "inner")
+        .groupBy("season").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lineup_players"))
     )
-    tr = transfers.groupBy("season").agg(F.approx_count_distinct("player_id", rsd).alias("transfer_players"))
+    tr = transfers.groupBy("season").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_config_k)).alias("transfer_players"))
     joined = lin.alias("l").join(tr.alias("t"), F.col("l.season").eqNullSafe(F.col("t.season")), "full")
     return joined.select(
         F.coalesce(F.col("l.season"), F.col("t.season")).alias("season"),
