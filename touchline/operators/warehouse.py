@@ -92,15 +92,17 @@ def resolve_lineup_teams(flat_lineups: DataFrame, fixtures: DataFrame, teams: Da
     A known side is final even when the fixture's id for it is NULL. Names are
     the clubs' names in ``teams``, not the names stored on the fixture.
     """
-    fx = fixtures.select(F.col("fixture_id").alias("__fid"), "home_team_id", "away_team_id")
+    # Club names are attached per fixture first, so the club-keyed joins (where one club can be
+    # very frequent) run on fixture-sized data and lineup rows take a single join on fixture_id.
     names = teams.select("id", "name")
-    joined = (
-        flat_lineups.join(fx, F.col("fixture_id") == F.col("__fid"), "left")
+    fx = (
+        fixtures.select(F.col("fixture_id").alias("__fid"), "home_team_id", "away_team_id")
         .join(names.select(F.col("id").alias("__hid"), F.col("name").alias("__home_name")),
               F.col("home_team_id") == F.col("__hid"), "left")
         .join(names.select(F.col("id").alias("__aid"), F.col("name").alias("__away_name")),
               F.col("away_team_id") == F.col("__aid"), "left")
     )
+    joined = flat_lineups.join(fx, F.col("fixture_id") == F.col("__fid"), "left")
     resolved = (
         F.when(F.col("team_id").isNotNull(), F.col("team_id"))
         .when(F.col("team_side") == "home", F.col("home_team_id"))
