@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from touchline.operators import flatten as fl
 from touchline.operators import selection as se
 from touchline.operators import warehouse as wh
+from touchline.session import run_folder
 from touchline.sources import payloads as pl
+from touchline.sources.publish import stager
 from touchline.sources.warehouse import Warehouse
-from touchline.session import run_folder
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,8 +27,12 @@ def scan_raw_payloads(spark: SparkSession, tables_dir: str, endpoint: str = pl.F
 def classify_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every landed file and append the failures, bodies included, to a quarantine table."""
     payloads = _payloads(spark, tables_dir)
-    pl.write_quarantine(payloads, run_folder(spark, "quarantine"))
-    return pl.classify_payloads(payloads)
+    folder = run_folder(spark, "quarantine")
+    # Bodies are parsed once: the outcomes are stored, and both results are read from them.
+    outcomes = stager(spark, f"{folder}/_stage")(pl.file_outcomes(payloads), "outcomes")
+    pl.quarantine_with_bodies(payloads, outcomes).write.mode("append").partitionBy("endpoint").parquet(
+        f"{folder}/quarantine")
+    return outcomes.select("path", "endpoint", "outcome", "n_items")
 
 
 def archive_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
