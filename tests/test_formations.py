@@ -45,3 +45,21 @@ def test_wins_of_a_pair_are_losses_of_its_mirror(spark, odd):
     for (season, a, b), r in rows.items():
         mirror = rows[(season, b, a)]
         assert r["wins"] == mirror["losses"] and r["goals_for"] == mirror["goals_against"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_models_from_formation_counts_equal_models_from_rows(spark, request, folder):
+    from collections import Counter
+
+    from touchline.operators import formations as fm
+    from touchline.sources.warehouse import Warehouse
+
+    w = Warehouse(spark, request.getfixturevalue(folder))
+    counts = fm.formation_counts(w.fixture_lineups)
+    for build in (fm.fixture_formations_primary, fm.starting_formations, fm.formation_usage_full,
+                  fm.formation_matchups):
+        from_rows = Counter(map(tuple, build(w.fixture_lineups, w.fixtures, w.teams).collect()))
+        from_counts = Counter(map(tuple, build(counts, w.fixtures, w.teams).collect()))
+        assert from_rows == from_counts, build.__name__
+    assert Counter(map(tuple, fm.modal_formation(counts).collect())) == Counter(
+        map(tuple, fm.modal_formation(w.fixture_lineups).collect()))

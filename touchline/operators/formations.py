@@ -10,7 +10,7 @@ enough to broadcast, so nothing is broadcast on assumption.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.fees import round_half_even
@@ -19,6 +19,22 @@ from touchline.functions.labels import match_result, result_flag, team_result
 STARTING_TYPES = ("starting", "starting_xi")
 
 
+def formation_counts(lineups: DataFrame) -> DataFrame:
+    """Lineup rows per (fixture, club, formation, lineup type), NULLs kept as groups.
+
+    Every formation model only filters, de-duplicates or counts on these four
+    columns, so this table (one row per side and shape, not per player) can be
+    passed wherever lineup rows are expected; its ``n_rows`` weighs each row.
+    A job that builds several models aggregates the largest table once.
+    """
+    return lineups.groupBy("fixture_id", "team_id", "formation", "lineup_type").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def _row_weight(lineups: DataFrame) -> Column:
+    return F.col("n_rows") if "n_rows" in lineups.columns else F.lit(1)
+
+
 def modal_formation(lineups: DataFrame) -> DataFrame:
     """Per (fixture, non-NULL club): the formation on most player rows.
 
@@ -26,11 +42,12 @@ def modal_formation(lineups: DataFrame) -> DataFrame:
     formation wins, then the smallest text by code point; text is compared
     exactly. Two small aggregations: rows per formation (combined map-side),
     then the winner per (fixture, club) as the minimum of a sort key.
+    ``lineups`` may be lineup rows or ``formation_counts`` of them.
     """
     counts = (
         lineups.where(F.col("team_id").isNotNull())
         .groupBy("fixture_id", "team_id", "formation")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum(_row_weight(lineups)).cast("bigint").alias("n_rows"))
     )
     best = counts.groupBy("fixture_id", "team_id").agg(
         F.min(F.struct(

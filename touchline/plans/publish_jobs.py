@@ -26,7 +26,10 @@ def build_formation_read_models(spark: SparkSession, tables_dir: str, target: st
     """
     w = Warehouse(spark, tables_dir)
     out = target or run_folder(spark, "formation_read_models")
-    lineups, fixtures, teams = w.fixture_lineups, w.fixtures, w.teams
+    # The lineup table is aggregated once; every model below reads the stored counts.
+    stage = stager(spark, run_folder(spark, "formation_read_models_stage"))
+    lineups = stage(fm.formation_counts(w.fixture_lineups), "formation_counts")
+    fixtures, teams = w.fixtures, w.teams
     primary = fm.fixture_formations_primary(lineups, fixtures, teams)
     files.write_json_lines(fixtures.select(*ld.FIXTURE_COLS), f"{out}/fixtures")
     files.write_json_lines(primary, f"{out}/fixture_formations_primary")
