@@ -59,3 +59,41 @@ def test_flatten_transfers_matches_rules(landed):
     got = fl.flatten_transfers(payloads)
     want = [r for f in files if f["endpoint"] == "transfers" for r in rules.transfer_rows(f["path"], f["body"])]
     assert _rows(got, got.columns) == _expected(want, got.columns)
+
+
+def _transfer_rule_rows(files):
+    return [r for f in files if f["endpoint"] == "transfers" for r in rules.transfer_rows(f["path"], f["body"])]
+
+
+def test_split_type_and_fee_matches_rules(landed):
+    payloads, files = landed
+    cols = ["path", "item_pos", "entry_pos", "move_pos", "in_out", "fee_amount"]
+    assert _rows(fl.split_type_and_fee(payloads), cols) == _expected(_transfer_rule_rows(files), cols)
+
+
+def test_dedupe_transfers_matches_brute_force(landed):
+    import re
+
+    from touchline.operators import warehouse as wh
+
+    payloads, files = landed
+    key = wh.DEDUPE_KEY
+    by_path = {}
+    for r in _transfer_rule_rows(files):
+        by_path.setdefault(r["path"], []).append(r)
+    want = []
+    for path, rows in by_path.items():
+        m = re.match(r"^(?:fixtures|transfers)_league_(-?[0-9]+)_season_([0-9]+)\.json$", path.rsplit("/", 1)[-1])
+        file_season = m.group(2) if m else None
+        kept = sorted((r for r in rows if r["season"] is not None and r["season"] == file_season),
+                      key=lambda r: (r["item_pos"], r["entry_pos"], r["move_pos"]))
+        groups = {}
+        for i, r in enumerate(kept):
+            g = groups.setdefault(tuple(r[c] for c in key), {"first_pos": i})
+            g["names"] = (r["player_name"], r["from_team_name"], r["to_team_name"])
+        for k, g in groups.items():
+            want.append({"path": path, **dict(zip(key, k)), "player_name": g["names"][0],
+                         "from_team_name": g["names"][1], "to_team_name": g["names"][2], "first_pos": g["first_pos"]})
+    got = wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True))
+    cols = ["path", *key, "player_name", "from_team_name", "to_team_name", "first_pos"]
+    assert _rows(got, cols) == _expected(want, cols)

@@ -38,3 +38,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, query):
     tables = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, tables), tables, query) >= 0
+
+
+def test_fee_quantiles_within_stated_rank_error(spark, sf001):
+    groups = {}
+    flat = jobs.transfers_flat(spark, sf001).where("fee_amount_numeric IS NOT NULL")
+    for r in flat.select("season", "movement_direction", "fee_amount_numeric").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    got = jobs.approx_fee_quantiles(spark, sf001).collect()
+    assert {(r["season"], r["movement_direction"]) for r in got} == set(groups)
+    for r in got:
+        fees = sorted(groups[(r["season"], r["movement_direction"])])
+        n = len(fees)
+        assert r["n"] == n
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.9, "p90")):
+            positions = [i + 1 for i, f in enumerate(fees) if f == r[name]]
+            assert positions, (name, r[name])
+            assert min(abs(p - q * n) for p in positions) <= max(1.0, 0.01 * n) + 1
