@@ -97,3 +97,58 @@ def test_dedupe_transfers_matches_brute_force(landed):
     got = wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True))
     cols = ["path", *key, "player_name", "from_team_name", "to_team_name", "first_pos"]
     assert _rows(got, cols) == _expected(want, cols)
+
+
+def _fixture_rule_rows(files):
+    return [r for f in files if f["endpoint"] == "fixtures" for r in rules.fixture_rows(f["path"], f["body"])]
+
+
+def test_cleaning_jobs_match_rules(landed):
+    payloads, files = landed
+    want = _fixture_rule_rows(files)
+    ints = ["path", "pos", "fixture_id", "home_goals", "away_goals", "elapsed_minutes"]
+    assert _rows(fl.clean_integer_columns(payloads), ints) == _expected(want, ints)
+    flags = ["path", "pos", "home_team_winner", "away_team_winner"]
+    assert _rows(fl.clean_flag_columns(payloads), flags) == _expected(want, flags)
+    dates = ["path", "pos", "date_utc"]
+    assert _rows(fl.parse_kickoff_times(payloads), dates) == _expected(want, dates)
+
+
+def test_teams_from_fixtures_matches_brute_force(landed):
+    from touchline.operators import warehouse as wh
+
+    payloads, files = landed
+    mentions = []
+    for f in files:
+        if f["endpoint"] != "fixtures":
+            continue
+        for r in rules.fixture_rows(f["path"], f["body"]):
+            for slot, side in enumerate(("home", "away")):
+                if r[f"{side}_team_id"] is not None:
+                    mentions.append(((f["landed_at"], f["path"], r["pos"], slot),
+                                     r[f"{side}_team_id"], r[f"{side}_team_name"]))
+    want = {}
+    for _, team_id, name in sorted(mentions, key=lambda m: m[0]):
+        want[team_id] = name  # the last mention wins
+    got = wh.teams_from_fixtures(fl.flatten_fixtures(payloads, keep_landing=True))
+    assert {r["id"]: r["name"] for r in got.collect()} == want
+
+
+def test_players_from_lineups_matches_brute_force(landed):
+    from touchline.operators import warehouse as wh
+    from touchline.plans.ingest_jobs import lineups_with_landing
+
+    payloads, files = landed
+    mentions = []
+    for f in files:
+        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
+            fixture_id = int(f["path"].rsplit("_", 1)[1].split(".")[0])
+            for r in rules.lineup_rows(f["path"], fixture_id, f["body"]):
+                if r["player_id"] is not None:
+                    order = (f["landed_at"], f["path"], -r["team_pos"], -r["player_pos"])
+                    mentions.append((order, r["player_id"], (r["player_name"], r["player_position"])))
+    want = {}
+    for _, player_id, value in sorted(mentions, key=lambda m: m[0]):
+        want[player_id] = value  # first entry within a file, last file across files
+    got = wh.players_from_lineups(lineups_with_landing(payloads))
+    assert {r["id"]: (r["name"], r["position"]) for r in got.collect()} == want
