@@ -152,3 +152,46 @@ def test_players_from_lineups_matches_brute_force(landed):
         want[player_id] = value  # first entry within a file, last file across files
     got = wh.players_from_lineups(lineups_with_landing(payloads))
     assert {r["id"]: (r["name"], r["position"]) for r in got.collect()} == want
+
+
+def _usable_lineup_files(files):
+    for f in files:
+        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
+            yield f, int(f["path"].rsplit("_", 1)[1].split(".")[0])
+
+
+def test_keyed_lineups_and_player_fields_match_rules(landed):
+    payloads, files = landed
+    keyed, every = [], []
+    for f, fixture_id in _usable_lineup_files(files):
+        rows = rules.lineup_rows(f["path"], fixture_id, f["body"])
+        every += rows
+        if not isinstance(rules.get(rules.parse(f["body"]), "response"), list):
+            keyed += rows
+    got = fl.flatten_keyed_lineups(payloads)
+    assert _rows(got, got.columns) == _expected(keyed, got.columns)
+    fields = fl.resolve_player_fields(payloads)
+    assert _rows(fields, fields.columns) == _expected(every, fields.columns)
+
+
+def test_replay_transfer_bundle_matches_brute_force(landed):
+    payloads, files = landed
+    want = []
+    for f in files:
+        root = rules.parse(f["body"]) if f["endpoint"] == "transfers" else None
+        if not isinstance(root, list):
+            continue
+        for item_pos, item in enumerate(root):
+            entries = rules.get(item, "payload", "response") if isinstance(item, dict) else None
+            if not isinstance(entries, list):
+                continue
+            for entry_pos, entry in enumerate(entries):
+                moves = rules.get(entry, "transfers")
+                want.append({
+                    "path": f["path"], "item_pos": item_pos, "entry_pos": entry_pos,
+                    "team_id": rules.clean_int(item.get("team_id")),
+                    "player_id": rules.clean_int(rules.get(entry, "player", "id")),
+                    "n_moves": len(moves) if isinstance(moves, list) else 0,
+                })
+    got = fl.replay_transfer_bundle(payloads)
+    assert _rows(got, got.columns) == _expected(want, got.columns)
