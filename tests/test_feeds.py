@@ -195,3 +195,29 @@ def test_replay_transfer_bundle_matches_brute_force(landed):
                 })
     got = fl.replay_transfer_bundle(payloads)
     assert _rows(got, got.columns) == _expected(want, got.columns)
+
+
+def test_scan_and_archive_keep_every_file(spark, landed):
+    import re
+
+    from touchline.session import run_folder
+
+    payloads, files = landed
+    season_file = re.compile(r"^(?:fixtures|transfers)_league_(-?[0-9]+)_season_([0-9]+)\.json$")
+    for endpoint in ("fixtures", "transfers"):
+        want = set()
+        for f in files:
+            m = season_file.match(f["path"].rsplit("/", 1)[-1])
+            if f["endpoint"] == endpoint and m:
+                want.add((f["path"], int(m.group(1)), m.group(2)))
+        got = pl.scan_raw_payloads(payloads, endpoint)
+        assert {(r["path"], r["league_id"], r["season"]) for r in got.collect() if r["season"]} == want
+        if want:
+            path, league, season = sorted(want)[0]
+            one = pl.scan_raw_payloads(payloads, endpoint, league_id=league, season=season).collect()
+            assert {r["path"] for r in one} == {p for p, lg, s in want if lg == league and s == season}
+    target = run_folder(spark, "archive-test")
+    pl.write_archive(payloads, target)
+    archived = spark.read.parquet(target)
+    assert Counter((r["path"], r["body"]) for r in archived.collect()) == Counter((f["path"], f["body"]) for f in files)
+    assert archived.select("archive_path").distinct().count() <= len(files)
