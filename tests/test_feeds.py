@@ -71,17 +71,13 @@ def test_split_type_and_fee_matches_rules(landed):
     assert _rows(fl.split_type_and_fee(payloads), cols) == _expected(_transfer_rule_rows(files), cols)
 
 
-def test_dedupe_transfers_matches_brute_force(landed):
+def _dedupe_brute_force(files, key):
     import re
 
-    from touchline.operators import warehouse as wh
-
-    payloads, files = landed
-    key = wh.DEDUPE_KEY
     by_path = {}
     for r in _transfer_rule_rows(files):
         by_path.setdefault(r["path"], []).append(r)
-    want = []
+    out = []
     for path, rows in by_path.items():
         m = re.match(r"^(?:fixtures|transfers)_league_(-?[0-9]+)_season_([0-9]+)\.json$", path.rsplit("/", 1)[-1])
         file_season = m.group(2) if m else None
@@ -92,13 +88,36 @@ def test_dedupe_transfers_matches_brute_force(landed):
             g = groups.setdefault(tuple(r[c] for c in key), {"first_pos": i})
             g["names"] = (r["player_name"], r["from_team_name"], r["to_team_name"])
         for k, g in groups.items():
-            want.append({"path": path, **dict(zip(key, k)), "player_name": g["names"][0],
-                         "from_team_name": g["names"][1], "to_team_name": g["names"][2], "first_pos": g["first_pos"]})
+            out.append({"path": path, **dict(zip(key, k)), "player_name": g["names"][0],
+                        "from_team_name": g["names"][1], "to_team_name": g["names"][2], "first_pos": g["first_pos"]})
+    return out
+
+
+def test_dedupe_transfers_matches_brute_force(landed):
+    from touchline.operators import warehouse as wh
+
+    payloads, files = landed
+    key = wh.DEDUPE_KEY
+    want = _dedupe_brute_force(files, key)
     got = wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True))
     cols = ["path", *key, "player_name", "from_team_name", "to_team_name", "first_pos"]
     assert _rows(got, cols) == _expected(want, cols)
 
 
+def test_dimensions_from_transfers_matches_brute_force(landed):
+    from touchline.operators import warehouse as wh
+
+    payloads, files = landed
+    mentions = {}
+    for r in sorted(_dedupe_brute_force(files, wh.DEDUPE_KEY), key=lambda r: (r["path"], r["first_pos"])):
+        for kind, id_col, name_col in (("player", "player_id", "player_name"), ("team", "from_team_id", "from_team_name"),
+                                       ("team", "to_team_id", "to_team_name")):
+            if r[id_col] is not None:
+                mentions.setdefault((r["path"], kind, r[id_col]), r[name_col])  # the first mention wins
+    got = wh.dimensions_from_transfers(wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True)))
+    assert {(r["path"], r["kind"], r["id"]): r["name"] for r in got.collect()} == mentions
+
+
 def _fixture_rule_rows(files):
     return [r for f in files if f["endpoint"] == "fixtures" for r in rules.fixture_rows(f["path"], f["body"])]
 
