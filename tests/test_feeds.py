@@ -240,3 +240,33 @@ def test_scan_and_archive_keep_every_file(spark, landed):
     archived = spark.read.parquet(target)
     assert Counter((r["path"], r["body"]) for r in archived.collect()) == Counter((f["path"], f["body"]) for f in files)
     assert archived.select("archive_path").distinct().count() <= len(files)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_resolve_lineup_teams_matches_brute_force(spark, request, folder):
+    from touchline.plans import ingest_jobs
+
+    tables = request.getfixturevalue(folder)
+    payloads = _landed(spark, tables)
+    fixtures = {r["fixture_id"]: (r["home_team_id"], r["away_team_id"])
+                for r in read_table(spark, tables, "fixtures").collect()}
+    names = {r["id"]: r["name"] for r in read_table(spark, tables, "teams").collect()}
+    want = Counter()
+    for f, fixture_id in _usable_lineup_files([r.asDict() for r in payloads.collect()]):
+        home, away = fixtures.get(fixture_id, (None, None))
+        for r in rules.lineup_rows(f["path"], fixture_id, f["body"]):
+            if r["team_id"] is not None:
+                team = r["team_id"]
+            elif r["team_side"] == "home":
+                team = home  # a known side is final, even when the fixture lacks that club
+            elif r["team_side"] == "away":
+                team = away
+            elif r["team_name"] is not None and r["team_name"] == names.get(home):
+                team = home
+            elif r["team_name"] is not None and r["team_name"] == names.get(away):
+                team = away
+            else:
+                team = None
+            want[(r["path"], r["team_pos"], r["player_pos"], team)] += 1
+    got = ingest_jobs.resolve_lineup_teams(spark, tables)
+    assert _rows(got, ["path", "team_pos", "player_pos", "resolved_team_id"]) == want
