@@ -78,3 +78,26 @@ def test_published_models_equal_direct_computation(spark, odd):
     usage_direct = formation_jobs.formation_usage_primary(spark, odd)
     usage = spark.read.schema(usage_direct.schema).json(os.path.join(target, "formation_usage_primary"))
     assert Counter(map(tuple, usage.collect())) == Counter(map(tuple, usage_direct.collect()))
+
+
+def test_conform_adds_missing_columns_of_older_tables(spark, odd):
+    from touchline.plans import publish_jobs as pj
+
+    # older versions of the conformed tables, made for the test by dropping columns of the real ones
+    older = run_folder(spark, "older-tables")
+    dropped = {"fixture_lineups": ["grid", "lineup_type"], "transfers": ["source_name"], "run_events": ["cache_hit"]}
+    for name in pj.CONFORMED:
+        table = spark.read.parquet(os.path.join(odd, f"{name}.parquet"))
+        table.drop(*dropped.get(name, [])).write.parquet(os.path.join(older, f"{name}.parquet"))
+    report = {(r["table_name"], r["column_name"]): (r["added"], r["non_null_values"])
+              for r in pj.conform_table_schema(spark, older).collect()}
+    for name in pj.CONFORMED:
+        table = spark.read.parquet(os.path.join(odd, f"{name}.parquet"))
+        for column in table.columns:
+            if (name, column) not in report:
+                continue
+            added, values = report[(name, column)]
+            if column in dropped.get(name, []):
+                assert added and values == 0, (name, column)
+            else:
+                assert not added and values == table.where(F.col(column).isNotNull()).count(), (name, column)

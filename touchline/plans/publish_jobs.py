@@ -72,24 +72,28 @@ CONFORMED = ("fixture_lineups", "transfers", "run_events")
 
 
 def conform_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring stored tables to the current schema and report, per column, whether it had to be added.
+    """Bring stored tables to the current schema and report each column of the result.
 
-    Missing columns are added as NULL with their declared type; the conformed
-    tables are written below the shared folder.
+    Missing columns are added as NULL with their declared type and the
+    conformed tables are written below the shared folder. The report is read
+    from what was written: per table and column, its type, whether it had to be
+    added, and how many values it holds (0 for an added column).
     """
-    w = Warehouse(spark, tables_dir)
     out = run_folder(spark, "conformed")
     report = None
     for name in CONFORMED:
         stored = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
         ddl = TABLE_SCHEMAS[name]
         wh.conform(stored, ddl).write.mode("overwrite").parquet(f"{out}/{name}")
-        present = set(stored.columns)
-        rows = [(name, c.strip().split(" ", 1)[0], c.strip().split(" ", 1)[1], c.strip().split(" ", 1)[0] not in present)
-                for c in ddl.split(",")]
-        part = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, added boolean")
+        conformed = spark.read.parquet(f"{out}/{name}")
+        declared = [c.strip().split(" ", 1) for c in ddl.split(",")]
+        counts = conformed.agg(*[F.count(F.col(c)).alias(c) for c, _ in declared])
+        part = counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
+                     F.lit(c not in stored.columns).alias("added"), F.col(c).alias("non_null_values"))
+            for c, t in declared
+        ])))
         report = part if report is None else report.unionByName(part)
-    del w
     return report
 
 
