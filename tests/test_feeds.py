@@ -270,3 +270,29 @@ def test_resolve_lineup_teams_matches_brute_force(spark, request, folder):
             want[(r["path"], r["team_pos"], r["player_pos"], team)] += 1
     got = ingest_jobs.resolve_lineup_teams(spark, tables)
     assert _rows(got, ["path", "team_pos", "player_pos", "resolved_team_id"]) == want
+
+
+def test_extract_transfer_fees_matches_rules(landed):
+    payloads, files = landed
+    want = []
+    for f in files:
+        root = rules.parse(f["body"]) if f["endpoint"] == "transfers" else None
+        if not isinstance(root, list):
+            continue
+        for item_pos, item in enumerate(root):
+            entries = rules.get(item, "payload", "response") if isinstance(item, dict) else None
+            for entry_pos, entry in enumerate(entries if isinstance(entries, list) else []):
+                moves = rules.get(entry, "transfers") if isinstance(entry, dict) else None
+                for move_pos, move in enumerate(moves if isinstance(moves, list) else []):
+                    if not isinstance(move, dict):
+                        continue
+                    raw = move.get("type")
+                    text = raw if isinstance(raw, str) else None
+                    if isinstance(raw, int) and not isinstance(raw, bool):
+                        fee = raw  # JSON integers are taken as they are
+                    else:
+                        fee = rules.fee_from_text(text) if text is not None else None
+                    want.append({"path": f["path"], "item_pos": item_pos, "entry_pos": entry_pos,
+                                 "move_pos": move_pos, "raw_type": text, "fee": fee})
+    got = fl.extract_transfer_fees(payloads)
+    assert _rows(got, got.columns) == _expected(want, got.columns)
