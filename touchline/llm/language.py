@@ -121,7 +121,7 @@ def calibrated_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(tried[int(np.argmin(losses))])
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", most: int = 1_000) -> Model:
+def fit(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", most: int = 500) -> Model:
     """Learn the labels of ``docs`` from about ``most`` texts of each; document frequencies cover all of them."""
     known = docs.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(text).alias("text"))
     known = known.where("label is not null and text is not null")

@@ -13,6 +13,7 @@ ones (0 if there is no example); a column named like the result is replaced.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -75,8 +76,8 @@ def fit(
     text: str = "text",
     key: str = "doc_id",
     label: str = "toxic",
-    most_toxic: int = 2_000,
-    most_other: int = 8_000,
+    most_toxic: int = 1_500,
+    most_other: int = 4_500,
 ) -> Model:
     """Train on about ``most_toxic`` and ``most_other`` labelled documents (all, if there are fewer).
 
@@ -86,13 +87,20 @@ def fit(
     drawn, counts = sample_by_label(known, "label", F.col("key"), {1: most_toxic, 0: most_other})
     # The sample is bounded by the two parameters, so it may be sent to every task.
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-    rows = sorted(texts.select("key", "label", "text").collect(), key=lambda r: (r["key"], r["label"]))
-    toxic = [r["label"] for r in rows]
-    model = train([r["text"] for r in rows], toxic)
-    if 0 < sum(toxic) < len(toxic):
-        shift = log_odds(counts[1] / (counts[0] + counts[1])) - log_odds(sum(toxic) / len(toxic))
-        model = model._replace(intercept=model.intercept + shift)
-    return model
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"key": [], "label": [], "text": []}), *batches]).sort_values(["key", "label"])
+        toxic = rows["label"].astype(int).tolist()
+        weights, intercept = train(rows["text"].tolist(), toxic)
+        yield pd.DataFrame({"weights": [weights.tobytes()], "intercept": [intercept], "toxic": [sum(toxic)], "all": [len(toxic)]})
+
+    # One task holds the sample, so the driver only meets the weights.
+    sample = texts.select("key", "label", "text").repartition(1)
+    (found,) = sample.mapInPandas(learn, "weights binary, intercept double, toxic long, all long").collect()
+    intercept = found["intercept"]
+    if 0 < found["toxic"] < found["all"]:
+        intercept += log_odds(counts[1] / (counts[0] + counts[1])) - log_odds(found["toxic"] / found["all"])
+    return Model(np.frombuffer(found["weights"], np.float32), intercept)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
