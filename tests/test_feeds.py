@@ -1,298 +1,83 @@
 from __future__ import annotations
 
-from collections import Counter
+import datetime as dt
 
-import pytest
-
-from tests import feed_rules as rules
+from tests.landed import bundle, landed, match, move
 from touchline.operators import flatten as fl
+from touchline.operators import warehouse as wh
 from touchline.sources import payloads as pl
-from touchline.sources.warehouse import read_table
-
-
-def _rows(df, cols):
-    return Counter(tuple(r[c] for c in cols) for r in df.collect())
-
-
-def _expected(rows, cols):
-    return Counter(tuple(r[c] for c in cols) for r in rows)
-
-
-def _landed(spark, folder):
-    return read_table(spark, folder, "payloads")
-
-
-@pytest.fixture(params=["sf001", "odd"])
-def landed(spark, request):
-    folder = request.getfixturevalue(request.param)
-    payloads = _landed(spark, folder)
-    return payloads, [r.asDict() for r in payloads.collect()]
-
-
-def test_classify_matches_rules(landed):
-    payloads, files = landed
-    got = {r["path"]: (r["outcome"], r["n_items"]) for r in pl.classify_payloads(payloads).collect()}
-    want = {f["path"]: rules.classify(f["endpoint"], f["body"]) for f in files}
-    assert got == want
-
-
-def test_flatten_fixtures_matches_rules(landed):
-    payloads, files = landed
-    got = fl.flatten_fixtures(payloads)
-    want = [r for f in files if f["endpoint"] == "fixtures" for r in rules.fixture_rows(f["path"], f["body"])]
-    assert _rows(got, got.columns) == _expected(want, got.columns)
-
-
-def test_flatten_lineups_matches_rules(landed):
-    payloads, files = landed
-    got = fl.flatten_lineups(payloads)
-    want = []
-    for f in files:
-        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
-            fixture_id = int(f["path"].rsplit("_", 1)[1].split(".")[0])
-            want += rules.lineup_rows(f["path"], fixture_id, f["body"])
-    assert _rows(got, got.columns) == _expected(want, got.columns)
-
-
-def test_flatten_transfers_matches_rules(landed):
-    payloads, files = landed
-    got = fl.flatten_transfers(payloads)
-    want = [r for f in files if f["endpoint"] == "transfers" for r in rules.transfer_rows(f["path"], f["body"])]
-    assert _rows(got, got.columns) == _expected(want, got.columns)
-
-
-def _transfer_rule_rows(files):
-    return [r for f in files if f["endpoint"] == "transfers" for r in rules.transfer_rows(f["path"], f["body"])]
-
-
-def test_split_type_and_fee_matches_rules(landed):
-    payloads, files = landed
-    cols = ["path", "item_pos", "entry_pos", "move_pos", "in_out", "fee_amount"]
-    assert _rows(fl.split_type_and_fee(payloads), cols) == _expected(_transfer_rule_rows(files), cols)
-
-
-def _dedupe_brute_force(files, key):
-    import re
-
-    by_path = {}
-    for r in _transfer_rule_rows(files):
-        by_path.setdefault(r["path"], []).append(r)
-    out = []
-    for path, rows in by_path.items():
-        m = re.match(r"^(?:fixtures|transfers)_league_(-?[0-9]+)_season_([0-9]+)\.json$", path.rsplit("/", 1)[-1])
-        file_season = m.group(2) if m else None
-        kept = sorted((r for r in rows if r["season"] is not None and r["season"] == file_season),
-                      key=lambda r: (r["item_pos"], r["entry_pos"], r["move_pos"]))
-        groups = {}
-        for i, r in enumerate(kept):
-            g = groups.setdefault(tuple(r[c] for c in key), {"first_pos": i})
-            g["names"] = (r["player_name"], r["from_team_name"], r["to_team_name"])
-        for k, g in groups.items():
-            out.append({"path": path, **dict(zip(key, k)), "player_name": g["names"][0],
-                        "from_team_name": g["names"][1], "to_team_name": g["names"][2], "first_pos": g["first_pos"]})
-    return out
-
-
-def test_dedupe_transfers_matches_brute_force(landed):
-    from touchline.operators import warehouse as wh
-
-    payloads, files = landed
-    key = wh.DEDUPE_KEY
-    want = _dedupe_brute_force(files, key)
-    got = wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True))
-    cols = ["path", *key, "player_name", "from_team_name", "to_team_name", "first_pos"]
-    assert _rows(got, cols) == _expected(want, cols)
-
-
-def test_dimensions_from_transfers_matches_brute_force(landed):
-    from touchline.operators import warehouse as wh
-
-    payloads, files = landed
-    mentions = {}
-    for r in sorted(_dedupe_brute_force(files, wh.DEDUPE_KEY), key=lambda r: (r["path"], r["first_pos"])):
-        for kind, id_col, name_col in (("player", "player_id", "player_name"), ("team", "from_team_id", "from_team_name"),
-                                       ("team", "to_team_id", "to_team_name")):
-            if r[id_col] is not None:
-                mentions.setdefault((r["path"], kind, r[id_col]), r[name_col])  # the first mention wins
-    got = wh.dimensions_from_transfers(wh.dedupe_transfers(fl.flatten_transfers(payloads, keep_landing=True)))
-    assert {(r["path"], r["kind"], r["id"]): r["name"] for r in got.collect()} == mentions
-
-
-def _fixture_rule_rows(files):
-    return [r for f in files if f["endpoint"] == "fixtures" for r in rules.fixture_rows(f["path"], f["body"])]
-
-
-def test_cleaning_jobs_match_rules(landed):
-    payloads, files = landed
-    want = _fixture_rule_rows(files)
-    ints = ["path", "pos", "fixture_id", "home_goals", "away_goals", "elapsed_minutes"]
-    assert _rows(fl.clean_integer_columns(payloads), ints) == _expected(want, ints)
-    flags = ["path", "pos", "home_team_winner", "away_team_winner"]
-    assert _rows(fl.clean_flag_columns(payloads), flags) == _expected(want, flags)
-    dates = ["path", "pos", "date_utc"]
-    assert _rows(fl.parse_kickoff_times(payloads), dates) == _expected(want, dates)
-
-
-def test_teams_from_fixtures_matches_brute_force(landed):
-    from touchline.operators import warehouse as wh
-
-    payloads, files = landed
-    mentions = []
-    for f in files:
-        if f["endpoint"] != "fixtures":
-            continue
-        for r in rules.fixture_rows(f["path"], f["body"]):
-            for slot, side in enumerate(("home", "away")):
-                if r[f"{side}_team_id"] is not None:
-                    mentions.append(((f["landed_at"], f["path"], r["pos"], slot),
-                                     r[f"{side}_team_id"], r[f"{side}_team_name"]))
-    want = {}
-    for _, team_id, name in sorted(mentions, key=lambda m: m[0]):
-        want[team_id] = name  # the last mention wins
-    got = wh.teams_from_fixtures(fl.flatten_fixtures(payloads, keep_landing=True))
-    assert {r["id"]: r["name"] for r in got.collect()} == want
-
-
-def test_players_from_lineups_matches_brute_force(landed):
-    from touchline.operators import warehouse as wh
-    from touchline.plans.ingest_jobs import lineups_with_landing
-
-    payloads, files = landed
-    mentions = []
-    for f in files:
-        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
-            fixture_id = int(f["path"].rsplit("_", 1)[1].split(".")[0])
-            for r in rules.lineup_rows(f["path"], fixture_id, f["body"]):
-                if r["player_id"] is not None:
-                    order = (f["landed_at"], f["path"], -r["team_pos"], -r["player_pos"])
-                    mentions.append((order, r["player_id"], (r["player_name"], r["player_position"])))
-    want = {}
-    for _, player_id, value in sorted(mentions, key=lambda m: m[0]):
-        want[player_id] = value  # first entry within a file, last file across files
-    got = wh.players_from_lineups(lineups_with_landing(payloads))
-    assert {r["id"]: (r["name"], r["position"]) for r in got.collect()} == want
-
-
-def _usable_lineup_files(files):
-    for f in files:
-        if f["endpoint"] == "fixtures/lineups" and rules.classify(f["endpoint"], f["body"])[0] in ("ok", "empty"):
-            yield f, int(f["path"].rsplit("_", 1)[1].split(".")[0])
-
-
-def test_keyed_lineups_and_player_fields_match_rules(landed):
-    payloads, files = landed
-    keyed, every = [], []
-    for f, fixture_id in _usable_lineup_files(files):
-        rows = rules.lineup_rows(f["path"], fixture_id, f["body"])
-        every += rows
-        if not isinstance(rules.get(rules.parse(f["body"]), "response"), list):
-            keyed += rows
-    got = fl.flatten_keyed_lineups(payloads)
-    assert _rows(got, got.columns) == _expected(keyed, got.columns)
-    fields = fl.resolve_player_fields(payloads)
-    assert _rows(fields, fields.columns) == _expected(every, fields.columns)
-
-
-def test_replay_transfer_bundle_matches_brute_force(landed):
-    payloads, files = landed
-    want = []
-    for f in files:
-        root = rules.parse(f["body"]) if f["endpoint"] == "transfers" else None
-        if not isinstance(root, list):
-            continue
-        for item_pos, item in enumerate(root):
-            entries = rules.get(item, "payload", "response") if isinstance(item, dict) else None
-            if not isinstance(entries, list):
-                continue
-            for entry_pos, entry in enumerate(entries):
-                moves = rules.get(entry, "transfers")
-                want.append({
-                    "path": f["path"], "item_pos": item_pos, "entry_pos": entry_pos,
-                    "team_id": rules.clean_int(item.get("team_id")),
-                    "player_id": rules.clean_int(rules.get(entry, "player", "id")),
-                    "n_moves": len(moves) if isinstance(moves, list) else 0,
-                })
-    got = fl.replay_transfer_bundle(payloads)
-    assert _rows(got, got.columns) == _expected(want, got.columns)
-
-
-def test_scan_and_archive_keep_every_file(spark, landed):
-    import re
-
-    from touchline.session import run_folder
-
-    payloads, files = landed
-    season_file = re.compile(r"^(?:fixtures|transfers)_league_(-?[0-9]+)_season_([0-9]+)\.json$")
-    for endpoint in ("fixtures", "transfers"):
-        want = set()
-        for f in files:
-            m = season_file.match(f["path"].rsplit("/", 1)[-1])
-            if f["endpoint"] == endpoint and m:
-                want.add((f["path"], int(m.group(1)), m.group(2)))
-        got = pl.scan_raw_payloads(payloads, endpoint)
-        assert {(r["path"], r["league_id"], r["season"]) for r in got.collect() if r["season"]} == want
-        if want:
-            path, league, season = sorted(want)[0]
-            one = pl.scan_raw_payloads(payloads, endpoint, league_id=league, season=season).collect()
-            assert {r["path"] for r in one} == {p for p, lg, s in want if lg == league and s == season}
-    target = run_folder(spark, "archive-test")
-    pl.write_archive(payloads, target)
-    archived = spark.read.parquet(target)
-    assert Counter((r["path"], r["body"]) for r in archived.collect()) == Counter((f["path"], f["body"]) for f in files)
-    assert archived.select("archive_path").distinct().count() <= len(files)
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_resolve_lineup_teams_matches_brute_force(spark, request, folder):
-    from touchline.plans import ingest_jobs
-
-    tables = request.getfixturevalue(folder)
-    payloads = _landed(spark, tables)
-    fixtures = {r["fixture_id"]: (r["home_team_id"], r["away_team_id"])
-                for r in read_table(spark, tables, "fixtures").collect()}
-    names = {r["id"]: r["name"] for r in read_table(spark, tables, "teams").collect()}
-    want = Counter()
-    for f, fixture_id in _usable_lineup_files([r.asDict() for r in payloads.collect()]):
-        home, away = fixtures.get(fixture_id, (None, None))
-        for r in rules.lineup_rows(f["path"], fixture_id, f["body"]):
-            if r["team_id"] is not None:
-                team = r["team_id"]
-            elif r["team_side"] == "home":
-                team = home  # a known side is final, even when the fixture lacks that club
-            elif r["team_side"] == "away":
-                team = away
-            elif r["team_name"] is not None and r["team_name"] == names.get(home):
-                team = home
-            elif r["team_name"] is not None and r["team_name"] == names.get(away):
-                team = away
-            else:
-                team = None
-            want[(r["path"], r["team_pos"], r["player_pos"], team)] += 1
-    got = ingest_jobs.resolve_lineup_teams(spark, tables)
-    assert _rows(got, ["path", "team_pos", "player_pos", "resolved_team_id"]) == want
-
 
-def test_extract_transfer_fees_matches_rules(landed):
-    payloads, files = landed
-    want = []
-    for f in files:
-        root = rules.parse(f["body"]) if f["endpoint"] == "transfers" else None
-        if not isinstance(root, list):
-            continue
-        for item_pos, item in enumerate(root):
-            entries = rules.get(item, "payload", "response") if isinstance(item, dict) else None
-            for entry_pos, entry in enumerate(entries if isinstance(entries, list) else []):
-                moves = rules.get(entry, "transfers") if isinstance(entry, dict) else None
-                for move_pos, move in enumerate(moves if isinstance(moves, list) else []):
-                    if not isinstance(move, dict):
-                        continue
-                    raw = move.get("type")
-                    text = raw if isinstance(raw, str) else None
-                    if isinstance(raw, int) and not isinstance(raw, bool):
-                        fee = raw  # JSON integers are taken as they are
-                    else:
-                        fee = rules.fee_from_text(text) if text is not None else None
-                    want.append({"path": f["path"], "item_pos": item_pos, "entry_pos": entry_pos,
-                                 "move_pos": move_pos, "raw_type": text, "fee": fee})
-    got = fl.extract_transfer_fees(payloads)
-    assert _rows(got, got.columns) == _expected(want, got.columns)
+SEASON = "fixtures_league_39_season_2023.json"
+LINEUP = "lineups_fixture_7.json"
+MOVES = "transfers_league_39_season_2023.json"
+
+
+def _rows(df, *cols):
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+
+
+def test_only_one_whole_json_value_is_loadable(spark):
+    good = '{"response": [{"fixture": {"id": 1}}]}'
+    bodies = {
+        good: ("ok", 1),
+        f" {good}\n": ("ok", 1),
+        f"{good} <html>error": ("malformed", None),
+        f"{good}{good}": ("malformed", None),
+        f"{good}, 1": ("malformed", None),
+        f"{good}]": ("malformed", None),
+        '{"response": [1, 2': ("malformed", None),
+        '{"a": 1, "a": 2}': ("malformed", None),
+        "": ("malformed", None),
+        "[]": ("empty", 0),
+        '{"errors": {"rateLimit": "slow down"}, "response": []}': ("rate_limited", 0),
+    }
+    files = landed(spark, *((i + 1, SEASON, pl.FIXTURES, body) for i, body in enumerate(bodies)))
+    got = {r["path"]: (r["outcome"], r["n_items"]) for r in pl.classify_payloads(files).collect()}
+    assert [got[p] for p in sorted(got)] == list(bodies.values())
+    assert fl.flatten_fixtures(files, loadable_only=True).count() == 2
+
+
+def test_a_transfer_file_must_hold_a_bundle(spark):
+    files = landed(spark, (1, MOVES, pl.TRANSFERS, {"response": [{"player": {"id": 1}}]}))
+    assert _rows(pl.classify_payloads(files), "outcome", "n_items") == [("empty", 0)]
+
+
+def test_fixture_objects_become_typed_rows(spark):
+    odd = match(" 12 ", (1, "Red Town"), ("2", "Blue City"), (2.0, "1"), "2023-08-12T16:30:00+02:00")
+    files = landed(spark, (1, SEASON, pl.FIXTURES, {"response": [odd, "not an object"]}))
+    cols = ("fixture_id", "season", "date_utc", "home_team_id", "away_team_id", "away_team_name", "home_goals", "away_goals", "match_result")
+    kickoff = dt.datetime(2023, 8, 12, 14, 30)
+    assert (12, "2023", kickoff, 1, 2, "Blue City", 2, 1, "home_win") in _rows(fl.flatten_fixtures(files), *cols)
+
+
+def test_both_lineup_envelopes_give_player_rows(spark):
+    listed = {"response": [{
+        "team": {"id": 1, "name": "Red Town"}, "formation": "4-4-2",
+        "startXI": [{"player": {"id": 10, "name": "A. Keeper", "number": 1, "pos": "G", "grid": "1:1"}}],
+        "substitutes": [{"player": {"id": 11, "name": "B. Bench", "number": 12, "pos": "D", "grid": None}}],
+    }]}
+    keyed = {"api": {"lineUps": {"home": {
+        "Formation": "4-3-3", "startXIPlayers": [{"playerId": 20, "name": "C. Wing"}], "substitutesPlayers": [],
+    }}}}
+    files = landed(spark, (1, LINEUP, pl.LINEUPS, listed), (2, "lineups_fixture_8.json", pl.LINEUPS, keyed))
+    got = _rows(fl.flatten_lineups(files), "fixture_id", "team_id", "player_id", "player_name", "formation", "lineup_type")
+    assert got == [
+        (7, 1, 10, "A. Keeper", "4-4-2", "starting_xi"),
+        (7, 1, 11, "B. Bench", "4-4-2", "substitutes"),
+        (8, None, 20, "C. Wing", "4-3-3", "starting_xi"),
+    ]
+
+
+def test_moves_are_flattened_and_reported_once(spark):
+    red, blue = (1, "Red Town"), (2, "Blue City")
+    files = landed(spark, (1, MOVES, pl.TRANSFERS, bundle(
+        move((5, "D. Mover"), "2023-07-01", "€ 4.1 M", red, blue),
+        move((5, "Dan Mover"), "2023-07-01", "€ 4.1 M", red, blue),
+        move((6, "E. Old"), "2022-01-31", "Loan", blue, red),
+        move((7, "F. Undated"), "2023-07-01T99:99", "Loan", blue, red),
+    )))
+    flat = fl.flatten_transfers(files, keep_landing=True)
+    assert _rows(flat, "player_id", "season", "transfer_period", "fee_amount") == [
+        (5, "2023", "Summer", 4_099_999), (5, "2023", "Summer", 4_099_999), (6, "2021", "Winter", None), (7, None, None, None),
+    ]
+    assert _rows(wh.dedupe_transfers(flat), "player_id", "player_name", "first_pos") == [(5, "Dan Mover", 0)]

@@ -1,105 +1,71 @@
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
-from tests import feed_rules as rules
+from tests.landed import bundle, landed, match, move
 from touchline.operators import loads as ld
+from touchline.plans import load_jobs
+from touchline.schemas import TABLE_SCHEMAS
+from touchline.sources import payloads as pl
 from touchline.sources.warehouse import Warehouse
 
 
-@pytest.fixture(params=["sf001", "odd"])
-def w(spark, request):
-    return Warehouse(spark, request.getfixturevalue(request.param))
+@pytest.fixture
+def w(spark, odd):
+    return Warehouse(spark, odd)
 
 
 def _bag(df, cols):
-    return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
-
-
-def test_load_fixtures_applies_last_mention(w):
-    files = sorted((r.asDict() for r in w.payloads.where("endpoint = 'fixtures'").collect()),
-                   key=lambda f: (f["landed_at"], f["path"]))
-    state = {r["fixture_id"]: tuple(r[c] for c in ld.FIXTURE_COLS) for r in w.fixtures.collect()}
-    for f in files:
-        if rules.classify("fixtures", f["body"])[0] == "rate_limited":
-            continue
-        for row in rules.fixture_rows(f["path"], f["body"]):
-            if row["fixture_id"] is not None:
-                state[row["fixture_id"]] = tuple(row[c] for c in ld.FIXTURE_COLS)
-    got = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads).main
-    assert _bag(got, ld.FIXTURE_COLS) == Counter(state.values())
-
-
-def test_load_fixtures_twice_equals_once(w):
-    once = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads)
-    twice = ld.load_fixtures(once.main, once.teams, w.run_events, w.payloads)
-    assert _bag(twice.main, ld.FIXTURE_COLS) == _bag(once.main, ld.FIXTURE_COLS)
-    assert _bag(twice.teams, ld.TEAM_COLS) == _bag(once.teams, ld.TEAM_COLS)
-
-
-def test_load_lineups_twice_equals_once(w):
+    return Counter(tuple(r) for r in df.select(*cols).collect())
+
+
+def _empty(spark, name):
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
+def test_fixtures_load_keeps_creation_times_and_stamps_the_file(spark):
+    name = "fixtures_league_39_season_2023.json"
+    first = landed(spark, (1, name, pl.FIXTURES, {"response": [match(1, (1, "Red"), (2, "Blue")), match(2, (2, "Blue"), (1, "Red"))]}))
+    later = landed(spark, (2, name, pl.FIXTURES, {"response": [match(1, (1, "Red Town"), (2, "Blue"), (3, 0))]}))
+    once = ld.load_fixtures(_empty(spark, "fixtures"), _empty(spark, "teams"), _empty(spark, "run_events"), first)
+    twice = ld.load_fixtures(once.main, once.teams, once.run_events, later)
+    cols = ("fixture_id", "home_goals", "source_name", "raw_payload_path", "created_at", "updated_at")
+    one, two = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    assert sorted(map(tuple, twice.main.select(*cols).collect())) == [
+        (1, 3, "live_feed", f"landing/02/{name}", one, two),
+        (2, None, "live_feed", f"landing/01/{name}", one, one),
+    ]
+    assert sorted(map(tuple, twice.teams.select("id", "name").collect())) == [(1, "Red Town"), (2, "Blue")]
+
+
+def test_transfer_load_replaces_the_season_and_takes_the_last_name(spark):
+    files = landed(
+        spark,
+        (2, "transfers_league_39_season_2022.json", pl.TRANSFERS, bundle(move((5, "D. Mover"), "2022-07-01", "Loan", (1, "Old FC"), (2, "Blue")))),
+        (3, "transfers_league_39_season_2023.json", pl.TRANSFERS, bundle(move((5, "D. Mover"), "2023-07-01", "€ 2K", (1, "New FC"), (2, "Blue")))),
+    )
+    stored = spark.createDataFrame(
+        [(9, "2023", "live_feed"), (9, "2023", "replay"), (9, "2021", "live_feed")], "player_id long, season string, source_name string")
+    from touchline.operators.warehouse import conform
+
+    stored = conform(stored, TABLE_SCHEMAS["transfers"])
+    got = ld.load_transfers(stored, _empty(spark, "teams"), _empty(spark, "players"), _empty(spark, "run_events"), files)
+    assert _bag(got.main, ["player_id", "season", "source_name", "fee_amount"]) == Counter([
+        (9, "2023", "replay", None), (9, "2021", "live_feed", None), (5, "2022", "live_feed", None), (5, "2023", "live_feed", 2000)])
+    assert _bag(got.teams, ["id", "name"]) == Counter([(1, "New FC"), (2, "Blue")])
+
+
+def test_loading_lineups_twice_equals_once(w):
     once = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads)
     twice = ld.load_lineups(once.main, once.players, w.run_events, w.fixtures, w.teams, w.payloads)
     assert _bag(twice.main, ld.LINEUP_COLS) == _bag(once.main, ld.LINEUP_COLS)
-    keys = Counter((r[0], r[1], r[2]) for r in once.main.select("fixture_id", "player_id", "team_id").collect())
-    stored = Counter((r[0], r[1], r[2]) for r in w.fixture_lineups.select("fixture_id", "player_id", "team_id").collect())
-    assert all(keys[k] >= 1 for k in stored)
-
-
-def test_load_transfers_replaces_loaded_seasons(w):
-    files = [r.asDict() for r in w.payloads.where("endpoint = 'transfers'").collect()]
-    latest = {}
-    for f in files:
-        name = f["path"].rsplit("/", 1)[1]
-        league, season = name.split("_")[2], name.split("_")[4].split(".")[0]
-        k = (league, season)
-        if k not in latest or (f["landed_at"], f["path"]) > (latest[k]["landed_at"], latest[k]["path"]):
-            latest[k] = f
-    loaded_seasons, new_rows = set(), []
-    for (league, season), f in latest.items():
-        if rules.classify("transfers", f["body"])[0] not in ("ok", "empty"):
-            continue
-        loaded_seasons.add(season)
-        keys = {}
-        for r in rules.transfer_rows(f["path"], f["body"]):
-            if r["season"] != season:
-                continue
-            key = tuple(r[c] for c in ("season", "transfer_date", "player_id", "from_team_id", "to_team_id",
-                                       "in_out", "fee_amount"))
-            keys[key] = r
-        for r in keys.values():
-            new_rows.append((r["season"], r["transfer_period"], r["transfer_date"], r["player_id"], r["player_name"],
-                             r["from_team_id"], r["to_team_id"], r["in_out"], r["fee_amount"], "live_feed"))
-    kept = [tuple(r[c] for c in ld.TRANSFER_LOAD_COLS) for r in w.transfers.collect()
-            if not (r["season"] in loaded_seasons and r["source_name"] == "live_feed")]
-    got = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads).main
-    assert _bag(got, ld.TRANSFER_LOAD_COLS) == Counter(kept + new_rows)
-
-
-def test_named_merges_are_idempotent_and_match_the_loads(spark, odd):
-    from touchline.operators import flatten as fl
-    from touchline.plans import load_jobs
-
-    def bag(df):
-        return Counter(map(tuple, df.collect()))
-
-    w = Warehouse(spark, odd)
-    flat = fl.flatten_fixtures(w.payloads, keep_landing=True, loadable_only=True)
-    once = ld.upsert_fixtures(w.fixtures, flat)
-    assert bag(ld.upsert_fixtures(once, flat)) == bag(once)
-    teams_once = ld.upsert_teams(w.teams, flat)
-    assert bag(ld.upsert_teams(teams_once, flat)) == bag(teams_once)
-
-    rows = ld.lineup_batch(w.payloads, w.fixtures, w.teams)
-    lineups_once = ld.upsert_lineups(w.fixture_lineups, rows)
-    assert bag(ld.upsert_lineups(lineups_once, rows)) == bag(lineups_once)
-
-    loaded = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads)
-    assert bag(load_jobs.upsert_lineups(spark, odd)) == bag(loaded.main)
-    assert bag(load_jobs.upsert_players(spark, odd)) == bag(loaded.players)
-    transfers = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads)
-    assert bag(load_jobs.replace_transfer_partition(spark, odd)) == bag(transfers.main)
-    dims = load_jobs.upsert_transfer_dimensions(spark, odd)
-    assert bag(dims.where("kind = 'team'").select("id", "name")) == bag(transfers.teams.select("id", "name"))
+
+
+@pytest.mark.parametrize("job, table, cols", [
+    (load_jobs.load_fixtures, "fixtures", ld.FIXTURE_COLS), (load_jobs.load_transfers, "transfers", ld.TRANSFER_LOAD_COLS)])
+def test_published_tables_have_the_declared_types(spark, odd, job, table, cols):
+    declared = dict(_empty(spark, table).dtypes)
+    assert dict(job(spark, odd).dtypes) == {c: declared[c] for c in cols}

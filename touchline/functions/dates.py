@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, optionally followed by a time of day and a zone.
 _ISO_DATE_PREFIX = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 # yyyy-MM-dd then 'T' or a space, HH:mm[:ss[.fraction]], then optionally 'Z' or ±HH:mm.
 _ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"([T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import strip_all
 
-# First number (digits, optional decimals) and an optional million/thousand suffix after it.
-_FEE_PATTERN = r"([0-9]+(?:\.[0-9]+)?)\s*([MKmk]?)"
+# First number (digits, optional decimals) and an optional million/thousand suffix after any white space.
+_FEE_PATTERN = r"(?U)([0-9]+(?:\.[0-9]+)?)\s*([MKmk]?)"
 
 
 def fee_from_text(text: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.values import strip_all
 from touchline.functions.fees import round_half_even
 from touchline.functions.labels import match_result, result_flag, team_result
 
@@ -127,7 +128,7 @@ def starter_rows(lineups: DataFrame) -> DataFrame:
     decision is a one-row aggregate joined lazily, so nothing is collected.
     """
     exact = F.col("lineup_type").isin(*STARTING_TYPES)
-    loose = F.lower(F.trim(F.col("lineup_type"))).startswith("starting")
+    loose = F.lower(strip_all(F.col("lineup_type"))).startswith("starting")
     flag = lineups.agg(F.coalesce(F.max(exact.cast("int")), F.lit(0)).alias("__has_exact"))
     return (
         lineups.crossJoin(flag)

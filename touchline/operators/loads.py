@@ -21,7 +21,7 @@ from touchline.operators import flatten as fl
 from touchline.operators import warehouse as wh
 from touchline.operators.ranking import global_row_number
 from touchline.schemas import (
-    FIXTURES_COLUMNS, LINEUPS_COLUMNS, PLAYERS_COLUMNS, RUN_EVENTS_SCHEMA, TEAMS_COLUMNS, TRANSFERS_COLUMNS,
+    FIXTURES_COLUMNS, LINEAGE, LINEUPS_COLUMNS, PLAYERS_COLUMNS, RUN_EVENTS_SCHEMA, TEAMS_COLUMNS, TRANSFERS_COLUMNS,
     column_names,
 )
 from touchline.sources import payloads as pl
@@ -37,6 +37,15 @@ TRANSFER_LOAD_COLS = [
 ]
 
 
+LINEAGE_COLS = column_names(LINEAGE)
+
+
+def stamped(rows: DataFrame, source_name: str = "live_feed") -> DataFrame:
+    """``rows`` (with path and landed_at) with the lineage of a load from that file; merges keep older creation times."""
+    times = {c: F.col("landed_at") for c in LINEAGE_COLS[2:]}
+    return rows.withColumns({"source_name": F.lit(source_name), "raw_payload_path": F.col("path"), **times})
+
+
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
@@ -107,8 +116,9 @@ def upsert_fixtures(stored_fixtures: DataFrame, flat: DataFrame) -> DataFrame:
     without a fixture id are not loaded; a NULL in a loaded column overwrites.
     """
     loaded = flat.where(F.col("fixture_id").isNotNull())
-    batch = wh.last_per_key(loaded, ["fixture_id"], ["landed_at", "path", "pos"], FIXTURE_COLS)
-    return wh.keyed_merge(stored_fixtures.select(*FIXTURE_COLS), batch, ["fixture_id"], FIXTURE_COLS)
+    batch = wh.last_per_key(loaded, ["fixture_id"], ["landed_at", "path", "pos"],
+                            [*FIXTURE_COLS, "path", "landed_at"])
+    return wh.keyed_merge(stored_fixtures, stamped(batch), ["fixture_id"], [*FIXTURE_COLS, *LINEAGE_COLS], ["created_at"])
 
 
 def upsert_teams(stored_teams: DataFrame, flat: DataFrame) -> DataFrame:
@@ -116,8 +126,8 @@ def upsert_teams(stored_teams: DataFrame, flat: DataFrame) -> DataFrame:
 
     The feed carries no short name or country, so a merged club has them NULL.
     """
-    clubs = wh.teams_from_fixtures(flat).select("id", "name", _null("short_name"), _null("country"))
-    return wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS)
+    clubs = wh.teams_from_fixtures(flat, origin=True).select("*", _null("short_name"), _null("country"))
+    return wh.keyed_merge(stored_teams, stamped(clubs), ["id"], [*TEAM_COLS, *LINEAGE_COLS], ["created_at"])
 
 
 def upsert_lineups(stored_lineups: DataFrame, rows: DataFrame) -> DataFrame:
@@ -132,17 +142,17 @@ def upsert_lineups(stored_lineups: DataFrame, rows: DataFrame) -> DataFrame:
         F.col("player_number").alias("shirt_number"), "team_side", F.col("player_position").alias("position"),
         "formation", "player_name", "grid", "lineup_type")
     batch = wh.last_per_key(shaped, ["fixture_id", "player_id", "team_id"],
-                            ["landed_at", "path", "team_pos", "player_pos"], LINEUP_COLS)
-    return wh.keyed_merge(stored_lineups.select(*LINEUP_COLS), batch, ["fixture_id", "player_id", "team_id"],
-                          LINEUP_COLS)
+                            ["landed_at", "path", "team_pos", "player_pos"], [*LINEUP_COLS, "path", "landed_at"])
+    return wh.keyed_merge(stored_lineups, stamped(batch), ["fixture_id", "player_id", "team_id"],
+                          [*LINEUP_COLS, *LINEAGE_COLS], ["created_at"])
 
 
 def upsert_players(stored_players: DataFrame, rows: DataFrame) -> DataFrame:
     """Players named by lineup rows merged by id: name and position overwritten, nationality and short position kept."""
-    people = wh.players_from_lineups(rows.where(F.col("player_id").isNotNull())).select(
-        "id", "name", _null("nationality"), "position", _null("short_position"))
-    return wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
-                          keep_from_stored=["nationality", "short_position"])
+    people = wh.players_from_lineups(rows.where(F.col("player_id").isNotNull()), origin=True).select(
+        "*", _null("nationality"), _null("short_position"))
+    return wh.keyed_merge(stored_players, stamped(people), ["id"], [*PLAYER_COLS, *LINEAGE_COLS],
+                          keep_from_stored=["nationality", "short_position", "created_at"])
 
 
 def latest_transfer_files(outcomes: DataFrame) -> DataFrame:
@@ -156,20 +166,20 @@ def replace_transfer_partition(stored_transfers: DataFrame, deduped: DataFrame,
                                source_name: str = "live_feed") -> DataFrame:
     """Stored transfers with every loaded (season, source) replaced by the deduplicated moves, even by none.
 
-    ``seasons`` holds the loaded seasons (one row each); rows of other seasons
-    or other sources stay as they are.
+    ``deduped`` has the landing time of each move's file; ``seasons`` holds the loaded
+    seasons (one row each); rows of other seasons or other sources stay as they are.
     """
-    new_rows = deduped.select(
+    new_rows = stamped(deduped, source_name).select(
         "season", window_of(valid_date(F.col("transfer_date"))).alias("transfer_period"), "transfer_date",
         "player_id", "player_name", "from_team_id", "to_team_id", "in_out", "fee_amount",
-        F.lit(source_name).alias("source_name"))
+        *LINEAGE_COLS)
     # One row per loaded season: bounded by the seasons present, safe to broadcast.
     loaded = F.broadcast(seasons.select("season").distinct().withColumn("__loaded", F.lit(True)))
     flagged = stored_transfers.join(loaded, "season", "left")
     kept = flagged.where(
         ~(F.coalesce(F.col("__loaded"), F.lit(False))
           & F.coalesce(F.col("source_name") == F.lit(source_name), F.lit(False)))
-    ).select(*TRANSFER_LOAD_COLS)
+    ).select(*new_rows.columns)
     return kept.unionByName(new_rows)
 
 
@@ -177,18 +187,19 @@ def upsert_transfer_dimensions(stored_teams: DataFrame, stored_players: DataFram
                                deduped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clubs and players named by loaded transfer files, added or renamed before their transfers load.
 
-    The first mention in a file wins, and across files the smallest path; a
+    The first mention in a file wins, and across files the last landed one; a
     matched id changes only its name, every other attribute is kept.
     """
-    dims = wh.dimensions_from_transfers(deduped)
-    first_name = dims.groupBy("kind", "id").agg(F.min_by("name", F.col("path")).alias("name"))
-    clubs = first_name.where(F.col("kind") == "team").select("id", "name", _null("short_name"), _null("country"))
-    people = first_name.where(F.col("kind") == "player").select(
-        "id", "name", _null("nationality"), _null("position"), _null("short_position"))
-    teams = wh.keyed_merge(stored_teams.select(*TEAM_COLS), clubs, ["id"], TEAM_COLS,
-                           keep_from_stored=["short_name", "country"])
-    players = wh.keyed_merge(stored_players.select(*PLAYER_COLS), people, ["id"], PLAYER_COLS,
-                             keep_from_stored=["nationality", "position", "short_position"])
+    dims = wh.dimensions_from_transfers(deduped).join(deduped.select("path", "landed_at").distinct(), "path")
+    last = F.max_by(F.struct("name", "path", "landed_at"), F.struct("landed_at", "path"))
+    named = stamped(dims.groupBy("kind", "id").agg(last.alias("w")).select("kind", "id", "w.*"))
+    clubs = named.where(F.col("kind") == "team").select("*", _null("short_name"), _null("country"))
+    people = named.where(F.col("kind") == "player").select(
+        "*", _null("nationality"), _null("position"), _null("short_position"))
+    teams = wh.keyed_merge(stored_teams, clubs, ["id"], [*TEAM_COLS, *LINEAGE_COLS],
+                           keep_from_stored=["short_name", "country", "created_at"])
+    players = wh.keyed_merge(stored_players, people, ["id"], [*PLAYER_COLS, *LINEAGE_COLS],
+                             keep_from_stored=["nationality", "position", "short_position", "created_at"])
     return teams, players
 
 
@@ -280,9 +291,10 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
     chosen = latest_transfer_files(classified)
     loadable = chosen.where(F.col("outcome").isin("ok", "empty"))
 
-    flat = fl.flatten_transfers(payloads, keep_landing=True).join(
-        loadable.select("path"), "path", "left_semi")
-    deduped = stage(wh.dedupe_transfers(flat), "transfer_moves")
+    # Superseded bundles leave before they are parsed.
+    latest = payloads.join(loadable.select("path"), "path", "left_semi")
+    deduped = wh.dedupe_transfers(fl.flatten_transfers(latest, keep_landing=True))
+    deduped = stage(deduped.join(loadable.select("path", "landed_at"), "path"), "transfer_moves")
     seasons = loadable.select(F.col("file_season").alias("season")).distinct()
     transfers = replace_transfer_partition(stored_transfers, deduped, seasons, source_name)
     teams, players = upsert_transfer_dimensions(stored_teams, stored_players, deduped)

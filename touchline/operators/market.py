@@ -298,7 +298,7 @@ def net_spend_by_club(measures: DataFrame, top: int | None = None) -> DataFrame:
     order = [F.col("net_spend").desc(), F.col("club").asc()]
     if top is not None:
         return top_n(grouped, order, top)
-    return global_row_number(grouped, order)
+    return global_row_number(grouped, order).withColumn("rank", F.col("rank").cast("int"))
 
 
 def transfer_type_counts(flat: DataFrame) -> DataFrame:
@@ -338,7 +338,8 @@ def deals_by_key(flat: DataFrame) -> DataFrame:
         .groupBy(key.alias("deal_key"))
         .agg(F.sum("fee_amount_numeric").cast("bigint").alias("total_fee"), F.count(F.lit(1)).alias("deals"))
     )
-    return global_row_number(grouped, [F.col("total_fee").desc(), F.col("deal_key").asc_nulls_first()])
+    ranked = global_row_number(grouped, [F.col("total_fee").desc(), F.col("deal_key").asc_nulls_first()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_deals_dense_rank(flat: DataFrame, n: int = 20) -> DataFrame:

@@ -14,10 +14,10 @@ _FEE_LABEL = """CASE WHEN {f} IS NULL THEN ''
      WHEN {f} >= 1000 THEN '€ ' || rtrim(rtrim(printf('%.1f', CAST({f} AS DOUBLE) / 1000.0), '0'), '.') || 'K'
      ELSE '€ ' || CAST({f} AS VARCHAR) END"""
 
-_CANONICAL = """CASE WHEN lower(trim(coalesce({c}, ''), ' \t\n\r')) IN ('', '-', 'n/a') THEN 'Unknown'
-     WHEN lower(trim({c}, ' \t\n\r')) = 'back from loan' THEN 'Return from loan'
-     WHEN lower(trim({c}, ' \t\n\r')) IN ('free transfer', 'free agent') THEN 'Free'
-     ELSE {c} END"""
+# Labels of the feed and the type each stands for; all others stand for themselves.
+_KINDS = """(VALUES ('', 'Unknown'), ('-', 'Unknown'), ('n/a', 'Unknown'), ('back from loan', 'Return from loan'),
+    ('free agent', 'Free'), ('free transfer', 'Free')) AS kinds(label, kind)
+    ON kinds.label = coalesce(lower(trim(t.in_out, ' \t\n\r')), '')"""
 
 ASSIGN_SEASON_AND_WINDOW = f"""
 SELECT transfer_date,
@@ -33,7 +33,7 @@ SELECT transfer_date, strftime(d, '%Y-%m') AS transfer_month,
 FROM (SELECT transfer_date, {_VALID_DATE.format(c='transfer_date')} AS d FROM transfers)
 """
 
-CANONICAL_TRANSFER_TYPES = f"SELECT in_out, {_CANONICAL.format(c='in_out')} AS transfer_type FROM transfers"
+CANONICAL_TRANSFER_TYPES = f"SELECT in_out, coalesce(kind, in_out) AS transfer_type FROM transfers t LEFT JOIN {_KINDS}"
 
 LABEL_FEES = f"SELECT fee_amount, {_FEE_LABEL.format(f='fee_amount')} AS label FROM transfers"
 
@@ -50,17 +50,15 @@ SELECT DISTINCT season, team_id FROM (
 WHERE team_id IS NOT NULL
 """
 
-_DIRECTION = """CASE
-    WHEN EXISTS (SELECT 1 FROM members m WHERE m.season = {t}.season AND m.team_id = {t}.from_team_id)
-     AND EXISTS (SELECT 1 FROM members m WHERE m.season = {t}.season AND m.team_id = {t}.to_team_id) THEN 'Internal PL'
-    WHEN EXISTS (SELECT 1 FROM members m WHERE m.season = {t}.season AND m.team_id = {t}.to_team_id) THEN 'Incoming to PL'
-    WHEN EXISTS (SELECT 1 FROM members m WHERE m.season = {t}.season AND m.team_id = {t}.from_team_id) THEN 'Outgoing from PL'
-    ELSE 'External/Unknown' END"""
+# A move's direction by how many of its ends are members: of the origin (1) and the destination (2).
+_ENDS = """LEFT JOIN members mf ON mf.season = t.season AND mf.team_id = t.from_team_id
+    LEFT JOIN members mt ON mt.season = t.season AND mt.team_id = t.to_team_id
+    JOIN (VALUES (0, 'External/Unknown'), (1, 'Outgoing from PL'), (2, 'Incoming to PL'), (3, 'Internal PL'))
+        AS ways(ends, direction) ON ways.ends = (mf.team_id IS NOT NULL)::INT + 2 * (mt.team_id IS NOT NULL)::INT"""
 
 MOVEMENT_DIRECTION = (
     "WITH members AS (" + SEASON_TEAMS + ") "
-    "SELECT t.season, t.from_team_id, t.to_team_id, " + _DIRECTION.format(t="t") + " AS movement_direction "
-    "FROM transfers t"
+    "SELECT t.season, t.from_team_id, t.to_team_id, direction AS movement_direction FROM transfers t " + _ENDS
 )
 
 FLAT = (
@@ -70,12 +68,12 @@ FLAT = (
               CASE WHEN t.d IS NOT NULL THEN strftime(t.d, '%Y') || '-W' || strftime(t.d, '%W') END AS transfer_week,
               dayname(t.d) AS transfer_day_of_week,
               t.player_id, p.name AS player_name, t.from_team_id, o.name AS from_team_name,
-              t.to_team_id, dt.name AS to_team_name, """
-    + _CANONICAL.format(c="t.in_out") + " AS transfer_type, "
-    + _DIRECTION.format(t="t") + " AS movement_direction, "
+              t.to_team_id, dt.name AS to_team_name,
+              coalesce(kind, t.in_out) AS transfer_type, direction AS movement_direction, """
     "t.fee_amount AS fee_amount_numeric, " + _FEE_LABEL.format(f="t.fee_amount") + " AS fee_amount "
     """FROM base t LEFT JOIN players p ON p.id = t.player_id
-       LEFT JOIN teams o ON o.id = t.from_team_id LEFT JOIN teams dt ON dt.id = t.to_team_id"""
+       LEFT JOIN teams o ON o.id = t.from_team_id LEFT JOIN teams dt ON dt.id = t.to_team_id LEFT JOIN """
+    + _KINDS + " " + _ENDS
 )
 
 _WITH_FLAT = "WITH flat AS (" + FLAT + ") "

@@ -45,7 +45,7 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
         # One row per partition: bounded by the partition count, so it is safe to broadcast.
         numbered = local.join(F.broadcast(offsets), "__part", "left")
     return numbered.withColumn(
-        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int")
+        name, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
     ).drop("__part", "__local", "__offset")
 
 

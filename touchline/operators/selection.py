@@ -35,7 +35,7 @@ def fixtures_by_round(fixtures: DataFrame, season: str | None = None,
                       round_value: str = "Regular Season - 1") -> DataFrame:
     """Matches of one round of one season (both compared exactly) in kickoff order."""
     rows = _season_rows(fixtures, season).where(F.col("round") == F.lit(round_value)).select("fixture_id", "date_utc")
-    return global_row_number(rows, kickoff_order(), "rank")
+    return global_row_number(rows, kickoff_order(), "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def resolve_team_names(teams: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def fixtures_by_team(fixtures: DataFrame, teams: DataFrame, season: str | None =
         (F.col("home_team_id") == F.col("__team")) | (F.col("away_team_id") == F.col("__team")))
     side = F.when(F.col("home_team_id") == F.col("__team"), F.lit("home")).otherwise(F.lit("away"))
     # A club can play in every league, so its matches are numbered without a single-task window.
-    return global_row_number(picked.select("fixture_id", "date_utc", side.alias("side")), kickoff_order(), "rank")
+    ranked = global_row_number(picked.select("fixture_id", "date_utc", side.alias("side")), kickoff_order(), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def fixtures_refresh_plan(run_events: DataFrame, fixtures: DataFrame, force: bool = False) -> DataFrame:

@@ -14,10 +14,11 @@ from touchline.operators.ranking import row_number_within
 from touchline.schemas import column_names
 
 
-def teams_from_fixtures(flat_fixtures: DataFrame) -> DataFrame:
+def teams_from_fixtures(flat_fixtures: DataFrame, origin: bool = False) -> DataFrame:
     """One (id, name) per club named by fixture files; the last mention wins, away after home.
 
     ``flat_fixtures`` needs landed_at, path and pos beside the team columns.
+    With ``origin`` the winning file's path and landing time follow.
     """
     mentions = flat_fixtures.select(
         "landed_at", "path", "pos",
@@ -27,10 +28,11 @@ def teams_from_fixtures(flat_fixtures: DataFrame) -> DataFrame:
         )),
     ).where(F.col("id").isNotNull())
     order = F.struct("landed_at", "path", "pos", "slot")
-    return mentions.groupBy("id").agg(F.max_by("name", order).alias("name"))
+    named = mentions.groupBy("id").agg(F.max_by(F.struct("name", "path", "landed_at"), order).alias("w"))
+    return named.select("id", "w.name", *(["w.path", "w.landed_at"] if origin else []))
 
 
-def players_from_lineups(flat_lineups: DataFrame) -> DataFrame:
+def players_from_lineups(flat_lineups: DataFrame, origin: bool = False) -> DataFrame:
     """One (id, name, position) per player: first entry within a file, the last file across files.
 
     ``flat_lineups`` needs landed_at beside the flattened lineup columns.
@@ -38,9 +40,10 @@ def players_from_lineups(flat_lineups: DataFrame) -> DataFrame:
     rows = flat_lineups.where(F.col("player_id").isNotNull())
     order = F.struct(F.col("landed_at"), F.col("path"), (-F.col("team_pos")).alias("t"), (-F.col("player_pos")).alias("p"))
     best = rows.groupBy("player_id").agg(
-        F.max_by(F.struct(F.col("player_name").alias("name"), F.col("player_position").alias("position")), order)
+        F.max_by(F.struct(F.col("player_name").alias("name"), F.col("player_position").alias("position"), "path", "landed_at"), order)
         .alias("w"))
-    return best.select(F.col("player_id").alias("id"), "w.name", "w.position")
+    more = ["w.path", "w.landed_at"] if origin else []
+    return best.select(F.col("player_id").alias("id"), "w.name", "w.position", *more)
 
 
 DEDUPE_KEY = ["season", "transfer_date", "player_id", "from_team_id", "to_team_id", "in_out", "fee_amount"]
@@ -127,8 +130,8 @@ def keyed_merge(stored: DataFrame, batch: DataFrame, key: list[str], columns: li
     """Merge ``batch`` into ``stored`` by ``key`` (NULL equal to NULL): batch rows replace stored ones.
 
     ``batch`` must be unique on ``key``. A NULL in the batch overwrites the
-    stored value. Columns in ``keep_from_stored`` keep their stored value when
-    the key exists (for example attributes the feed never carries). Stored
+    stored value. Columns in ``keep_from_stored`` keep a stored value when
+    the key has one (for example attributes the feed never carries). Stored
     rows are only filtered against the batch keys (a broadcast when the batch
     is small); stored rows without a batch key pass through unchanged.
     """
@@ -142,7 +145,7 @@ def keyed_merge(stored: DataFrame, batch: DataFrame, key: list[str], columns: li
         kept = kept.groupBy(*key).agg(F.max(prior).alias("__kept"))
         upd = batch.alias("b").join(kept.alias("k"), null_safe_key(key, "b", "k"), "left")
         updated = upd.select(*[
-            F.col(f"k.__kept.{c}").alias(c) if c in keep_from_stored else F.col(f"b.{c}").alias(c)
+            F.coalesce(F.col(f"k.__kept.{c}"), F.col(f"b.{c}")).alias(c) if c in keep_from_stored else F.col(f"b.{c}").alias(c)
             for c in columns
         ])
     else:

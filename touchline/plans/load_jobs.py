@@ -29,7 +29,7 @@ def publish(spark: SparkSession, result: ld.LoadResult, out: str, main_name: str
         write_table(result.players, f"{out}/players")
     append_table(result.run_events, f"{out}/run_events")
     append_table(result.quarantine, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/{main_name}")
+    return spark.read.schema(result.main.schema).parquet(f"{out}/{main_name}")
 
 
 def load_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +91,9 @@ def _transfer_moves(w: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Deduplicated moves of the latest loadable bundle of each (league, season), and those seasons."""
     transfer_files = w.payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS))
     loadable = ld.latest_transfer_files(pl.file_outcomes(transfer_files)).where(F.col("outcome").isin("ok", "empty"))
-    flat = fl.flatten_transfers(w.payloads, keep_landing=True).join(loadable.select("path"), "path", "left_semi")
-    return wh.dedupe_transfers(flat), loadable.select(F.col("file_season").alias("season"))
+    latest = w.payloads.join(loadable.select("path"), "path", "left_semi")
+    moves = wh.dedupe_transfers(fl.flatten_transfers(latest, keep_landing=True))
+    return moves.join(loadable.select("path", "landed_at"), "path"), loadable.select(F.col("file_season").alias("season"))
 
 
 def upsert_transfer_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

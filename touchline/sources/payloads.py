@@ -54,15 +54,26 @@ def scan_raw_payloads(payloads: DataFrame, endpoint: str, league_id: int | None
     return out
 
 
+def with_value(rows: DataFrame) -> DataFrame:
+    """``rows`` with the body parsed as Variant ``v``; NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value, so the body is read as the first
+    element of an array whose second one must still be where it was put.
+    """
+    read = rows.withColumn("__read", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"~end"]'))))
+    items = F.try_variant_get("__read", "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get("__read", "$[1]", "string") == "~end")
+    return read.withColumn("v", F.when(whole, F.try_variant_get("__read", "$[0]", "variant"))).drop("__read")
+
+
 def parsed(payloads: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Landed files with their file-name keys and the body parsed as Variant ``v`` (NULL if malformed)."""
     rows = payloads if endpoint is None else payloads.where(F.col("endpoint") == F.lit(endpoint))
     keys = file_keys(F.col("path"))
-    return rows.select(
+    return with_value(rows).select(
         "path", "endpoint", "landed_at",
         keys["league_id"].alias("file_league_id"), keys["season"].alias("file_season"),
-        keys["fixture_id"].alias("file_fixture_id"),
-        F.try_parse_json(F.col("body")).alias("v"),
+        keys["fixture_id"].alias("file_fixture_id"), "v",
     )
 
 
@@ -99,7 +110,7 @@ def classify_column(endpoint: Column, v: Column) -> tuple[Column, Column]:
     keyed_n = F.when(is_object(keyed), F.size(F.try_variant_get(keyed, "$", "map<string,variant>")))
     n_items = (
         F.when(v.isNull(), F.lit(None).cast("bigint"))
-        .when((endpoint == TRANSFERS) & is_array(v), bundle_n)
+        .when(endpoint == TRANSFERS, F.when(is_array(v), bundle_n).otherwise(F.lit(0).cast("bigint")))
         .when(is_array(vget(v, "$.response")), _array_len(v, "$.response").cast("bigint"))
         .when(endpoint == LINEUPS, F.coalesce(keyed_n, F.lit(0)).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
@@ -124,11 +135,10 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 def with_outcome(payloads: DataFrame) -> DataFrame:
     """Landed files with outcome, n_items, parsed body ``v`` and the original columns kept."""
     keys = file_keys(F.col("path"))
-    p = payloads.select(
+    p = with_value(payloads).select(
         "*",
         keys["league_id"].alias("file_league_id"), keys["season"].alias("file_season"),
         keys["fixture_id"].alias("file_fixture_id"),
-        F.try_parse_json(F.col("body")).alias("v"),
     )
     outcome, n_items = classify_column(F.col("endpoint"), F.col("v"))
     return p.withColumns({"outcome": outcome, "n_items": n_items})
@@ -159,13 +169,6 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
         "path", "endpoint", "landed_at", "outcome", "n_items", "body")
 
 
-def write_quarantine(payloads: DataFrame, target: str) -> DataFrame:
-    """Append malformed and rate-limited files (body included) to the quarantine table at ``target``."""
-    rows = quarantine_rows(with_outcome(payloads))
-    rows.write.mode("append").partitionBy("endpoint").parquet(target)
-    return rows
-
-
 def archive_path(endpoint: Column, path: Column, landed_at: Column) -> Column:
     """endpoint with '/' as '_', '/', the file name, '@', and the landing time yyyyMMdd'T'HHmmss."""
     return F.concat(
