@@ -21,7 +21,8 @@ from touchline.llm.columns import fresh
 #: Equivalent spellings: each first form is written as the second, also within a word.
 SPELLINGS = {"licence": "license", "organisation": "organization"}
 
-_COPYRIGHT = r"^\s*(copyright\b|\(c\)|©|all rights reserved).*$"
+#: A lower-cased line that names a holder or year, after any comment signs.
+_COPYRIGHT = r"^[^a-z0-9(©]*(copyright\s*(\(c\)|©|[0-9])|\(c\)|©|all rights reserved).*$"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the

@@ -96,7 +96,10 @@ def fit(
 
     # One task holds the sample, so the driver only meets the weights.
     sample = texts.select("key", "label", "text").repartition(1)
-    (found,) = sample.mapInPandas(learn, "weights binary, intercept double, toxic long, all long").collect()
+    learned = sample.mapInPandas(learn, "weights binary, intercept double, toxic long, all long").collect()
+    if not learned:  # a table that is known to be empty has no task
+        return train([], [])
+    found = learned[0]
     intercept = found["intercept"]
     if 0 < found["toxic"] < found["all"]:
         intercept += log_odds(counts[1] / (counts[0] + counts[1])) - log_odds(found["toxic"] / found["all"])
