@@ -133,7 +133,7 @@ def rebuild_warehouse_from_archive(spark: SparkSession, tables_dir: str) -> Data
     events = spark.read.parquet(f"{root}/run_events_lineups")
     players = spark.read.parquet(f"{root}/players_after_lineups")
 
-    tr = ld.load_transfers(empty("transfers").select(*ld.TRANSFER_LOAD_COLS), teams, players, events, payloads,
+    tr = ld.load_transfers(empty("transfers"), teams, players, events, payloads,
                            stage=stage)
     tr.main.write.mode("overwrite").partitionBy("season").parquet(f"{root}/transfers")
     tr.teams.write.mode("overwrite").parquet(f"{root}/teams")
