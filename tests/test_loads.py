@@ -4,9 +4,11 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.landed import bundle, landed, match, move
 from touchline.operators import loads as ld
+from touchline.operators.warehouse import conform
 from touchline.plans import load_jobs
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.sources import payloads as pl
@@ -49,8 +51,6 @@ def test_transfer_load_replaces_the_season_and_takes_the_last_name(spark):
     )
     stored = spark.createDataFrame(
         [(9, "2023", "live_feed"), (9, "2023", "replay"), (9, "2021", "live_feed")], "player_id long, season string, source_name string")
-    from touchline.operators.warehouse import conform
-
     stored = conform(stored, TABLE_SCHEMAS["transfers"])
     got = ld.load_transfers(stored, _empty(spark, "teams"), _empty(spark, "players"), _empty(spark, "run_events"), files)
     assert _bag(got.main, ["player_id", "season", "source_name", "fee_amount"]) == Counter([
@@ -69,3 +69,14 @@ def test_loading_lineups_twice_equals_once(w):
 def test_published_tables_have_the_declared_types(spark, odd, job, table, cols):
     declared = dict(_empty(spark, table).dtypes)
     assert dict(job(spark, odd).dtypes) == {c: declared[c] for c in cols}
+
+
+def test_lineup_load_reports_its_outcomes(spark):
+    good = {"response": [{"team": {"id": 1}, "startXI": [{"player": {"id": 7, "name": "Seven"}}]}]}
+    bodies = {1: good, 2: "{broken", 3: good, 4: {"errors": {"rateLimit": "Too many requests"}}}
+    files = landed(spark, *((n, f"lineups_fixture_{n}.json", pl.LINEUPS, body) for n, body in bodies.items()))
+    files = files.withColumn("fixture_id", pl.file_keys(F.col("path"))["fixture_id"])
+    stored = conform(spark.createDataFrame([(3, 7)], "fixture_id long, player_id long"), TABLE_SCHEMAS["fixture_lineups"])
+    got = ld.load_lineups(stored, *(_empty(spark, t) for t in ("players", "run_events", "fixtures", "teams")), files)
+    assert got.outcomes.collect()[0].asDict() == {
+        "requested": 4, "cache_hits": 1, "fetched": 3, "succeeded": 1, "failed": 2, "remaining": 0, "failed_ids": [2, 4]}

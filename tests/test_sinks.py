@@ -101,3 +101,11 @@ def test_conform_adds_missing_columns_of_older_tables(spark, odd):
                 assert added and values == 0, (name, column)
             else:
                 assert not added and values == table.where(F.col(column).isNotNull()).count(), (name, column)
+
+
+def test_conforming_creates_absent_tables(spark, odd, tmp_path):
+    for name in ("fixture_lineups", "run_events"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).limit(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = publish_jobs.conform_table_schema(spark, str(tmp_path)).where("table_name = 'transfers'").collect()
+    assert len(report) == 15
+    assert all(r["added"] and r["non_null_values"] == 0 for r in report)

@@ -20,6 +20,7 @@ from touchline.functions.dates import valid_date, window_of
 from touchline.operators import flatten as fl
 from touchline.operators import warehouse as wh
 from touchline.operators.ranking import global_row_number
+from touchline.operators.selection import fixture_worklist, load_outcome_summary
 from touchline.schemas import (
     FIXTURES_COLUMNS, LINEAGE, LINEUPS_COLUMNS, PLAYERS_COLUMNS, RUN_EVENTS_SCHEMA, TEAMS_COLUMNS, TRANSFERS_COLUMNS,
     column_names,
@@ -55,13 +56,14 @@ def _as_is(df: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Next state of the tables a load touches, and the run events it appends."""
+    """Next state of the tables a load touches, the run events it appends and, for lineups, a summary of outcomes."""
 
     main: DataFrame
     teams: DataFrame | None
     players: DataFrame | None
     run_events: DataFrame
     quarantine: DataFrame
+    outcomes: DataFrame | None = None
 
 
 def _file_events(files: DataFrame, stored_events: DataFrame, endpoint: str, run_type: str,
@@ -271,7 +273,8 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     key = F.format_string("%s:fixtures/lineups:fixture_lineups:fixture_id=%s", F.lit(source_name),
                           F.col("file_fixture_id").cast("string"))
     events = _file_events(files, stored_events, pl.LINEUPS, "fixture_lineups", key, source_name)
-    return LoadResult(lineups, None, players, events, pl.quarantine_with_bodies(lineup_files, classified))
+    outcomes = load_outcome_summary(fixture_worklist(payloads), classified, stored_lineups)
+    return LoadResult(lineups, None, players, events, pl.quarantine_with_bodies(lineup_files, classified), outcomes)
 
 
 def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_players: DataFrame,

@@ -1,7 +1,7 @@
 """Load jobs: landed files of a warehouse folder applied to its tables, published below the shared folder.
 
 Each job writes the tables it changes to a fresh run folder (teams, players,
-fixtures, fixture_lineups, transfers, run_events and quarantine) and returns
+fixtures, fixture_lineups, transfers, run_events, quarantine and outcomes) and returns
 its main table read back from there, so the answer comes from what was
 published and the lineage is cut at the write.
 """
@@ -29,6 +29,8 @@ def publish(spark: SparkSession, result: ld.LoadResult, out: str, main_name: str
         write_table(result.players, f"{out}/players")
     append_table(result.run_events, f"{out}/run_events")
     append_table(result.quarantine, f"{out}/quarantine")
+    if result.outcomes is not None:
+        write_table(result.outcomes, f"{out}/outcomes")
     return spark.read.schema(result.main.schema).parquet(f"{out}/{main_name}")
 
 

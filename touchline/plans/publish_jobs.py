@@ -13,8 +13,8 @@ from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import run_folder
 from touchline.sources import files
 from touchline.sources import payloads as pl
-from touchline.sources.publish import stager
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.publish import path_exists, stager
+from touchline.sources.warehouse import Warehouse, table_path
 
 
 def build_formation_read_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -74,23 +74,24 @@ CONFORMED = ("fixture_lineups", "transfers", "run_events")
 def conform_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring stored tables to the current schema and report each column of the result.
 
-    Missing columns are added as NULL with their declared type and the
-    conformed tables are written below the shared folder. The report is read
+    Missing columns are added as NULL with their declared type, a table that
+    doesn't exist yet is created without rows, and the conformed tables are written below the shared folder. The report is read
     from what was written: per table and column, its type, whether it had to be
     added, and how many values it holds (0 for an added column).
     """
     out = run_folder(spark, "conformed")
     report = None
     for name in CONFORMED:
-        stored = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        ddl = TABLE_SCHEMAS[name]
+        ddl, path = TABLE_SCHEMAS[name], table_path(tables_dir, name)
+        exists = path_exists(spark, path)
+        stored = spark.read.parquet(path) if exists else spark.createDataFrame([], ddl)
         wh.conform(stored, ddl).write.mode("overwrite").parquet(f"{out}/{name}")
         conformed = spark.read.parquet(f"{out}/{name}")
         declared = [c.strip().split(" ", 1) for c in ddl.split(",")]
         counts = conformed.agg(*[F.count(F.col(c)).alias(c) for c, _ in declared])
         part = counts.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
-                     F.lit(c not in stored.columns).alias("added"), F.col(c).alias("non_null_values"))
+                     F.lit(not exists or c not in stored.columns).alias("added"), F.col(c).alias("non_null_values"))
             for c, t in declared
         ])))
         report = part if report is None else report.unionByName(part)
