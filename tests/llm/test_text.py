@@ -93,6 +93,18 @@ def test_near_copies_share_a_class(spark, none):
     assert near_duplicates.classes(none).count() == 0
 
 
+def test_edits_of_edits_share_a_class(spark):
+    pick = random.Random(1)
+    texts = [[f"g1w{pick.randint(0, 9999)}" for _ in range(300)]]
+    while len(texts) < 300:
+        copy = list(pick.choice(texts))
+        for i in pick.sample(range(300), pick.choice((5, 6))):
+            copy[i] = f"g1w{pick.randint(0, 9999)}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.classes(docs).collect()} == {0}
+
+
 def test_sketches_estimate_weighted_similarity():
     a, b = np.arange(1, 901, dtype=np.uint64), np.arange(101, 1001, dtype=np.uint64)
     ones = np.ones(900)

@@ -6,9 +6,12 @@
    slot keeps its earliest visitor. Points later than every slot's visitor are never
    drawn. Two sketches agree in a slot with the probability Jaccard similarity.
 3. Documents that agree in all slots of a band meet in a bucket. Each is compared
-   with the bucket's best-connected member only, never all with all; whoever belongs
-   to another class afterwards meets the next such members, until none is left.
-4. A pair is linked if the Jaccard similarity of its shingle sets is high enough.
+   with the bucket's best-connected member first; whoever belongs to another class
+   afterwards meets the next such members, until none is left.
+4. Members of one bucket that still are in different classes are then compared too,
+   unless the sizes of their shingle sets rule a link out. So the classes are those of
+   comparing all with all in each bucket, without the comparisons within a class.
+5. A pair is linked if the Jaccard similarity of its shingle sets is high enough.
 
 Defined results: texts without a word (or null) are alone in their class, even if
 they are equal; keys should be unique and not null, rows with a null key have no
@@ -21,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from touchline.llm.graph import components
 from touchline.llm.shingles import mixed, word_shingles
@@ -30,6 +33,8 @@ from touchline.session import run_folder
 BANDS, ROWS = 32, 6
 #: Members of a bucket that the others are compared with at once, after the first.
 CENTRES = 16
+#: About so many members of a bucket meet its leftover documents in one block.
+BLOCK = 500
 
 
 def prob_min_hash(elements: np.ndarray, weights: np.ndarray, slots: int) -> np.ndarray:
@@ -59,19 +64,19 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, slots: int) -> np.n
     return owner
 
 
-def band_keys(text_shingles: np.ndarray) -> np.ndarray:
-    """The bucket of each band; a shingle that repeats weighs more, by the logarithm of its count."""
+def band_keys(text_shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The bucket of each band, and the number of different shingles; a shingle that repeats weighs more, by the logarithm of its count."""
     elements, counts = np.unique(text_shingles, return_counts=True)
     owners = prob_min_hash(elements, 1 + np.log(counts), BANDS * ROWS)
     keys = np.arange(BANDS if len(owners) else 0, dtype=np.uint64)
     for row in owners.reshape(-1, ROWS).T if len(owners) else ():
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-    return keys.view(np.int64)
+    return keys.view(np.int64), len(elements)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _bands(texts: pd.Series) -> pd.Series:
-    return pd.Series([band_keys(x) for x in word_shingles(texts)], dtype=object)
+@F.pandas_udf(StructType().add("bands", ArrayType(LongType())).add("size", LongType()))
+def _bands(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([band_keys(x) for x in word_shingles(texts)], columns=["bands", "size"])
 
 
 @F.pandas_udf(BinaryType())
@@ -97,6 +102,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_jaccard("a_set", "b_set") >= least).select("a", "b")
 
 
+def _unmet(met: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket of ``met`` but no class, and whose set sizes allow a similarity of ``least``.
+
+    One of a pair is outside the bucket's largest class. Those documents meet the
+    members block by block, so a large bucket is shared out between tasks.
+    """
+    tops = roots.select("id", F.col("root").alias("top"))
+    named = met.join(tops, "id", "left").select("bucket", "id", "size", F.coalesce("top", "id").alias("root"))
+    parts = named.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    named = named.join(parts.where("parts > 1").select("bucket", "main", blocks.alias("blocks")), "bucket")
+    members = named.select("bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id", "size", "root")
+    others = named.where("root != main").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"),
+    )
+    alike = F.least("size", "other_size") >= least * F.greatest("size", "other_size")
+    pairs = members.join(others, ["bucket", "block"]).where((F.col("root") != F.col("other_root")) & alike)
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
     """(key, class_id) for every document: the smallest key of its class, linked by a similarity of ``least``."""
     spark = docs.sparkSession
@@ -112,8 +139,8 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: flo
     own = texts.where("digest is not null").drop("digest")
     own = own.join(copies.where("id != first"), "id", "left_anti")
 
-    own.select("id", _bands("text").alias("bands")).write.parquet(f"{folder}/bands")
-    met = spark.read.parquet(f"{folder}/bands").select("id", F.explode("bands").alias("bucket"))
+    own.select("id", _bands("text").alias("x")).select("id", "x.*").write.parquet(f"{folder}/bands")
+    met = spark.read.parquet(f"{folder}/bands").select("id", "size", F.explode("bands").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met.join(shared, "bucket").withColumn("root", F.col("id")).write.parquet(f"{folder}/met-0")
 
@@ -143,6 +170,11 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: flo
         step += 1
         rest.join(mixed_.where("low < high").select("bucket", "n"), "bucket").write.parquet(f"{folder}/met-{step}")
 
+    if roots is not None:
+        pairs = _unmet(spark.read.parquet(f"{folder}/met-0"), roots, least)
+        _verified(pairs, own, least).write.parquet(f"{folder}/links/step={step}")
+        roots = components(spark.read.parquet(f"{folder}/links").select("a", "b"), f"{folder}/components-{step}")
+
     found = digests.select("id").join(copies, "id", "left").select("id", F.coalesce("first", "id").alias("first"))
     if roots is not None:
         tops = roots.select(F.col("id").alias("first"), "root")
