@@ -133,6 +133,15 @@ def test_contexts_of_known_entities_find_unknown_ones(spark):
     assert [tuple(s) for s in found["spans"]] == [("email", 12, 29)] and found["base_spans"] == []
 
 
+def test_contexts_find_identifiers_of_any_form_but_no_ordinary_words(spark):
+    # Made-up addresses.
+    texts = [f"please mail user{i}@example.com now" for i in range(40)] + [f"write to user{i}@example.com" for i in range(20)]
+    texts += ["going to town"] * 60 + ["back to 2019", "please mail now", "please mail jane(at)example now"]
+    rows = personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["text"][s["start"] : s["end"]] for r in rows for s in r["spans"] if s not in r["base_spans"]}
+    assert found == {"jane(at)example"}
+
+
 def test_licences_are_known_in_any_layout(spark, none):
     mit = licenses.KNOWN[0][0]
     texts = ["Copyright (c) 2001 Nobody\n\n" + mit.upper().replace("\n", "\n\n * "), "Some text\nReleased under the MIT Licence\nmore", None]

@@ -3,15 +3,15 @@
 Email addresses, IP addresses, card numbers and phone numbers have formats that
 regular expressions and checks decide. They also are the seeds of a search for others:
 
-1. Every other token with a digit is a candidate. Its pattern is the word before it.
-2. A pattern is scored by how often a trusted entity of a kind follows it, out of all
-   entities and candidates that do; a candidate by the best of its patterns.
-3. Patterns of high score and enough support make their candidates trusted, which
-   lends support to further patterns. This repeats for a few rounds.
+1. The pattern of a token is the word before it. A pattern is scored by how often a
+   trusted entity of a kind follows it, out of all tokens that do.
+2. Tokens of any form after patterns of high score and enough support are candidates.
+   A candidate is trusted if a fair share of all its occurrences is there, which an
+   ordinary word or number that happens to follow a pattern doesn't reach.
+3. Trusted candidates lend support to further patterns. This repeats for a few rounds.
 
-All steps are built-in expressions, joins and grouped sums. Occurrences of entities
-and candidates are few beside the words of the corpus, and only their counts by
-pattern and by token meet, so a frequent word makes no large group.
+All steps are built-in expressions, joins and grouped sums. Only counts by word meet,
+so a frequent word makes no large group; texts are read again only if a pattern passes.
 
 Defined results: a null or empty text has no span; positions count code points from 0,
 ends exclusive; spans of one kind never overlap; a result column replaces one of its name.
@@ -36,8 +36,9 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?:\G|(?<![0-9]))[0-9]++(?:[\x20-][0-9]++)*+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A token with a digit, between white space.
-_CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_TOKEN = r"\S++"
+#: Stands for an entity among the tokens of a text.
+_ENTITY = "\x00"
 
 #: Characters before an entity in which its pattern is sought.
 CONTEXT = 40
@@ -97,14 +98,15 @@ def _runs(text: Column, kind: str, pattern: str, sign: str) -> Column:
     return F.when(text.rlike(sign), runs).otherwise(none)
 
 
-def occurrences(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(key, digest, kind, start, end, value, pattern) of all entities by format, and of candidates (no kind).
+def occurrences(docs: DataFrame, text: str, key: str, tokens: bool = False) -> DataFrame:
+    """(key, digest, kind, start, end, value, pattern) of all entities by format, and of other ``tokens`` (no kind).
 
     Matches leave their text as rows, so places are running sums over a text's
     matches, however many there are.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    runs = F.concat(*(_runs(body, kind, p, sign) for kind, p, sign, _ in _FORMATS), _runs(body, "", _CANDIDATE, "[0-9]"))
+    runs = [_runs(body, kind, p, sign) for kind, p, sign, _ in _FORMATS]
+    runs = F.concat(*runs, *([_runs(body, "", _TOKEN, r"\S")] if tokens else []))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"), runs.alias("runs")
     )
@@ -126,31 +128,68 @@ def occurrences(docs: DataFrame, text: str, key: str) -> DataFrame:
     return rows.select("key", "digest", "kind", "start", "end", "value", _pattern(F.col("before")).alias("pattern"))
 
 
+def _signed(text: Column, pattern: str, sign: str, check: Callable[[Column], Column] | None) -> Column:
+    """``text`` with one sign for each entity of a format."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+
+    def piece(x: Column) -> Column:
+        entity = x["value"].isNotNull() if check is None else check(x["value"])
+        return F.concat(x["gap"], F.when(entity, f" {_ENTITY} ").otherwise(F.coalesce(x["value"], F.lit(""))))
+
+    return F.when(text.rlike(sign), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
+
+
+def _tokens(docs: DataFrame, text: str) -> DataFrame:
+    """(digest, tokens) of every text: its tokens in order, with one sign for each entity."""
+    plain = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(_ENTITY), F.lit(" "))
+    signed = docs.select(F.xxhash64(text).alias("digest"), plain.alias("text"))
+    for _, pattern, sign, check in _FORMATS:
+        signed = signed.withColumn("text", _signed(F.col("text"), pattern, sign, check))
+    return signed.select("digest", F.filter(F.split("text", r"\s+", -1), lambda x: x != "").alias("tokens"))
+
+
 def discovered(
-    found: DataFrame, folder: str, rounds: int = 3, least_score: float = 0.8, least_support: int = 10
+    docs: DataFrame, text: str, key: str, found: DataFrame, folder: str,
+    rounds: int = 3, least_score: float = 0.8, least_support: int = 10, least_share: float = 0.1,
 ) -> DataFrame:
-    """Those candidates among ``found`` that their contexts give a kind, with that kind."""
-    spark = found.sparkSession
-    named = found.where("pattern != ''")
-    support = named.where("kind != ''").groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-    support.write.parquet(f"{folder}/support")
+    """Occurrences of the tokens that their contexts give a kind, with that kind; ``found`` has the entities by format."""
+    spark = docs.sparkSession
+    tokens = _tokens(docs, text)
+    places = tokens.select(F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "word"))
+    followed = F.count_if(F.col("at") < F.col("size") - 1).alias("followed")
+    words = places.groupBy("word").agg(F.count("*").alias("n"), followed).withColumn("pattern", _pattern(F.col("word")))
+    words.write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    every = words.where("pattern != ''").groupBy("pattern").agg(F.sum("followed").alias("every"))
+    follows = F.arrays_zip(F.col("tokens").alias("word"), F.slice("tokens", 2, F.size("tokens")).alias("value"))
+    pairs = tokens.select(F.explode(follows).alias("x")).select("x.*").where(F.col("value") != _ENTITY)
+    found.where("pattern != ''").groupBy("pattern", "kind").agg(F.count("*").alias("n")).write.parquet(f"{folder}/support")
     support = spark.read.parquet(f"{folder}/support")
-    named.where("kind = ''").groupBy("pattern", "value").agg(F.count("*").alias("n")).write.parquet(f"{folder}/graph")
-    graph = spark.read.parquet(f"{folder}/graph")
 
-    trusted = graph.select("value", F.lit("").alias("kind")).limit(0)
+    trusted, good = None, support
     for step in range(rounds):
-        lent = graph.join(trusted, "value").groupBy("pattern", "kind").agg(F.sum("n").alias("n"))
-        good = support.unionByName(lent).groupBy("pattern", "kind").agg(F.sum("n").alias("n"))
-        doubtful = graph.join(trusted.select("value"), "value", "left_anti").groupBy("pattern").agg(F.sum("n").alias("n"))
-        every = good.select("pattern", "n").unionByName(doubtful).groupBy("pattern").agg(F.sum("n").alias("every"))
         score = F.col("n") / F.col("every")
-        patterns = good.join(every, "pattern").where((score >= least_score) & (F.col("n") >= least_support))
-        patterns = patterns.select("pattern", "kind", score.alias("score"))  # over a half, so one kind each
-        best = F.max_by("kind", F.struct("score", "kind")).alias("kind")
-        graph.join(patterns, "pattern").groupBy("value").agg(best).write.parquet(f"{folder}/trusted-{step}")
+        patterns = good.where(F.col("n") >= least_support).join(every, "pattern").where(score >= least_score)
+        # The score is over a half, so each pattern has one kind.
+        words.join(patterns.select("pattern", "kind"), "pattern").select("word", "kind").write.parquet(f"{folder}/before-{step}")
+        before = spark.read.parquet(f"{folder}/before-{step}")
+        if before.isEmpty():
+            break
+        near = pairs.join(before, "word").groupBy("value", "kind").agg(F.count("*").alias("near"))
+        near = near.join(words.select(F.col("word").alias("value"), "n"), "value").where(F.col("near") >= least_share * F.col("n"))
+        near.groupBy("value").agg(F.max_by("kind", F.struct("near", "kind")).alias("kind")).write.parquet(f"{folder}/trusted-{step}")
         trusted = spark.read.parquet(f"{folder}/trusted-{step}")
-    return found.where("kind = ''").drop("kind").join(trusted, "value")
+        if step + 1 < rounds:
+            lent = pairs.join(trusted, "value").groupBy("word", "kind").agg(F.count("*").alias("n"))
+            lent = lent.select(_pattern(F.col("word")).alias("pattern"), "kind", "n").where("pattern != ''")
+            good = support.unionByName(lent).groupBy("pattern", "kind").agg(F.sum("n").alias("n"))
+    if trusted is None:
+        return found.limit(0)
+    holders = tokens.select("digest", F.explode("tokens").alias("value")).join(trusted, "value").select("digest").distinct()
+    (own,) = fresh(docs.columns, "text_digest")
+    held = docs.withColumn(own, F.xxhash64(text)).join(holders.withColumnRenamed("digest", own), own, "left_semi")
+    return occurrences(held, text, key, tokens=True).where("kind = ''").drop("kind").join(trusted, "value")
 
 
 def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -159,8 +198,8 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     folder = run_folder(spark, "personal_data")
     occurrences(docs, text, key).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    base = found.where("kind != ''").withColumn("base", F.lit(True))
-    every = base.unionByName(discovered(found, folder).withColumn("base", F.lit(False)))
+    others = discovered(docs, text, key, found, folder).withColumn("base", F.lit(False))
+    every = found.withColumn("base", F.lit(True)).unionByName(others)
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("at")
     span = F.struct(place, "start", "end", "kind")
     own_key, own_digest = fresh(docs.columns, "span_key", "span_digest")
