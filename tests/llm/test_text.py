@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -150,6 +151,14 @@ def test_licences_are_known_in_any_layout(spark, none):
     assert licenses.scan(none).count() == 0
 
 
+def test_full_texts_of_each_licence_family(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    texts = {name: Path("/usr/share/common-licenses", file).read_text() for file, name in files.items()}
+    texts["MIT"] = "The MIT License (MIT)\n\nCopyright (c) 2001 Nobody\n\n" + licenses.KNOWN[0][0]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert _by_id(licenses.scan(docs), "license") == {name: (name,) for name in texts}
+
+
 def _labelled(spark, sf001):
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return spark.read.parquet(f"{sf001}/documents.parquet").withColumn("held_out", fold)

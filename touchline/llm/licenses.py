@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import fresh
+from touchline.llm.license_digests import DIGESTS, LONGEST
 
 #: Equivalent spellings: each first form is written as the second, also within a word.
 SPELLINGS = {"licence": "license", "organisation": "organization"}
@@ -43,12 +46,58 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+{0} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{1} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+_BSD_ADVERTISING = """{2} All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the University of California, Berkeley and its contributors.
+"""
+
+_BSD_NAMES = """{last} Neither the name of {holder} nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE {by} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE {liable} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Who gives no warranty, and who isn't liable.
+_BSD_PARTIES = (
+    ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"),
+    ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER"),
+    ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDERS"),
+    ("REGENTS", "REGENTS"),
+    ("AUTHOR", "AUTHOR"),
+)
+
+
+def _bsd() -> Iterator[tuple[str, str]]:
+    """The BSD licences with their usual headings, numbers or bullets, holders and parties."""
+    kinds = (("BSD-2-Clause", _BSD_TERMS), ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES), ("BSD-4-Clause-UC", _BSD_TERMS + _BSD_ADVERTISING + _BSD_NAMES))
+    holders = ("the copyright holder", "the copyright holders", "the University", "the author")
+    for (name, terms), (by, liable), holder, signs in product(kinds, _BSD_PARTIES, holders, ("***", "123", "1234")):
+        text = terms.format(*signs, last=signs[-1], holder=holder) + _BSD_WARRANTY.format(by=by, liable=liable)
+        count = name[4]
+        for heading in ("", f"BSD {count}-Clause License", f"The BSD {count}-Clause License", "BSD License", "The BSD License"):
+            yield f"{heading}\n{text}", name
+
+
 #: Known texts and the licence that each stands for: full licences, then usual one-line notices.
 KNOWN = (
     (_MIT, "MIT"),
-    ("MIT License\n" + _MIT, "MIT"),
+    *((f"{heading}\n{_MIT}", "MIT") for heading in ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")),
     (_ISC, "ISC"),
-    ("ISC License\n" + _ISC, "ISC"),
+    *((f"{heading}\n{_ISC}", "ISC") for heading in ("ISC License", "The ISC License", "ISC License (ISC)")),
+    *_bsd(),
     ("Released under the MIT License.", "MIT"),
     ("Licensed under the MIT License.", "MIT"),
     ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
@@ -83,14 +132,17 @@ def canonical_lines(text: Column) -> Column:
 
 
 def scan(docs: DataFrame, text: str = "text", known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``docs`` with ``digest`` of the whole canonical text, ``license`` it is, and ``notices`` found as lines."""
+    """``docs`` with ``digest`` of the whole canonical text, ``license`` it is, and ``notices`` found as lines.
+
+    Besides the ``known`` texts, long ones are known by their digests.
+    """
     spark = docs.sparkSession
     forms = {canonical(t): name for t, name in known}
-    digests = {hashlib.sha256(form.encode()).hexdigest(): name for form, name in forms.items()}
+    digests = DIGESTS | {hashlib.sha256(form.encode()).hexdigest(): name for form, name in forms.items()}
     lines, digest, own = fresh(docs.columns, "canonical_lines", "text_digest", "known_license")
     # The table has one row for each known text.
     table = F.broadcast(spark.createDataFrame(list(digests.items()), f"{digest} string, {own} string"))
-    longest = max(map(len, forms), default=0)
+    longest = max(LONGEST, *map(len, forms))
     names = F.create_map(*(F.lit(x) for item in digests.items() for x in item))
     hashed = F.transform(F.filter(lines, lambda x: F.length(x) <= longest), lambda x: F.sha2(x, 256))
     found = F.filter(hashed, lambda x: x.isin(list(digests)))
