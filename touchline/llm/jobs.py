@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     byte_bpe,
+    fill_in_middle,
     language,
     licenses,
     near_duplicates,
     packing,
     personal_data,
     quality,
+    token_files,
     toxicity,
     url_filter,
     vector_search,
 )
+from touchline.session import run_folder
 
 #: Hosts and paths that are decided by hand.
 URL_RULES = (
@@ -129,3 +132,26 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the corpus as token files in document order, and reads from them where every document lies."""
+    folder = run_folder(spark, "token-files")
+    token_files.write(read(spark, tables, "documents"), packing.read_tokenizer(), folder)
+    return token_files.read(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the new and the restored text."""
+    found = fill_in_middle.rearrange(read(spark, tables, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restore(F.col("fim.output"), F.col("fim.form"))
+    return found.select(
+        "doc_id",
+        F.col("fim.units").cast("long").alias("n"),
+        "fim.form",
+        *(F.col(f"fim.{x}").cast("long").alias(x) for x in ("prefix_chars", "middle_chars")),
+        F.sha2(F.col("fim.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
