@@ -49,6 +49,13 @@ def stamped(rows: DataFrame, source_name: str = "live_feed") -> DataFrame:
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
+#: A stored table, or a function that gives those of its rows that a batch may change.
+Stored = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+def _met(stored: Stored, batch: DataFrame) -> DataFrame:
+    return stored if isinstance(stored, DataFrame) else stored(batch)
+
 
 def _as_is(df: DataFrame, name: str) -> DataFrame:
     return df
@@ -205,7 +212,7 @@ def upsert_transfer_dimensions(stored_teams: DataFrame, stored_players: DataFram
     return teams, players
 
 
-def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_events: DataFrame,
+def load_fixtures(stored_fixtures: Stored, stored_teams: DataFrame, stored_events: DataFrame,
                   payloads: DataFrame, source_name: str = "live_feed", stage: Stage | None = None) -> LoadResult:
     """Apply landed fixture files: clubs and matches merged by key, the last mention winning.
 
@@ -213,10 +220,11 @@ def load_fixtures(stored_fixtures: DataFrame, stored_teams: DataFrame, stored_ev
     NULL in a loaded column overwrites the stored value; objects with a NULL
     fixture id are not loaded; rate-limited and malformed files go to quarantine.
     ``stage`` stores the flattened rows and file outcomes once for all outputs.
+    If ``stored_fixtures`` is a function of (fixture_id), only its rows are merged and returned.
     """
     stage = stage or _as_is
     flat = stage(fl.flatten_fixtures(payloads, keep_landing=True, loadable_only=True), "fixture_rows")
-    fixtures = upsert_fixtures(stored_fixtures, flat)
+    fixtures = upsert_fixtures(_met(stored_fixtures, flat.select("fixture_id")), flat)
     teams = upsert_teams(stored_teams, flat)
 
     fixture_files = payloads.where(F.col("endpoint") == F.lit(pl.FIXTURES))
@@ -245,7 +253,7 @@ def lineup_batch(payloads: DataFrame, fixtures: DataFrame, teams: DataFrame) ->
     return resolved.withColumn("team_id", F.col("resolved_team_id")).drop("resolved_team_id")
 
 
-def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_events: DataFrame,
+def load_lineups(stored_lineups: Stored, stored_players: DataFrame, stored_events: DataFrame,
                  fixtures: DataFrame, teams: DataFrame, payloads: DataFrame,
                  source_name: str = "live_feed", stage: Stage | None = None) -> LoadResult:
     """Apply landed lineup files: rows merged by (fixture, player, club), NULL equal to NULL.
@@ -253,9 +261,11 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     The last applied row of a key wins (a player listed as starter and then
     substitute ends as substitutes); stored rows are never deleted; a failing
     file only fails itself. ``stage`` stores the resolved rows and file
-    outcomes once for all outputs.
+    outcomes once for all outputs. If ``stored_lineups`` is a function of (fixture_id),
+    only its rows are merged and returned.
     """
     stage = stage or _as_is
+    stored_lineups = _met(stored_lineups, payloads.select(pl.file_keys(F.col("path"))["fixture_id"].alias("fixture_id")))
     rows = stage(lineup_batch(payloads, fixtures, teams), "lineup_rows")
     with_player = rows.where(F.col("player_id").isNotNull())
     lineups = upsert_lineups(stored_lineups, rows)
@@ -277,7 +287,7 @@ def load_lineups(stored_lineups: DataFrame, stored_players: DataFrame, stored_ev
     return LoadResult(lineups, None, players, events, pl.quarantine_with_bodies(lineup_files, classified), outcomes)
 
 
-def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_players: DataFrame,
+def load_transfers(stored_transfers: Stored, stored_teams: DataFrame, stored_players: DataFrame,
                    stored_events: DataFrame, payloads: DataFrame, source_name: str = "live_feed",
                    stage: Stage | None = None) -> LoadResult:
     """Replace whole seasons of transfers from the latest landed bundle of each (league, season).
@@ -286,7 +296,8 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
     its season. Rows of other seasons than the file's are dropped, moves are
     deduplicated, clubs and players are added first, and the season's stored
     rows from ``source_name`` are replaced, even by none. ``stage`` stores
-    the deduplicated moves and file outcomes once for all outputs.
+    the deduplicated moves and file outcomes once for all outputs. If ``stored_transfers``
+    is a function of (season), only its rows are replaced and returned.
     """
     stage = stage or _as_is
     transfer_files = payloads.where(F.col("endpoint") == F.lit(pl.TRANSFERS))
@@ -299,7 +310,7 @@ def load_transfers(stored_transfers: DataFrame, stored_teams: DataFrame, stored_
     deduped = wh.dedupe_transfers(fl.flatten_transfers(latest, keep_landing=True))
     deduped = stage(deduped.join(loadable.select("path", "landed_at"), "path"), "transfer_moves")
     seasons = loadable.select(F.col("file_season").alias("season")).distinct()
-    transfers = replace_transfer_partition(stored_transfers, deduped, seasons, source_name)
+    transfers = replace_transfer_partition(_met(stored_transfers, seasons), deduped, seasons, source_name)
     teams, players = upsert_transfer_dimensions(stored_teams, stored_players, deduped)
 
     per_file = deduped.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("records_written"))

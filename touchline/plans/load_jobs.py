@@ -1,9 +1,8 @@
-"""Load jobs: landed files of a warehouse folder applied to its tables, published below the shared folder.
+"""Load jobs: landed files of a warehouse folder applied to its tables.
 
-Each job writes the tables it changes to a fresh run folder (teams, players,
-fixtures, fixture_lineups, transfers, run_events, quarantine and outcomes) and returns
-its main table read back from there, so the answer comes from what was
-published and the lineage is cut at the write.
+Each job continues from the version of the warehouse that its last run published, rewrites
+only the folders its files change, and publishes the next version with one switch (see
+``touchline.sources.versions``). The merges below publish nothing and return the next state.
 """
 
 from __future__ import annotations
@@ -14,51 +13,82 @@ from pyspark.sql import functions as F
 from touchline.operators import flatten as fl
 from touchline.operators import loads as ld
 from touchline.operators import warehouse as wh
-from touchline.session import run_folder
 from touchline.sources import payloads as pl
-from touchline.sources.publish import append_table, stager, write_table
+from touchline.sources.versions import VersionedWarehouse, part_name
 from touchline.sources.warehouse import Warehouse
 
 
-def publish(spark: SparkSession, result: ld.LoadResult, out: str, main_name: str,
-            partition_by: str | None = None) -> DataFrame:
-    write_table(result.main, f"{out}/{main_name}", partition_by)
+def _keep(w: VersionedWarehouse, result: ld.LoadResult, endpoint: str) -> None:
+    """What every load writes beside its main table; quarantine holds the failures of an endpoint's last load."""
     if result.teams is not None:
-        write_table(result.teams, f"{out}/teams")
+        w.put("teams", result.teams)
     if result.players is not None:
-        write_table(result.players, f"{out}/players")
-    append_table(result.run_events, f"{out}/run_events")
-    append_table(result.quarantine, f"{out}/quarantine")
-    if result.outcomes is not None:
-        write_table(result.outcomes, f"{out}/outcomes")
-    return spark.read.schema(result.main.schema).parquet(f"{out}/{main_name}")
+        w.put("players", result.players)
+    w.put("run_events", result.run_events)
+    part = endpoint.replace("/", "-")
+    w.retire("quarantine", w.parts("quarantine", {part}))
+    w.put("quarantine", result.quarantine, F.lit(part))
 
 
-def load_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    folder = run_folder(spark, "load_fixtures")
-    result = ld.load_fixtures(w.fixtures, w.teams, w.run_events, w.payloads,
-                              stage=stager(spark, f"{folder}/_stage"))
-    out = publish(spark, result, folder, "fixtures", "season")
-    return out.select(*ld.FIXTURE_COLS)
+def apply_fixtures(w: VersionedWarehouse, payloads: DataFrame) -> None:
+    """Merge fixture files; only seasons that hold one of their matches are rewritten."""
 
+    def stored(matches: DataFrame) -> DataFrame:
+        return w.take("fixtures", w.holding("fixtures", matches, "fixture_id"))
 
-def load_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    folder = run_folder(spark, "load_lineups")
-    result = ld.load_lineups(w.fixture_lineups, w.players, w.run_events, w.fixtures, w.teams, w.payloads,
-                             stage=stager(spark, f"{folder}/_stage"))
-    out = publish(spark, result, folder, "fixture_lineups")
-    return out.select(*ld.LINEUP_COLS)
+    result = ld.load_fixtures(stored, w.take("teams"), w.read("run_events"), payloads, stage=w.stage)
+    w.put("fixtures", result.main, F.col("season"))
+    _keep(w, result, pl.FIXTURES)
 
 
-def load_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    folder = run_folder(spark, "load_transfers")
-    result = ld.load_transfers(w.transfers, w.teams, w.players, w.run_events, w.payloads,
-                               stage=stager(spark, f"{folder}/_stage"))
-    out = publish(spark, result, folder, "transfers", "season")
-    return out.select(*ld.TRANSFER_LOAD_COLS)
+def apply_lineups(w: VersionedWarehouse, payloads: DataFrame) -> None:
+    """Merge lineup files; only folders that hold one of their matches are rewritten, by season of the match."""
+
+    def stored(matches: DataFrame) -> DataFrame:
+        return w.take("fixture_lineups", w.holding("fixture_lineups", matches, "fixture_id"))
+
+    files = payloads.where(F.col("endpoint") == F.lit(pl.LINEUPS))
+    result = ld.load_lineups(
+        stored, w.take("players"), w.read("run_events"), w.read("fixtures"), w.read("teams"), files, stage=w.stage)
+    seasons = w.read("fixtures").select("fixture_id", F.col("season").alias("__season"))
+    w.put("fixture_lineups", result.main.join(seasons, "fixture_id", "left"), F.col("__season"))
+    _keep(w, result, pl.LINEUPS)
+    w.retire("lineup_outcomes")
+    w.put("lineup_outcomes", result.outcomes)
+
+
+def apply_transfers(w: VersionedWarehouse, payloads: DataFrame) -> None:
+    """Replace the seasons that a loadable transfer bundle covers; other seasons are not read."""
+
+    def stored(seasons: DataFrame) -> DataFrame:
+        loaded = {row[0] for row in seasons.select(part_name(F.col("season"))).distinct().collect()}
+        return w.take("transfers", w.parts("transfers", loaded))
+
+    result = ld.load_transfers(
+        stored, w.take("teams"), w.take("players"), w.read("run_events"), payloads, stage=w.stage)
+    w.put("transfers", result.main, F.col("season"))
+    _keep(w, result, pl.TRANSFERS)
+
+
+def load_fixtures(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    w = VersionedWarehouse.at(spark, tables_dir, "load_fixtures", root)
+    apply_fixtures(w, Warehouse(spark, tables_dir).payloads)
+    w.publish()
+    return w.read("fixtures").select(*ld.FIXTURE_COLS)
+
+
+def load_lineups(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    w = VersionedWarehouse.at(spark, tables_dir, "load_lineups", root)
+    apply_lineups(w, Warehouse(spark, tables_dir).payloads)
+    w.publish()
+    return w.read("fixture_lineups").select(*ld.LINEUP_COLS)
+
+
+def load_transfers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    w = VersionedWarehouse.at(spark, tables_dir, "load_transfers", root)
+    apply_transfers(w, Warehouse(spark, tables_dir).payloads)
+    w.publish()
+    return w.read("transfers").select(*ld.TRANSFER_LOAD_COLS)
 
 
 def _fixture_rows(w: Warehouse) -> DataFrame:

@@ -2,54 +2,59 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import formations as fm
 from touchline.operators import loads as ld
 from touchline.operators import market as mk
-from touchline.operators import warehouse as wh
+from touchline.operators.loads import Stage
+from touchline.plans.load_jobs import apply_fixtures, apply_lineups, apply_transfers
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import run_folder
 from touchline.sources import files
 from touchline.sources import payloads as pl
-from touchline.sources.publish import path_exists, stager
-from touchline.sources.warehouse import Warehouse, table_path
+from touchline.sources.versions import VersionedWarehouse
+from touchline.sources.warehouse import Warehouse
+
+
+def write_formation_models(fixtures: DataFrame, lineups: DataFrame, teams: DataFrame, out: str, stage: Stage) -> DataFrame:
+    """Write the six formation read models and the cleaned fixtures to ``out`` as JSON Lines; returns the matchup summary.
+
+    The lineup table is aggregated once. Models that others are built from are staged.
+    """
+    counts = stage(fm.formation_counts(lineups), "formation_counts")
+    primary = stage(fm.fixture_formations_primary(counts, fixtures, teams), "fixture_formations_primary")
+    matchups = stage(fm.formation_matchups(counts, fixtures, teams), "formation_matchups")
+    summary = stage(fm.formation_matchup_summary(matchups), "formation_matchup_summary")
+    models = {
+        "fixtures": fixtures.select(*ld.FIXTURE_COLS),
+        "fixture_formations_primary": primary,
+        "starting_formations": fm.starting_formations(counts, fixtures, teams),
+        "formation_usage_full": fm.formation_usage_full(counts, fixtures, teams),
+        "formation_usage_primary": fm.formation_usage_primary(primary),
+        "formation_matchups": matchups,
+        "formation_matchup_summary": summary,
+    }
+    for name, rows in models.items():
+        files.write_json_lines(rows, f"{out}/{name}")
+    return summary
 
 
 def build_formation_read_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Recompute the six formation read models and the cleaned fixtures; publish them as JSON Lines.
+    """Recompute the formation read models and publish them in place of their last version; returns the matchup summary.
 
-    Returns the matchup summary. Each model that another one is built from
-    (primary formations, matchups) is written first and the dependent model
-    is computed from the written rows, so no plan runs twice.
+    With ``target``, they are written to that folder instead.
     """
-    w = Warehouse(spark, tables_dir)
-    out = target or run_folder(spark, "formation_read_models")
-    # The lineup table is aggregated once; every model below reads the stored counts.
-    stage = stager(spark, run_folder(spark, "formation_read_models_stage"))
-    lineups = stage(fm.formation_counts(w.fixture_lineups), "formation_counts")
-    fixtures, teams = w.fixtures, w.teams
-    primary = fm.fixture_formations_primary(lineups, fixtures, teams)
-    files.write_json_lines(fixtures.select(*ld.FIXTURE_COLS), f"{out}/fixtures")
-    files.write_json_lines(primary, f"{out}/fixture_formations_primary")
-    written_primary = spark.read.schema(
-        "team_id bigint, team_name string, formation string, goals_for bigint, goals_against bigint"
-    ).json(f"{out}/fixture_formations_primary")
-    files.write_json_lines(fm.starting_formations(lineups, fixtures, teams), f"{out}/starting_formations")
-    files.write_json_lines(fm.formation_usage_full(lineups, fixtures, teams), f"{out}/formation_usage_full")
-    files.write_json_lines(fm.formation_usage_primary(written_primary), f"{out}/formation_usage_primary")
-    matchups = fm.formation_matchups(lineups, fixtures, teams)
-    files.write_json_lines(matchups, f"{out}/formation_matchups")
-    written = spark.read.schema(
-        "team_formation string, opponent_formation string, match_result string, goals_for bigint, "
-        "goals_against bigint").json(f"{out}/formation_matchups")
-    summary = fm.formation_matchup_summary(written)
-    files.write_json_lines(summary, f"{out}/formation_matchup_summary")
-    return spark.read.schema(
-        "team_formation string, opponent_formation string, matches bigint, wins bigint, draws bigint, "
-        "losses bigint, goals_for bigint, goals_against bigint, win_rate double, average_goals_for double, "
-        "average_goals_against double").json(f"{out}/formation_matchup_summary")
+    w = VersionedWarehouse.at(spark, tables_dir, "formation_models")
+    out = target or w.export_folder("formation_models")
+    tables = Warehouse(spark, tables_dir)
+    summary = write_formation_models(tables.fixtures, tables.fixture_lineups, tables.teams, out, w.stage)
+    if target is None:
+        w.publish()
+    return summary
 
 
 def export_transfers_csv(spark: SparkSession, tables_dir: str, season: str | None = None,
@@ -74,27 +79,25 @@ CONFORMED = ("fixture_lineups", "transfers", "run_events")
 def conform_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring stored tables to the current schema and report each column of the result.
 
-    Missing columns are added as NULL with their declared type, a table that
-    doesn't exist yet is created without rows, and the conformed tables are written below the shared folder. The report is read
-    from what was written: per table and column, its type, whether it had to be
-    added, and how many values it holds (0 for an added column).
+    The next version of the warehouse names the current columns; files that lack one are
+    read with NULLs, and a table that doesn't exist yet has no files, so no rows are
+    written. The report gives per table and column its type, whether it had to be added,
+    and how many values it holds (0 for an added column).
     """
-    out = run_folder(spark, "conformed")
+    w = VersionedWarehouse.at(spark, tables_dir, "conform_table_schema")
     report = None
     for name in CONFORMED:
-        ddl, path = TABLE_SCHEMAS[name], table_path(tables_dir, name)
-        exists = path_exists(spark, path)
-        stored = spark.read.parquet(path) if exists else spark.createDataFrame([], ddl)
-        wh.conform(stored, ddl).write.mode("overwrite").parquet(f"{out}/{name}")
-        conformed = spark.read.parquet(f"{out}/{name}")
-        declared = [c.strip().split(" ", 1) for c in ddl.split(",")]
-        counts = conformed.agg(*[F.count(F.col(c)).alias(c) for c, _ in declared])
+        stored = w.stored_columns(name)
+        w.conform(name, TABLE_SCHEMAS[name])
+        conformed = w.read(name)
+        counts = conformed.agg(*[F.count(F.col(c)).alias(c) for c in conformed.columns])
         part = counts.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
-                     F.lit(not exists or c not in stored.columns).alias("added"), F.col(c).alias("non_null_values"))
-            for c, t in declared
+                     F.lit(c not in stored).alias("added"), F.col(c).alias("non_null_values"))
+            for c, t in conformed.dtypes
         ])))
         report = part if report is None else report.unionByName(part)
+    w.publish()
     return report
 
 
@@ -105,45 +108,58 @@ def rebuild_warehouse_from_archive(spark: SparkSession, tables_dir: str) -> Data
     then transfers; within each load files apply in landing order. Returns the
     row count of every rebuilt table.
     """
-    w = Warehouse(spark, tables_dir)
     root = run_folder(spark, "rebuild")
-    pl.write_archive(w.payloads, f"{root}/archive")
+    pl.write_archive(Warehouse(spark, tables_dir).payloads, f"{root}/archive")
     archived = spark.read.parquet(f"{root}/archive").select("path", "endpoint", "landed_at", "body")
     keys = pl.file_keys(F.col("path"))
     payloads = archived.select(
         "path", "endpoint", keys["league_id"].alias("league_id"), keys["season"].alias("season"),
         keys["fixture_id"].alias("fixture_id"), "landed_at", "body")
+    w = VersionedWarehouse(spark, f"{root}/warehouse", f"{root}/nothing")
+    for apply in LOADS:
+        apply(w, payloads)
+    w.publish()
+    counts = [w.read(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+              for name in (*REPORTED, "run_events")]
+    return reduce(DataFrame.unionByName, counts)
+
 
-    def empty(name: str) -> DataFrame:
-        return spark.createDataFrame([], TABLE_SCHEMAS[name])
-
-    stage = stager(spark, f"{root}/_stage")
-    fx = ld.load_fixtures(empty("fixtures"), empty("teams"), empty("run_events"), payloads, stage=stage)
-    fx.main.write.mode("overwrite").partitionBy("season").parquet(f"{root}/fixtures")
-    fx.teams.write.mode("overwrite").parquet(f"{root}/teams_after_fixtures")
-    fx.run_events.write.mode("overwrite").parquet(f"{root}/run_events_fixtures")
-    fixtures = spark.read.parquet(f"{root}/fixtures")
-    teams = spark.read.parquet(f"{root}/teams_after_fixtures")
-    events = spark.read.parquet(f"{root}/run_events_fixtures")
-
-    lu = ld.load_lineups(empty("fixture_lineups"), empty("players"), events, fixtures, teams, payloads, stage=stage)
-    lu.main.write.mode("overwrite").parquet(f"{root}/fixture_lineups")
-    lu.players.write.mode("overwrite").parquet(f"{root}/players_after_lineups")
-    events = events.unionByName(lu.run_events)
-    events.write.mode("overwrite").parquet(f"{root}/run_events_lineups")
-    events = spark.read.parquet(f"{root}/run_events_lineups")
-    players = spark.read.parquet(f"{root}/players_after_lineups")
-
-    tr = ld.load_transfers(empty("transfers"), teams, players, events, payloads,
-                           stage=stage)
-    tr.main.write.mode("overwrite").partitionBy("season").parquet(f"{root}/transfers")
-    tr.teams.write.mode("overwrite").parquet(f"{root}/teams")
-    tr.players.write.mode("overwrite").parquet(f"{root}/players")
-    events.unionByName(tr.run_events).write.mode("overwrite").parquet(f"{root}/run_events")
-
-    counts = None
-    for name in ("teams", "players", "fixtures", "fixture_lineups", "transfers", "run_events"):
-        one = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+#: The loads in the order that later ones build on earlier ones.
+LOADS = (apply_fixtures, apply_lineups, apply_transfers)
+REPORTED = ("teams", "players", "fixtures", "fixture_lineups", "transfers")
+
+
+def _row_counts(w: VersionedWarehouse, landed: DataFrame) -> DataFrame:
+    """Per reported table: its rows, and those that came from a landed file."""
+    origins = reduce(DataFrame.unionByName, [
+        w.read(name).groupBy("raw_payload_path").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
+        for name in REPORTED])
+    paths = landed.select(F.col("path").alias("raw_payload_path"), F.lit(True).alias("landed")).distinct()
+    return origins.join(paths, "raw_payload_path", "left").groupBy("table_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("landed"), F.col("n"))).alias("landed"))
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the warehouse up to date from everything that has landed and publish it as its next version.
+
+    The three loads build on each other, and the read models and the transfer CSV are made
+    from their tables. All of it becomes visible at once, at ``root`` or at the lasting place
+    of this job, where the next refresh starts; one that stops on the way changes nothing.
+    Returns per table its rows before and after, and those that came from a landed file.
+    """
+    w = VersionedWarehouse.at(spark, tables_dir, "warehouse", root)
+    payloads = Warehouse(spark, tables_dir).payloads
+    before = w.stage(_row_counts(w, payloads), "rows_before")
+    for apply in LOADS:
+        apply(w, payloads)
+    fixtures, teams = w.read("fixtures"), w.read("teams")
+    write_formation_models(fixtures, w.read("fixture_lineups"), teams, w.export_folder("formation_models"), w.stage)
+    flat = mk.transfers_flat(w.read("transfers"), w.read("players"), teams, fixtures)
+    files.write_transfers_csv(flat, w.export_folder("transfers_csv"))
+    after = _row_counts(w, payloads)
+    names = spark.createDataFrame([(name,) for name in REPORTED], "table_name string")
+    report = names.join(before.select("table_name", F.col("rows").alias("rows_before")), "table_name", "left").join(
+        after.select("table_name", F.col("rows").alias("rows_after"), F.col("landed").alias("rows_loaded")), "table_name", "left")
+    report = w.stage(report.na.fill(0), "report")
+    w.publish()
+    return report
