@@ -38,6 +38,26 @@ def file_keys(path: Column) -> dict[str, Column]:
     }
 
 
+def landed_rows(files: DataFrame, landing: str) -> DataFrame:
+    """Rows of the payloads table for files (path, content) below the folder ``landing``.
+
+    Endpoint and keys come from the file's name, the landing time from the name of its
+    folder; each is NULL where the name doesn't tell.
+    """
+    path = F.substr("path", F.lit(len(landing.rstrip("/")) + 2))
+    name, keys = file_name(path), file_keys(path)
+    folder = F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    endpoint = (
+        F.when(name.startswith("fixtures_league_"), FIXTURES)
+        .when(name.startswith("transfers_league_"), TRANSFERS)
+        .when(name.startswith("lineups_fixture_"), LINEUPS)
+    )
+    landed_at = F.try_to_timestamp(folder, F.lit("yyyy-MM-dd'T'HH-mm-ss")).cast("timestamp_ntz")
+    return files.select(
+        path.alias("path"), endpoint.alias("endpoint"), *(column.alias(key) for key, column in keys.items()),
+        landed_at.alias("landed_at"), F.col("content").cast("string").alias("body"))
+
+
 def scan_raw_payloads(payloads: DataFrame, endpoint: str, league_id: int | None = None,
                       season: str | None = None, fixture_id: int | None = None) -> DataFrame:
     """Landed files of one endpoint whose file-name keys match every given parameter."""

@@ -1,52 +1,25 @@
-"""Publishing load results as Parquet tables.
-
-Plain Parquet has no MERGE, so a load is computed as the next state of a
-table and published by replacing only the partitions it changed: rows are
-written to a staging folder first and partitions are swapped in from there,
-so the plan that computes the new state never overwrites a path it reads.
-"""
+"""Paths in shared storage, and rows that several outputs of a job read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
-def write_table(df: DataFrame, target: str, partition_by: str | None = None) -> None:
-    """Write a whole table (replacing any previous version at ``target``)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop knows it, and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, target: str, partition_by: str,
-                       changed: DataFrame, staging: str) -> None:
-    """Replace the partitions of ``target`` whose ``partition_by`` value is in ``changed``.
-
-    The new rows of those partitions are staged first, then written over the
-    target with dynamic partition overwrite; untouched partitions stay as they
-    are. A missing target is written whole.
-    """
-    if not path_exists(spark, target):
-        write_table(df, target, partition_by)
-        return
-    rows = df.join(F.broadcast(changed.select(partition_by).distinct()), partition_by, "left_semi")
-    rows.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(target))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, system = hadoop_path(spark, path)
+    return system.exists(found)
 
 
-def append_table(df: DataFrame, target: str) -> None:
-    df.write.mode("append").parquet(target)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark's file sources report it."""
+    found, system = hadoop_path(spark, path)
+    return system.makeQualified(found).toString()
 
 
 def stager(spark: SparkSession, folder: str):

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import shared_root
-from touchline.sources.publish import path_exists
+from touchline.sources.publish import hadoop_path, path_exists
 from touchline.sources.warehouse import table_path
 
 
@@ -38,15 +38,9 @@ def part_name(value: Column) -> Column:
     return F.coalesce(F.when(plain, value).otherwise(F.concat(F.lit("_"), F.hex(value))), F.lit("_null"))
 
 
-def _hadoop(spark: SparkSession, path: str) -> tuple:
-    """A path as Hadoop knows it, and its file system."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _files(spark: SparkSession, folder: str) -> list[str]:
     """Name, size and time of each file and folder in ``folder``, or of the file that it is."""
-    path, system = _hadoop(spark, folder)
+    path, system = hadoop_path(spark, folder)
     found = system.listStatus(path) if system.exists(path) else []
     return sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in found)
 
@@ -179,8 +173,8 @@ class VersionedWarehouse:
     def publish(self) -> int:
         """Add the next version, which the next run starts from; returns its number."""
         jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
-        draft, system = _hadoop(self.spark, f"{self.root}/versions/{uuid.uuid4().hex}.draft")
-        target, _ = _hadoop(self.spark, self._file(self.number + 1))
+        draft, system = hadoop_path(self.spark, f"{self.root}/versions/{uuid.uuid4().hex}.draft")
+        target, _ = hadoop_path(self.spark, self._file(self.number + 1))
         stream = system.create(draft)
         stream.write(bytearray(json.dumps(self.state, indent=1), "utf-8"))
         stream.close()
