@@ -135,8 +135,9 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         merger, self.cut = Merger(ranks), regex.compile(PATTERN).findall
-        self.words = WordCache(lambda words: merger([w.encode("utf-8", "replace") for w in words]))
-        self.after_blank = WordCache(lambda parts: self.parts([f" {x}" for x in parts]))
+        # The second holds what texts are looked up in; its own unknown parts seldom meet the first again.
+        self.words = WordCache(lambda words: merger([w.encode("utf-8", "replace") for w in words]), most=4 << 20)
+        self.after_blank = WordCache(lambda parts: self.parts([f" {x}" for x in parts]), most=30 << 20)
 
     def parts(self, texts: list[str]) -> list[bytes]:
         cut = [self.cut(x) for x in texts]
@@ -171,19 +172,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that ``ids`` stand for: their pieces, one after another."""
-    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    pieces = [""] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
-
-    @F.arrow_udf("binary")
-    def joined(batch: pa.Array) -> pa.Array:
-        find = shared.value.__getitem__
-        return pa.array([None if x is None else b"".join(map(find, x)) for x in _lists(batch)], pa.binary())
-
-    def _lists(batch: pa.Array) -> Iterator[list[int] | None]:
-        for x in batch:
-            yield x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else None
-
+        pieces[rank] = piece.hex()
+    # The pieces are one literal of the plan; an id is a place in it.
+    known = F.split(F.lit(" ".join(pieces)), " ")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(known, i)), ""))
     (column,) = fresh(docs.columns, "piece_bytes")
-    return docs.withColumn(column, joined(F.col(ids))).drop(into).withColumnRenamed(column, into)
+    return docs.withColumn(column, joined).drop(into).withColumnRenamed(column, into)

@@ -9,27 +9,34 @@ from itertools import filterfalse
 class WordCache(dict):
     """Maps a word to its ids as little-endian 32-bit integers, encoding unknown words together.
 
-    It holds two generations. Once the newer one has ``most`` words, the older one
+    It holds two generations. Once the newer one takes about ``most`` bytes, the older one
     goes; a word that is met again moves to the newer one.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 300_000) -> None:
+    #: What an entry takes beside its characters and ids.
+    ENTRY = 190
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 60 << 20) -> None:
         super().__init__()
-        self.encode, self.most, self.older = encode, most, {}
+        self.encode, self.most, self.older, self.size = encode, most, {}, 0
 
     def all(self, words: Iterable[str]) -> Callable[[str], bytes]:
         """A lookup that knows every one of ``words``."""
-        if len(self) >= self.most:
-            self.older = dict(self)
+        if self.size >= self.most:
+            self.older, self.size = dict(self), 0
             self.clear()
-        unknown = []
+        known, unknown = len(self), []
         for word in set(filterfalse(self.__contains__, words)):
             ids = self.older.get(word)
             if ids is None:
                 unknown.append(word)
             else:
                 self[word] = ids
-        self.update(zip(unknown, self.encode(unknown), strict=True))
+                self.size += len(word) + len(ids)
+        for word, ids in zip(unknown, self.encode(unknown), strict=True):
+            self[word] = ids
+            self.size += len(word) + len(ids)
+        self.size += self.ENTRY * (len(self) - known)
         return self.__getitem__
 
 
