@@ -190,3 +190,46 @@ def test_digest_of_an_empty_text_is_null(docs):
     known = hashlib.sha256(licenses.canonical(LINE).encode()).hexdigest()
     got = _by_id(licenses.scan(docs), "digest")
     assert got[0] == (None,) and got[5] == (known,)
+
+
+def _spans(text):
+    """Kind, start and end of all formats, by a search from left to right in Python."""
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 16 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 8 <= len(digits(x)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (form, check) in formats.items() for m in re.finditer(form, text) if check(m.group())]
+
+
+def test_formats_match_a_plain_search(spark):
+    # Made-up numbers and addresses, cut from pieces that often form them.
+    pick = random.Random(11)
+    pieces = ["4111111111111111", "4111 1111 1111 1111", "a@b.c", "@", ".", "-", " ", "+1", "(202)", "555-0143", "10.0.0.1", "256", "é𝄞", "x", "\n", "0", "+"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 14))) for _ in range(3000)]
+    found = personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {i: [tuple(s) for s in spans] for i, (spans,) in _by_id(found, "base_spans").items()} == dict(enumerate(map(_spans, texts)))
+
+
+def test_long_words_are_whole_patterns(spark):
+    # Made-up addresses after a word that is longer than most lines.
+    word = "mail" * 30
+    texts = [f"{word} user{i}@example.com now" for i in range(40)] + [f"{word} jane(at)example now"]
+    found = personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id = 40").first()
+    assert [tuple(s) for s in found["spans"]] == [("email", 121, 136)]
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    rows = [(i, 17 + i % 700, f"r{i}", i, -i) for i in range(500)]
+    pieces = spark.createDataFrame(rows, "size long, length long, rank string, task long, place long")
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:5] for r in packed.collect()) == rows

@@ -30,8 +30,10 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
+from touchline.llm.columns import fresh
 from touchline.llm.wordcache import WordCache, blocks
 from touchline.session import run_folder
 
@@ -190,48 +192,50 @@ def plan(demand: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["size", "first", "end", "copies", "sequence", "before"]).astype("int64")
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with their size in units, task, and place among the task's pieces of that size."""
-
-    @F.pandas_udf("task long, place long")
-    def place(sizes: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        task, met = TaskContext.get().partitionId(), Counter()
-        for batch in sizes:
-            before = batch.map(lambda size: met[size]).astype("int64")
-            yield pd.DataFrame({"task": task, "place": before + batch.groupby(batch).cumcount()})
-            met.update(batch.tolist())
-
-    size = F.ceil(F.col("length") / UNIT)
-    return pieces.withColumn("_size", size).withColumn("_at", place.asNondeterministic()(F.col("_size")))
+@F.pandas_udf(StructType().add("task", LongType()).add("place", LongType()))
+def _place(sizes: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The task, and a piece's place among the task's pieces of its size."""
+    task, met = TaskContext.get().partitionId(), Counter()
+    for batch in sizes:
+        before = batch.map(lambda size: met[size]).astype("int64")
+        yield pd.DataFrame({"task": task, "place": before + batch.groupby(batch).cumcount()})
+        met.update(batch.tolist())
 
 
 def pack(pieces: DataFrame) -> DataFrame:
     """``pieces`` (length at most a sequence, and any other columns) with ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
-    folder = f"{run_folder(spark, 'packing')}/pieces"
+    folder = run_folder(spark, "packing")
+    size, at = fresh(pieces.columns, "size", "at")
     # Places within tasks hold only as long as the tasks' rows do: write them down once.
-    _ranked(pieces).write.parquet(folder)
-    staged = spark.read.parquet(folder)
-    counts = staged.groupBy("_size", F.col("_at.task").alias("task")).agg(F.count("*").alias("n"))
+    sized = pieces.withColumn(size, F.ceil(F.col("length") / UNIT))
+    sized.withColumn(at, _place.asNondeterministic()(F.col(size))).write.parquet(f"{folder}/pieces")
+    staged = spark.read.parquet(f"{folder}/pieces")
+    # Size, task and place name a piece, so sequences are dealt without its ids.
+    _dealt(staged.select(F.col(size).alias("size"), f"{at}.*", "length")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    same = (staged[size] == places["size"]) & (staged[at]["task"] == places["task"]) & (staged[at]["place"] == places["place"])
+    kept = [staged[c] for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return staged.join(places, same).select(*kept, places["sequence_id"], places["offset"])
+
+
+def _dealt(pieces: DataFrame) -> DataFrame:
+    """``pieces`` (size, task, place, length) with ``sequence_id`` and ``offset``."""
+    counts = pieces.groupBy("size", "task").agg(F.count("*").alias("n"))
     demand = np.zeros(SEQUENCE // UNIT, np.int64)
-    for row in counts.groupBy("_size").agg(F.sum("n").alias("n")).collect():
-        demand[row["_size"] - 1] = row["n"]
-    used = plan(demand)
+    for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():
+        demand[row["size"] - 1] = row["n"]
+    columns = "size long, first long, end long, copies long, sequence long, before long"
     # The plan has a few rows for each of the at most SEQUENCE / UNIT sizes.
-    where = F.broadcast(spark.createDataFrame(used, "size long, first long, end long, copies long, sequence long, before long"))
-    earlier = F.sum("n").over(_earlier("_size", "task"))
-    bases = counts.select("_size", "task", F.coalesce(earlier, F.lit(0)).alias("base"))
-    placed = (
-        staged.withColumn("task", F.col("_at.task"))
-        .join(bases, ["_size", "task"])
-        .withColumn("rank", F.col("base") + F.col("_at.place"))
-        .join(where, (F.col("_size") == F.col("size")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
-        .withColumn("rank", F.col("rank") - F.col("first"))
-        .withColumn("sequence_id", F.col("sequence") + F.expr("rank div copies"))
-        .withColumn("slot", F.col("before") + F.col("rank") % F.col("copies"))
-    )
+    where = F.broadcast(pieces.sparkSession.createDataFrame(plan(demand), columns).withColumnRenamed("size", "of"))
+    bases = counts.select("size", "task", F.coalesce(F.sum("n").over(_earlier("size", "task")), F.lit(0)).alias("base"))
+    ranked = pieces.join(bases, ["size", "task"]).withColumn("rank", F.col("base") + F.col("place"))
+    placed = ranked.join(where, (F.col("size") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+    nth = F.col("rank") - F.col("first")
+    placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor(nth / F.col("copies")))
+    placed = placed.withColumn("slot", F.col("before") + nth % F.col("copies"))
     offset = F.coalesce(F.sum("length").over(_earlier("sequence_id", "slot")), F.lit(0))
-    return placed.withColumn("offset", offset).select(*pieces.columns, "sequence_id", "offset")
+    return placed.select("size", "task", "place", "sequence_id", offset.alias("offset"))
 
 
 def _earlier(by: str, order: str) -> WindowSpec:

@@ -40,9 +40,6 @@ _TOKEN = r"\S++"
 #: Stands for an entity among the tokens of a text.
 _ENTITY = "\x00"
 
-#: Characters before an entity in which its pattern is sought.
-CONTEXT = 40
-
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -76,17 +73,20 @@ _FORMATS = (
 )
 
 
-def _pattern(before: Column) -> Column:
-    """The last word before an entity, in lower case and without outer punctuation; empty if there is none."""
-    word = F.regexp_extract(before, r"(\S+)\s*$", 1)
-    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+def _last_word(text: Column) -> Column:
+    """The last word of a text, however long it is; empty if there is none."""
+    return F.reverse(F.regexp_extract(F.reverse(text), r"^\s*+(\S++)", 1))
+
+
+def _pattern(word: Column) -> Column:
+    """The pattern of the entity after ``word``: the word in lower case and without outer punctuation."""
+    start = F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]++", "")
+    return F.reverse(F.regexp_replace(F.reverse(start), r"^[^\p{L}\p{N}]++", ""))
 
 
 def _runs(text: Column, kind: str, pattern: str, sign: str) -> Column:
-    """Every match of ``pattern`` in order, with the length and the last characters of the text before it."""
-    gaps = F.transform(
-        F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("gap"), F.right(x, F.lit(CONTEXT)).alias("before"))
-    )
+    """Every match of ``pattern`` in order, with the length and the last word of the text before it."""
+    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("gap"), _last_word(x).alias("before")))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     runs = F.transform(
         F.filter(F.arrays_zip(gaps.alias("gaps"), values.alias("values")), lambda x: x["values"].isNotNull()),
@@ -180,6 +180,8 @@ def discovered(
         near = near.join(words.select(F.col("word").alias("value"), "n"), "value").where(F.col("near") >= least_share * F.col("n"))
         near.groupBy("value").agg(F.max_by("kind", F.struct("near", "kind")).alias("kind")).write.parquet(f"{folder}/trusted-{step}")
         trusted = spark.read.parquet(f"{folder}/trusted-{step}")
+        if trusted.isEmpty():
+            return found.limit(0)
         if step + 1 < rounds:
             lent = pairs.join(trusted, "value").groupBy("word", "kind").agg(F.count("*").alias("n"))
             lent = lent.select(_pattern(F.col("word")).alias("pattern"), "kind", "n").where("pattern != ''")
@@ -187,6 +189,9 @@ def discovered(
     if trusted is None:
         return found.limit(0)
     holders = tokens.select("digest", F.explode("tokens").alias("value")).join(trusted, "value").select("digest").distinct()
+    # Few texts hold such a token: what is written is often small enough to find them without shuffling the texts.
+    holders.write.parquet(f"{folder}/holders")
+    holders = spark.read.parquet(f"{folder}/holders")
     (own,) = fresh(docs.columns, "text_digest")
     held = docs.withColumn(own, F.xxhash64(text)).join(holders.withColumnRenamed("digest", own), own, "left_semi")
     return occurrences(held, text, key, tokens=True).where("kind = ''").drop("kind").join(trusted, "value")
@@ -207,14 +212,18 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     spans = every.groupBy(F.col("key").alias(own_key), F.col("digest").alias(own_digest)).agg(
         F.array_sort(F.collect_set(F.when(F.col("base"), span))).alias("base_spans"), F.array_sort(F.collect_set(span)).alias("spans")
     )
-    same = docs[key].eqNullSafe(spans[own_key]) & (F.xxhash64(docs[text]) == spans[own_digest])
-    kept = docs.drop("base_spans", "spans")
+    # Few texts have a span, so what is written is often small enough to join without shuffling the texts.
+    spans.write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    (own_hash,) = fresh([*docs.columns, own_key, own_digest], "text_hash")
+    kept = docs.withColumn(own_hash, F.xxhash64(text)).drop("base_spans", "spans")
+    same = F.col(key).eqNullSafe(F.col(own_key)) & (F.col(own_hash) == F.col(own_digest))
 
     def listed(name: str) -> Column:
         bare = F.transform(name, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
         return F.coalesce(bare, F.array())
 
-    return kept.join(spans, same, "left").drop(own_key, own_digest).withColumns({c: listed(c) for c in ("base_spans", "spans")})
+    return kept.join(spans, same, "left").drop(own_key, own_digest, own_hash).withColumns({c: listed(c) for c in ("base_spans", "spans")})
 
 
 def masked(text: Column, spans: Column) -> Column:
