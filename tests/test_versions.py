@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.landed import bundle, landed, match, move
-from touchline.plans import load_jobs, publish_jobs
+from touchline.plans import audit_jobs, load_jobs, publish_jobs
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import run_folder
 from touchline.sources import payloads as pl
@@ -103,3 +103,12 @@ def test_a_column_is_added_without_writing_rows(spark, tables):
     w.conform("fixtures", TABLE_SCHEMAS["fixtures"] + ", weather string")
     assert w.folders("fixtures") == folders and "weather" not in w.stored_columns("fixtures")
     assert w.read("fixtures").where(F.col("weather").isNull()).count() == 4
+
+
+def test_the_audit_is_published_with_its_lists(spark, odd):
+    root = run_folder(spark, "audit")
+    metrics = audit_jobs.audit_warehouse(spark, odd, root)
+    w, report = VersionedWarehouse(spark, root, odd), audit_jobs.audit_warehouse_report(spark, odd)
+    assert _bag(metrics) == _bag(report.metrics)
+    for name in ("top_formations", "runs_by_status", "runs_by_endpoint", "recent_failures"):
+        assert _bag(w.read(name)) == _bag(getattr(report, name)) and w.read(name).count()

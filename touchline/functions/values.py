@@ -107,14 +107,6 @@ def truthy_of_columns(value: str, type_name: str) -> Column:
     )
 
 
-def first_truthy(*values: Column) -> Column:
-    """The first truthy Variant of the list, else the last one as it is (Python ``a or b or c``)."""
-    out = values[-1]
-    for v in reversed(values[:-1]):
-        out = F.when(truthy(v), v).otherwise(out)
-    return out
-
-
 def with_first_truthy(df: DataFrame, targets: dict[str, list[Column]]) -> DataFrame:
     """Add, per target, the first truthy of its alias Variants and that value's type (``<target>__t``).
 

@@ -228,14 +228,6 @@ def _explode_players(teams: DataFrame) -> DataFrame:
     )
 
 
-def _list_teams(files: DataFrame) -> DataFrame:
-    response = F.try_variant_get(F.col("v"), "$.response", "array<variant>")
-    teams = explode_with_pos(
-        files, ["path", F.col("file_fixture_id").alias("fixture_id")],
-        F.when(F.col("usable"), response), "team_pos", "team")
-    return teams.where(is_object(F.col("team"))).withColumn("map_side", F.lit(None).cast("string"))
-
-
 def _keyed_teams(files: DataFrame) -> DataFrame:
     """Map entries of api.lineups / api.lineUps, in the file's own key order."""
     api = vget(F.col("v"), "$.api")

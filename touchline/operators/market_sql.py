@@ -50,15 +50,18 @@ SELECT DISTINCT season, team_id FROM (
 WHERE team_id IS NOT NULL
 """
 
-# A move's direction by how many of its ends are members: of the origin (1) and the destination (2).
-_ENDS = """LEFT JOIN members mf ON mf.season = t.season AND mf.team_id = t.from_team_id
-    LEFT JOIN members mt ON mt.season = t.season AND mt.team_id = t.to_team_id
-    JOIN (VALUES (0, 'External/Unknown'), (1, 'Outgoing from PL'), (2, 'Incoming to PL'), (3, 'Internal PL'))
-        AS ways(ends, direction) ON ways.ends = (mf.team_id IS NOT NULL)::INT + 2 * (mt.team_id IS NOT NULL)::INT"""
+# Both ends of a move with their membership in its season.
+_MEMBERS = """LEFT JOIN members origin ON origin.season = t.season AND origin.team_id = t.from_team_id
+    LEFT JOIN members destination ON destination.season = t.season AND destination.team_id = t.to_team_id"""
+
+_DIRECTION = """CASE WHEN origin.team_id IS NOT NULL AND destination.team_id IS NOT NULL THEN 'Internal PL'
+         WHEN destination.team_id IS NOT NULL THEN 'Incoming to PL'
+         WHEN origin.team_id IS NOT NULL THEN 'Outgoing from PL'
+         ELSE 'External/Unknown' END AS movement_direction"""
 
 MOVEMENT_DIRECTION = (
     "WITH members AS (" + SEASON_TEAMS + ") "
-    "SELECT t.season, t.from_team_id, t.to_team_id, direction AS movement_direction FROM transfers t " + _ENDS
+    "SELECT t.season, t.from_team_id, t.to_team_id, " + _DIRECTION + " FROM transfers t " + _MEMBERS
 )
 
 FLAT = (
@@ -69,11 +72,11 @@ FLAT = (
               dayname(t.d) AS transfer_day_of_week,
               t.player_id, p.name AS player_name, t.from_team_id, o.name AS from_team_name,
               t.to_team_id, dt.name AS to_team_name,
-              coalesce(kind, t.in_out) AS transfer_type, direction AS movement_direction, """
-    "t.fee_amount AS fee_amount_numeric, " + _FEE_LABEL.format(f="t.fee_amount") + " AS fee_amount "
+              coalesce(kind, t.in_out) AS transfer_type, """
+    + _DIRECTION + ", t.fee_amount AS fee_amount_numeric, " + _FEE_LABEL.format(f="t.fee_amount") + " AS fee_amount "
     """FROM base t LEFT JOIN players p ON p.id = t.player_id
        LEFT JOIN teams o ON o.id = t.from_team_id LEFT JOIN teams dt ON dt.id = t.to_team_id LEFT JOIN """
-    + _KINDS + " " + _ENDS
+    + _KINDS + " " + _MEMBERS
 )
 
 _WITH_FLAT = "WITH flat AS (" + FLAT + ") "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audit as au
 from touchline.operators import selection as se
+from touchline.sources.versions import VersionedWarehouse
 from touchline.sources.warehouse import Warehouse
 
 
@@ -57,8 +58,14 @@ def audit_warehouse_report(spark: SparkSession, tables_dir: str) -> au.AuditRepo
     return au.audit_warehouse(w.teams, w.players, w.fixtures, w.fixture_lineups, w.run_events)
 
 
-def audit_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_warehouse_report(spark, tables_dir).metrics
+def audit_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the whole audit, its figures and its ranked lists, in place of the last one; returns the figures."""
+    w = VersionedWarehouse.at(spark, tables_dir, "audit", root)
+    for name, rows in vars(audit_warehouse_report(spark, tables_dir)).items():
+        w.retire(name)
+        w.put(name, rows)
+    w.publish()
+    return w.read("metrics")
 
 
 def profile_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
