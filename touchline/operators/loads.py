@@ -22,7 +22,7 @@ from touchline.operators import warehouse as wh
 from touchline.operators.ranking import global_row_number
 from touchline.operators.selection import fixture_worklist, load_outcome_summary
 from touchline.schemas import (
-    FIXTURES_COLUMNS, LINEAGE, LINEUPS_COLUMNS, PLAYERS_COLUMNS, RUN_EVENTS_SCHEMA, TEAMS_COLUMNS, TRANSFERS_COLUMNS,
+    FIXTURES_COLUMNS, LINEAGE, LINEUPS_COLUMNS, PLAYERS_COLUMNS, RUN_EVENTS_SCHEMA, TEAMS_COLUMNS,
     column_names,
 )
 from touchline.sources import payloads as pl
