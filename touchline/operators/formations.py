@@ -257,11 +257,13 @@ def mirrored_matchups(lineups: DataFrame, fixtures: DataFrame) -> DataFrame:
         away, ["fixture_id", "away_team_id"], "inner")
     views = F.array(
         F.struct(
+            F.lit(True).alias("is_home"),
             F.col("home_team_id").alias("team_id"), F.col("home_formation").alias("team_formation"),
             F.col("away_team_id").alias("opponent_team_id"), F.col("away_formation").alias("opponent_formation"),
             F.col("home_goals").alias("goals_for"), F.col("away_goals").alias("goals_against"),
         ),
         F.struct(
+            F.lit(False).alias("is_home"),
             F.col("away_team_id").alias("team_id"), F.col("away_formation").alias("team_formation"),
             F.col("home_team_id").alias("opponent_team_id"), F.col("home_formation").alias("opponent_formation"),
             F.col("away_goals").alias("goals_for"), F.col("home_goals").alias("goals_against"),

@@ -314,7 +314,7 @@ def transfer_type_mix_by_club(measures: DataFrame) -> DataFrame:
     )
 
 
-def _full_order(first: list[Column]) -> list[Column]:
+def full_order(first: list[Column]) -> list[Column]:
     """``first``, then season, names and every remaining flat column ascending, NULL first."""
     named = ["season", "player_name", "from_team_name", "to_team_name"]
     rest = [c for c in FLAT_COLUMNS if c not in named and c != "fee_amount_numeric"]
@@ -324,7 +324,7 @@ def _full_order(first: list[Column]) -> list[Column]:
 def top_deals(flat: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` known-fee transfers with the highest fee; ties broken by every other column."""
     known = flat.where(F.col("fee_amount_numeric").isNotNull())
-    return top_n(known, _full_order([F.col("fee_amount_numeric").desc()]), n)
+    return top_n(known, full_order([F.col("fee_amount_numeric").desc()]), n)
 
 
 def deals_by_key(flat: DataFrame) -> DataFrame:

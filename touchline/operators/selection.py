@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.audit import fixture_id_from_run_key, run_ledger
 from touchline.operators.ranking import global_row_number, top_n
 
+#: Requests that the feed answers in a day.
+DAILY_REQUESTS = 100
+
 
 def kickoff_order() -> list:
     """Kickoff order: date with NULL first, then fixture id."""
@@ -175,3 +181,37 @@ def load_outcome_summary(worklist: DataFrame, classified: DataFrame, lineups: Da
         (F.col("requested") - F.col("cache_hits") - F.col("succeeded") - F.col("failed")).alias("remaining"),
         F.coalesce(F.col("failed_ids"), F.array().cast("array<bigint>")).alias("failed_ids"),
     )
+
+
+def request_schedule(fixtures: DataFrame, lineups: DataFrame, run_events: DataFrame, as_of: dt.datetime | None = None,
+                     daily: int = DAILY_REQUESTS) -> DataFrame:
+    """The feed requests still needed, in the order to send them, and the day on which each fits the daily allowance.
+
+    First seasons that were never stored or lack results of matches before ``as_of`` (by
+    default the latest entry of the ledger), then clubs of seasons without loaded transfers,
+    then played matches without line-ups.
+    """
+    known = fixtures.where("league_id is not null and season is not null")
+    now = run_events.agg(F.max("ingested_at").alias("now")) if as_of is None else (
+        run_events.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("now")))
+    due = known.where("(home_goals is null or away_goals is null) and not status_short <=> 'CANC'")
+    overdue = due.join(F.broadcast(now), F.col("date_utc") < F.col("now"), "left_semi")  # one row
+    absent = fixtures_refresh_plan(run_events, fixtures).where("should_fetch")
+    seasons = overdue.select("league_id", "season").union(absent.select("league_id", "season")).distinct()
+
+    loaded = run_ledger(run_events).where("endpoint = 'transfers' and status in ('success', 'cache_hit')").select(
+        "league_id", "season").distinct()
+    clubs = known.join(loaded, ["league_id", "season"], "left_anti").select(
+        F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).where("team_id is not null").distinct()
+
+    played = fixtures.where("home_goals is not null and away_goals is not null").select("fixture_id", "date_utc")
+    matches = played.join(lineups.select("fixture_id").distinct(), "fixture_id", "left_anti")
+
+    parts = [(1, "fixtures", seasons), (2, "transfers", clubs), (3, "fixtures/lineups", matches)]
+    needed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        rows.withColumns({"step": F.lit(step), "endpoint": F.lit(endpoint)}) for step, endpoint, rows in parts])
+    order = [F.col(c).asc_nulls_first() for c in ("step", "season", "league_id", "team_id", "date_utc", "fixture_id")]
+    placed = global_row_number(needed, order, "position")
+    return placed.select(
+        F.col("position").cast("bigint").alias("position"), F.ceil(F.col("position") / daily).alias("day"),
+        "endpoint", "league_id", "season", "team_id", "fixture_id")

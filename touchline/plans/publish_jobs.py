@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators import dashboard
 from touchline.operators import formations as fm
 from touchline.operators import loads as ld
 from touchline.operators import market as mk
@@ -66,6 +67,22 @@ def export_transfers_csv(spark: SparkSession, tables_dir: str, season: str | Non
     return flat
 
 
+def build_transfer_dashboard(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the transfer dashboard for every choice of its filters in place of the last one; returns the headline figures.
+
+    The tables are ``figures``, ``filter_choices`` and one for each chart; all change at once.
+    """
+    w = VersionedWarehouse.at(spark, tables_dir, "transfer_dashboard", root)
+    t = Warehouse(spark, tables_dir)
+    flat = w.stage(mk.transfers_flat(t.transfers, t.players, t.teams, t.fixtures), "transfers_flat")
+    tables = {"figures": dashboard.headline_figures(flat), "filter_choices": mk.filter_domains(flat), **dashboard.charts(flat)}
+    for name, rows in tables.items():
+        w.retire(name)
+        w.put(name, rows)
+    w.publish()
+    return w.read("figures").select(*dashboard.FILTERS, *dashboard.FIGURES)
+
+
 def scan_transfers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export all seasons to CSV, then read the file back as the dashboard does."""
     target = run_folder(spark, "transfers_csv")
