@@ -8,6 +8,7 @@ by cross joins of one-row frames, which cost nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,53 +173,61 @@ def approx_distinct_players_by_season(lineups: DataFrame, fixtures: DataFrame, t
     )
 
 
-def _key_text(cols: list[str]) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
+#: Columns that name a row of each table; the first one is required.
+UNIQUE = {
+    "teams": ["id"], "players": ["id"], "fixtures": ["fixture_id"],
+    "fixture_lineups": ["fixture_id", "player_id", "team_id"],
+}
+#: Columns that point to the row of another table: table, column, table pointed to.
+FOREIGN = [
+    ("fixtures", "home_team_id", "teams"), ("fixtures", "away_team_id", "teams"),
+    ("fixture_lineups", "team_id", "teams"), ("transfers", "from_team_id", "teams"),
+    ("transfers", "to_team_id", "teams"), ("fixture_lineups", "player_id", "players"),
+    ("transfers", "player_id", "players"), ("fixture_lineups", "fixture_id", "fixtures"),
+]
+_KEY = ["key_0", "key_1", "key_2"]
 
 
-def _violation(df: DataFrame, table: str, kind: str, cols: list[str]) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), F.lit(",".join(cols)).alias("columns"),
-        "key_value", F.col("n").cast("bigint").alias("n"))
+def _keys(table: str, rows: DataFrame) -> DataFrame:
+    """The keys that each row holds, its own and those of other tables: the table named, the use and the values."""
+    held = [(table, "own", UNIQUE[table])] if table in UNIQUE else []
+    held += [(parent, f"{child}.{column}", [column]) for child, column, parent in FOREIGN if child == table]
+    return rows.select(F.inline(F.array(*[
+        F.struct(F.lit(named).alias("named"), F.lit(use).alias("use"), *[
+            (F.col(columns[i]) if i < len(columns) else F.lit(None).cast("bigint")).alias(key) for i, key in enumerate(_KEY)])
+        for named, use, columns in held])))
 
 
 def constraint_violations(teams: DataFrame, players: DataFrame, fixtures: DataFrame,
                           lineups: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Every broken constraint: orphan foreign keys, repeated unique keys and NULL required keys."""
-    parents = {
-        "teams": teams.select(F.col("id").alias("__pk")).where(F.col("__pk").isNotNull()).distinct(),
-        "players": players.select(F.col("id").alias("__pk")).where(F.col("__pk").isNotNull()).distinct(),
-        "fixtures": fixtures.select(F.col("fixture_id").alias("__pk")).where(F.col("__pk").isNotNull()).distinct(),
-    }
-    tables = {"teams": teams, "players": players, "fixtures": fixtures,
-              "fixture_lineups": lineups, "transfers": transfers}
-    foreign = [
-        ("fixtures", "home_team_id", "teams"), ("fixtures", "away_team_id", "teams"),
-        ("fixture_lineups", "team_id", "teams"), ("transfers", "from_team_id", "teams"),
-        ("transfers", "to_team_id", "teams"), ("fixture_lineups", "player_id", "players"),
-        ("transfers", "player_id", "players"), ("fixture_lineups", "fixture_id", "fixtures"),
-    ]
-    parts = []
-    for table, col, parent in foreign:
-        child = tables[table].select(F.col(col).alias("__fk")).where(F.col("__fk").isNotNull())
-        # Count per key before the join: the shuffle carries one row per distinct key, not every child row.
-        per_key = child.groupBy("__fk").agg(F.count(F.lit(1)).alias("n"))
-        orphans = per_key.join(parents[parent], F.col("__fk") == F.col("__pk"), "left_anti")
-        counted = orphans.select(F.col("__fk").cast("string").alias("key_value"), "n")
-        parts.append(_violation(counted, table, "orphan", [col]))
-    unique = [("teams", ["id"]), ("players", ["id"]), ("fixtures", ["fixture_id"]),
-              ("fixture_lineups", ["fixture_id", "player_id", "team_id"])]
-    for table, cols in unique:
-        dup = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(_violation(dup.select(_key_text(cols).alias("key_value"), "n"), table, "duplicate", cols))
-    required = [("teams", "id"), ("players", "id"), ("fixtures", "fixture_id"), ("fixture_lineups", "fixture_id")]
-    for table, col in required:
-        nulls = tables[table].where(F.col(col).isNull()).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
-        parts.append(_violation(nulls.select(F.lit("NULL").alias("key_value"), "n"), table, "null_key", [col]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every broken constraint: orphan foreign keys, repeated unique keys and NULL required keys.
+
+    Each table is read once. Rows and the keys that point to them are counted together
+    under the same key, in every task first, so one shuffle of distinct keys checks all.
+    """
+    tables = {"teams": teams, "players": players, "fixtures": fixtures, "fixture_lineups": lineups, "transfers": transfers}
+    keys = reduce(DataFrame.unionByName, [_keys(name, rows) for name, rows in tables.items()])
+    uses = ["own", *[f"{child}.{column}" for child, column, _ in FOREIGN]]
+    counted = keys.groupBy("named", *_KEY).agg(*[F.count_if(F.col("use") == use).alias(use) for use in uses])
+
+    def found(broken: Column, table: str, kind: str, columns: list[str], use: str) -> Column:
+        text = F.concat_ws("|", *[F.coalesce(F.col(key).cast("string"), F.lit("NULL")) for key, _ in zip(_KEY, columns)])
+        n = F.col(f"`{use}`")
+        return F.when(broken & (n > 0), F.struct(
+            F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), F.lit(",".join(columns)).alias("columns"),
+            text.alias("key_value"), n.alias("n")))
+
+    missing = F.col("key_0").isNull()
+    findings = [found(~missing & (F.col("own") == 0), child, "orphan", [column], f"{child}.{column}")
+                for child, column, _ in FOREIGN]
+    for table, columns in UNIQUE.items():
+        own = F.col("named") == table
+        findings.append(found(own & (F.col("own") > 1), table, "duplicate", columns, "own"))
+        if len(columns) == 1:
+            findings.append(found(own & missing, table, "null_key", columns, "own"))
+    # A line-up without a match counts as pointing to no match, whatever its player and club.
+    findings.append(found(missing, "fixture_lineups", "null_key", ["fixture_id"], "fixture_lineups.fixture_id"))
+    return counted.select(F.inline(F.array_compact(F.array(*findings))))
 
 
 @dataclass
