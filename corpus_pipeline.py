@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of every document, and their places in the training sequences."""
-    return packing.pack(packing.cut_documents(docs, packing.read_tokenizer()))
+    return packing.pack(packing.cut_documents(docs, packing.read_tokenizer()), "ids")
 
 
 STAGES = [

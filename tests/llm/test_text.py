@@ -233,3 +233,29 @@ def test_packing_keeps_columns_of_any_name(spark):
     packed = packing.pack(pieces)
     assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
     assert sorted(tuple(r)[:5] for r in packed.collect()) == rows
+
+
+@pytest.mark.parametrize("lengths", [[17] * 6000, [700] * 600, [1200] * 600, [1 + i * 37 % 2048 for i in range(2000)]])
+def test_sequences_have_little_padding(spark, lengths):
+    ids = [np.arange(i, i + n, dtype="<u4").tobytes() for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame([(i, 5, n, x) for i, (n, x) in enumerate(zip(lengths, ids))], "doc_id long, start long, length long, ids binary")
+    found, used = {}, {}
+    for r in packing.pack(pieces, "ids").collect():
+        assert len(r["ids"]) == 4 * r["length"] > 0
+        found.setdefault(r["doc_id"], []).append((r["start"], bytes(r["ids"])))
+        used.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for i, parts in found.items():
+        assert [start for start, _ in sorted(parts)] == [5 + sum(len(x) // 4 for _, x in sorted(parts)[:k]) for k in range(len(parts))]
+        assert b"".join(x for _, x in sorted(parts)) == ids[i]
+    for parts in used.values():
+        assert all(a + n == b for (a, n), (b, _) in zip(sorted(parts), sorted(parts)[1:]))
+        assert sum(n for _, n in parts) <= packing.SEQUENCE
+    assert len(found) == len(lengths) and sum(lengths) / len(used) / packing.SEQUENCE > 0.95
+
+
+def test_lengths_are_rounded_up_with_the_least_loss():
+    demand = np.zeros(packing.SEQUENCE + 1, np.int64)
+    demand[[10, 11, 20, 2048]] = 5, 1, 3, 1
+    sizes = packing.round_lengths(demand, 3)
+    assert sizes[[10, 11, 20, 2048]].tolist() == [11, 11, 20, 2048]
+    assert packing.round_lengths(demand)[[10, 11, 20, 2048]].tolist() == [10, 11, 20, 2048]

@@ -65,9 +65,8 @@ def language_identification(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of every document lies in the token sequences."""
     docs = read(spark, tables, "documents").select("doc_id", "text")
-    pieces = packing.cut_documents(docs, packing.read_tokenizer()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return packing.pack(packing.cut_documents(docs, packing.read_tokenizer()), "ids").select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -1,13 +1,14 @@
 """Packing: cut documents into pieces and pack them into token sequences by cutting-stock column generation.
 
-1. Each document is tokenised in full and cut where a sequence is full, so only
-   its last piece is shorter than a sequence.
-2. The histogram of piece lengths, in units of a few tokens, states a cutting-stock
-   problem. Its linear program starts from one pattern per length; a knapsack over
-   the dual prices finds the pattern that helps most, until none does.
+1. Each document is tokenised in full and cut at the length of a sequence.
+2. The histogram of piece lengths, rounded up to a hundred sizes or so, states a
+   cutting-stock problem. Its linear program starts from one pattern per size; a knapsack
+   over the dual prices finds the pattern that helps most, until none does.
 3. Patterns are used as often as the program says, rounded down; what is left over
    is packed longest first.
-4. Pieces of a length are ranked across all tasks without a sort, and a piece's rank
+4. If pieces may be cut further, the emptiest sequences are dissolved and their pieces
+   fill the room of the others, so only as many are cut as no pattern fits.
+5. Pieces of a size are ranked across all tasks without a sort, and a piece's rank
    picks its pattern, sequence and place.
 
 Only the histogram, which has at most one row for each length, reaches the driver.
@@ -38,8 +39,10 @@ from touchline.llm.wordcache import WordCache, blocks
 from touchline.session import run_folder
 
 SEQUENCE = 2048
-#: Lengths are rounded up to this many tokens, which bounds the linear program.
-UNIT = 16
+#: Lengths are rounded up to so many sizes, chosen to lose the least room, which bounds the linear program.
+SIZES = 96
+#: No piece is cut for less room than this, nor into parts that are shorter.
+LEAST = 64
 END = 1
 
 
@@ -113,42 +116,63 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
     return found.withColumnRenamed("key", key)
 
 
-def _knapsack(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """The dearest multiset of sizes 1..room that fits, by dynamic programming; (its price, copies by size)."""
-    best, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
-    for size in range(1, room + 1):
-        values = best[size - 1 :: -1] + prices[:size]
-        pick = int(np.argmax(values))
-        if values[pick] > best[size - 1] + 1e-12:
-            best[size], last[size] = values[pick], pick + 1
-        else:
-            best[size] = best[size - 1]
-    copies, left = np.zeros(room, np.int64), room
+def round_lengths(demand: np.ndarray, most: int = SIZES) -> np.ndarray:
+    """The size that each length counts as: one of at most ``most``, so that ``demand[n]`` pieces of length n lose the least room."""
+    lengths = np.arange(len(demand))
+    pieces, tokens = np.cumsum(demand, dtype=float), np.cumsum(demand * lengths, dtype=float)
+    # lost[b, a]: the room lost if the lengths above a, up to b, all count as b.
+    lost = lengths[:, None] * (pieces[:, None] - pieces) - (tokens[:, None] - tokens)
+    lost[lengths[:, None] <= lengths] = np.inf
+    lost[0, 0] = 0.0
+    best, steps = lost[:, 0].copy(), []
+    while best[-1] > 0 and len(steps) < most - 1:
+        total = lost + best
+        steps.append(total.argmin(axis=1))
+        best = total[lengths, steps[-1]]
+    size_of, upper = np.zeros(len(demand), np.int64), len(demand) - 1
+    while upper > 0:
+        lower = int(steps.pop()[upper]) if steps else 0
+        size_of[lower + 1 : upper + 1] = upper
+        upper = lower
+    return size_of
+
+
+def _knapsack(prices: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarray]:
+    """The dearest multiset of ``sizes`` (ascending) that fits in a sequence, by dynamic programming; (its price, copies)."""
+    dearer = np.flatnonzero(prices > np.maximum.accumulate(np.concatenate(([0.0], prices[:-1]))))
+    offered, worth = sizes[dearer], prices[dearer]  # a longer piece is of use only if it pays more than every shorter one
+    best, last = np.zeros(SEQUENCE + 1), np.full(SEQUENCE + 1, -1)
+    fits = np.searchsorted(offered, np.arange(SEQUENCE + 1), "right")
+    for room in range(1, SEQUENCE + 1):
+        best[room] = best[room - 1]
+        if fits[room]:
+            values = best[room - offered[: fits[room]]] + worth[: fits[room]]
+            pick = values.argmax()
+            if values[pick] > best[room] + 1e-12:
+                best[room], last[room] = values[pick], dearer[pick]
+    copies, left = np.zeros(len(sizes), np.int64), SEQUENCE
     while left > 0:
-        if last[left]:
-            copies[last[left] - 1] += 1
-        left -= max(1, last[left])
-    return float(best[room]), copies
-
-
-def column_generation(demand: np.ndarray, most_steps: int = 5_000) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, and how often to use each, for ``demand[s-1]`` pieces of s units in sequences of len(demand) units."""
-    room = len(demand)
-    sizes = np.flatnonzero(demand) + 1
-    if not len(sizes):
-        return np.zeros((0, room), np.int64), np.zeros(0)
-    wanted = demand[sizes - 1].astype(float)
-    patterns = np.zeros((len(sizes), room), np.int64)
-    patterns[np.arange(len(sizes)), sizes - 1] = room // sizes
-    inverse = np.diag(1.0 / (room // sizes))
+        if last[left] >= 0:
+            copies[last[left]] += 1
+            left -= sizes[last[left]]
+        else:
+            left -= 1
+    return float(best[-1]), copies
+
+
+def column_generation(sizes: np.ndarray, wanted: np.ndarray, most_steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns (copies of each size), and how often to use each, for ``wanted`` pieces of the ``sizes``.
+
+    It ends within half a percent of the best program, or after ``most_steps`` with what it has.
+    """
+    patterns = np.diag(SEQUENCE // sizes)
+    inverse = np.diag(1.0 / (SEQUENCE // sizes))
     times = inverse @ wanted
     for _ in range(most_steps):
-        prices = np.zeros(room)
-        prices[sizes - 1] = inverse.sum(axis=0)
-        worth, column = _knapsack(prices, room)
-        if worth <= 1 + 1e-3:  # within a thousandth of the best program
+        worth, column = _knapsack(inverse.sum(axis=0), sizes)
+        if worth <= 1 + 5e-3:
             break
-        entering = inverse @ column[sizes - 1]
+        entering = inverse @ column
         steps = np.divide(times, entering, out=np.full(len(times), np.inf), where=entering > 1e-9)
         out = int(np.argmin(steps))
         pivot = inverse[out] / entering[out]
@@ -160,36 +184,80 @@ def column_generation(demand: np.ndarray, most_steps: int = 5_000) -> tuple[np.n
     return patterns, times
 
 
-def plan(demand: np.ndarray) -> pd.DataFrame:
-    """Which pieces go where: for ranks from ``first`` on of a size, ``copies`` in each sequence from ``sequence`` on."""
-    patterns, times = column_generation(demand)
-    used = [(tuple(np.flatnonzero(p)), p, int(t + 1e-6)) for p, t in zip(patterns, times, strict=True)]
-    left = demand.astype(np.int64).copy()
-    bins: Counter[tuple[int, ...]] = Counter()
-    for _, pattern, count in used:
-        count = min([count, *(left[pattern > 0] // pattern[pattern > 0])])
+def _patterns(sizes: np.ndarray, wanted: np.ndarray) -> Counter[tuple[int, ...]]:
+    """How many sequences are filled by each pattern; together they hold every piece once."""
+    left, bins = wanted.copy(), Counter()
+    for pattern, times in zip(*column_generation(sizes, wanted), strict=True):
+        count = min([int(times + 1e-6), *(left[pattern > 0] // pattern[pattern > 0])])
         if count > 0:
             bins[tuple(pattern)] += count
             left -= count * pattern
-    open_bins: list[list] = []  # what rounding leaves: a few sequences for each size at most
-    for size in range(len(demand), 0, -1):
-        for _ in range(left[size - 1]):
-            room = next((b for b in open_bins if b[0] >= size), None)
-            if room is None:
-                open_bins.append(room := [len(demand), np.zeros(len(demand), np.int64)])
-            room[0] -= size
-            room[1][size - 1] += 1
-    bins.update(tuple(b[1]) for b in open_bins)
-    rows, first, sequence = [], np.zeros(len(demand), np.int64), 0
-    for pattern, count in bins.items():
-        before = 0
-        for size in np.flatnonzero(pattern):
-            copies = pattern[size]
-            rows.append((size + 1, first[size], first[size] + count * copies, copies, sequence, before))
-            first[size] += count * copies
-            before += copies
-        sequence += count
-    return pd.DataFrame(rows, columns=["size", "first", "end", "copies", "sequence", "before"]).astype("int64")
+    while left.any():  # what rounding leaves, longest first; a pattern is repeated while its pieces last
+        pattern, room = np.zeros(len(sizes), np.int64), SEQUENCE
+        for i in range(len(sizes) - 1, -1, -1):
+            pattern[i] = min(left[i], room // sizes[i])
+            room -= pattern[i] * sizes[i]
+        count = int((left[pattern > 0] // pattern[pattern > 0]).min())
+        bins[tuple(pattern)] += count
+        left -= count * pattern
+    return bins
+
+
+def plan(demand: np.ndarray, cut: bool = False) -> pd.DataFrame:
+    """Which pieces go where, for ``demand[s]`` pieces of size s.
+
+    Ranks of a size from ``first`` up to ``end`` go to the sequences from ``sequence`` on,
+    ``copies`` to each. With ``cut``, the emptiest sequences are dissolved and their pieces
+    fill the room of the others: then ``take`` tokens of a piece go there, from ``skip`` on.
+    """
+    sizes = np.flatnonzero(demand)
+    bins = _patterns(sizes, demand[sizes].astype(np.int64)) if len(sizes) else Counter()
+    roomy = sorted(((SEQUENCE - int(sizes @ p), p, n) for p, n in bins.items()), reverse=True)
+    surplus = sum(room * n for room, _, n in roomy if room >= LEAST) // SEQUENCE if cut else 0
+    ranks, sequence = dict.fromkeys(sizes.tolist(), 0), 0
+    rows, loose, open_ = [], [], []
+    for room, pattern, n in roomy:
+        gone = min(n, surplus)
+        surplus -= gone
+        slot = 0
+        for size, copies in zip(sizes.tolist(), pattern, strict=True):
+            if copies:
+                first, kept = ranks[size], ranks[size] + gone * copies
+                ranks[size] = kept + (n - gone) * copies
+                if gone:
+                    loose.append((size, first, gone * copies, 0))
+                if n > gone:
+                    rows.append((size, kept, ranks[size], copies, sequence, slot, 0, size))
+                slot += copies
+        if n > gone:
+            if room >= LEAST:
+                open_.append((room, sequence, n - gone, slot))
+            sequence += n - gone
+    while loose:
+        size, first, many, skip = loose.pop()
+        if not open_:  # no room is left: a new sequence for as many as needed
+            new = max(1, many * (size - skip) // SEQUENCE)
+            open_.append((SEQUENCE, sequence, new, 0))
+            sequence += new
+        room, at, n, slot = open_.pop()
+        both, rest = min(many, n), size - skip
+        take = min(rest, room)
+        if 0 < rest - take < LEAST:  # neither part of a cut piece is a mere scrap
+            take = rest - LEAST
+        if take < min(rest, LEAST):  # too little room to be worth a cut
+            loose.append((size, first, many, skip))
+            continue
+        rows.append((size, first, first + both, 1, at, slot, skip, take))
+        if many > both:
+            loose.append((size, first + both, many - both, skip))
+        if rest > take:
+            loose.append((size, first, both, skip + take))
+        if n > both:
+            open_.append((room, at + both, n - both, slot))
+        if room - take >= LEAST:
+            open_.append((room - take, at, both, slot + 1))
+    names = ["size", "first", "end", "copies", "sequence", "before", "skip", "take"]
+    return pd.DataFrame(rows, columns=names).astype("int64")
 
 
 @F.pandas_udf(StructType().add("task", LongType()).add("place", LongType()))
@@ -202,41 +270,56 @@ def _place(sizes: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         met.update(batch.tolist())
 
 
-def pack(pieces: DataFrame) -> DataFrame:
-    """``pieces`` (length at most a sequence, and any other columns) with ``sequence_id`` and ``offset``."""
+def pack(pieces: DataFrame, ids: str | None = None) -> DataFrame:
+    """``pieces`` (length at most a sequence, and any other columns) with ``sequence_id`` and ``offset``.
+
+    Given the name of their column of ids, pieces are cut where a sequence has room: their
+    ``start``, ``length`` and ids are then those of each part.
+    """
     spark = pieces.sparkSession
     folder = run_folder(spark, "packing")
-    size, at = fresh(pieces.columns, "size", "at")
+    (at,) = fresh(pieces.columns, "at")
     # Places within tasks hold only as long as the tasks' rows do: write them down once.
-    sized = pieces.withColumn(size, F.ceil(F.col("length") / UNIT))
-    sized.withColumn(at, _place.asNondeterministic()(F.col(size))).write.parquet(f"{folder}/pieces")
+    pieces.withColumn(at, _place.asNondeterministic()(F.col("length"))).write.parquet(f"{folder}/pieces")
     staged = spark.read.parquet(f"{folder}/pieces")
-    # Size, task and place name a piece, so sequences are dealt without its ids.
-    _dealt(staged.select(F.col(size).alias("size"), f"{at}.*", "length")).write.parquet(f"{folder}/places")
+    # Length, task and place name a piece, so sequences are dealt without its ids.
+    _dealt(staged.select("length", f"{at}.*"), ids is not None).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    same = (staged[size] == places["size"]) & (staged[at]["task"] == places["task"]) & (staged[at]["place"] == places["place"])
-    kept = [staged[c] for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    same = (staged["length"] == places["length"]) & (staged[at]["task"] == places["task"]) & (staged[at]["place"] == places["place"])
+    values = {c: staged[c] for c in pieces.columns if c.lower() not in ("sequence_id", "offset")}
+    if ids is not None:
+        skip, part = places["skip"], places["part"]
+        cut = F.substring(staged[ids], (4 * skip + 1).cast("int"), (4 * part).cast("int"))
+        values |= {"start": staged["start"] + skip, "length": part, ids: cut}
+    kept = [value.alias(name) for name, value in values.items()]
     return staged.join(places, same).select(*kept, places["sequence_id"], places["offset"])
 
 
-def _dealt(pieces: DataFrame) -> DataFrame:
-    """``pieces`` (size, task, place, length) with ``sequence_id`` and ``offset``."""
-    counts = pieces.groupBy("size", "task").agg(F.count("*").alias("n"))
-    demand = np.zeros(SEQUENCE // UNIT, np.int64)
-    for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():
-        demand[row["size"] - 1] = row["n"]
-    columns = "size long, first long, end long, copies long, sequence long, before long"
-    # The plan has a few rows for each of the at most SEQUENCE / UNIT sizes.
-    where = F.broadcast(pieces.sparkSession.createDataFrame(plan(demand), columns).withColumnRenamed("size", "of"))
-    bases = counts.select("size", "task", F.coalesce(F.sum("n").over(_earlier("size", "task")), F.lit(0)).alias("base"))
-    ranked = pieces.join(bases, ["size", "task"]).withColumn("rank", F.col("base") + F.col("place"))
+def _dealt(pieces: DataFrame, cut: bool) -> DataFrame:
+    """``pieces`` (length, task, place) or their parts (``skip``, ``part``) with ``sequence_id`` and ``offset``."""
+    spark = pieces.sparkSession
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    demand = np.zeros(SEQUENCE + 1, np.int64)
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
+        demand[row["length"]] = row["n"]
+    size_of = round_lengths(demand)
+    where = plan(np.bincount(size_of, demand, SEQUENCE + 1).astype(np.int64), cut)
+    # One row for each length, and some for each of the SIZES: neither grows with the corpus.
+    sizes = F.broadcast(spark.createDataFrame(list(enumerate(size_of.tolist())), "length long, size long"))
+    columns = "of long, first long, end long, copies long, sequence long, before long, skip long, take long"
+    where = F.broadcast(spark.createDataFrame(where, columns))
+    base = F.coalesce(F.sum("n").over(_earlier("size", "length", "task")), F.lit(0))
+    ranked = pieces.join(counts.join(sizes, "length").withColumn("base", base).drop("n"), ["length", "task"]).withColumn(
+        "rank", F.col("base") + F.col("place"))
     placed = ranked.join(where, (F.col("size") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
     nth = F.col("rank") - F.col("first")
-    placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor(nth / F.col("copies")))
-    placed = placed.withColumn("slot", F.col("before") + nth % F.col("copies"))
-    offset = F.coalesce(F.sum("length").over(_earlier("sequence_id", "slot")), F.lit(0))
-    return placed.select("size", "task", "place", "sequence_id", offset.alias("offset"))
+    placed = placed.withColumns({
+        "sequence_id": F.col("sequence") + F.floor(nth / F.col("copies")),
+        "slot": F.col("before") + nth % F.col("copies"),
+        "part": F.least("take", F.col("length") - F.col("skip"))}).where("part > 0")
+    offset = F.coalesce(F.sum("part").over(_earlier("sequence_id", "slot")), F.lit(0))
+    return placed.select("length", "task", "place", "skip", "part", "sequence_id", offset.alias("offset"))
 
 
-def _earlier(by: str, order: str) -> WindowSpec:
-    return Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(by: str, *order: str) -> WindowSpec:
+    return Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
