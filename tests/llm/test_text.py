@@ -259,3 +259,12 @@ def test_lengths_are_rounded_up_with_the_least_loss():
     sizes = packing.round_lengths(demand, 3)
     assert sizes[[10, 11, 20, 2048]].tolist() == [11, 11, 20, 2048]
     assert packing.round_lengths(demand)[[10, 11, 20, 2048]].tolist() == [10, 11, 20, 2048]
+
+
+def test_only_listed_tokens_leave_their_text(spark):
+    # Made-up identifiers; one holds the end sign of a quoted expression.
+    text = r"é𝄞 a.b a.b, axb a\Eb 10.0.0.1 a.b"
+    docs = spark.createDataFrame([(1, text, ["a.b", r"a\Eb", "a"])], "doc_id long, text string, listed array<string>")
+    found = personal_data.occurrences(docs, "text", "doc_id", "listed").where("kind = ''").collect()
+    assert sorted((r["start"], r["value"]) for r in found) == [(3, "a.b"), (16, r"a\Eb"), (30, "a.b")]
+    assert all(text[r["start"] : r["end"]] == r["value"] for r in found)

@@ -36,7 +36,6 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?:\G|(?<![0-9]))[0-9]++(?:[\x20-][0-9]++)*+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_TOKEN = r"\S++"
 #: Stands for an entity among the tokens of a text.
 _ENTITY = "\x00"
 
@@ -84,7 +83,7 @@ def _pattern(word: Column) -> Column:
     return F.reverse(F.regexp_replace(F.reverse(start), r"^[^\p{L}\p{N}]++", ""))
 
 
-def _runs(text: Column, kind: str, pattern: str, sign: str) -> Column:
+def _runs(text: Column, kind: str, pattern: str | Column, sign: str) -> Column:
     """Every match of ``pattern`` in order, with the length and the last word of the text before it."""
     gaps = F.transform(F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("gap"), _last_word(x).alias("before")))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -98,19 +97,26 @@ def _runs(text: Column, kind: str, pattern: str, sign: str) -> Column:
     return F.when(text.rlike(sign), runs).otherwise(none)
 
 
-def occurrences(docs: DataFrame, text: str, key: str, tokens: bool = False) -> DataFrame:
-    """(key, digest, kind, start, end, value, pattern) of all entities by format, and of other ``tokens`` (no kind).
+def _any_of(values: Column) -> Column:
+    """A regular expression for the whole tokens in the array ``values``."""
+    quoted = F.transform(values, lambda x: F.concat(F.lit(r"\Q"), F.replace(x, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    return F.concat(F.lit(r"(?<!\S)(?:"), F.array_join(quoted, "|"), F.lit(r")(?!\S)"))
+
+
+def occurrences(docs: DataFrame, text: str, key: str, tokens: str | None = None) -> DataFrame:
+    """(key, digest, kind, start, end, value, pattern) of all entities by format, and of the tokens (no kind) that column ``tokens`` lists.
 
     Matches leave their text as rows, so places are running sums over a text's
     matches, however many there are.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     runs = [_runs(body, kind, p, sign) for kind, p, sign, _ in _FORMATS]
-    runs = F.concat(*runs, *([_runs(body, "", _TOKEN, r"\S")] if tokens else []))
+    runs = F.concat(*runs, *([_runs(body, "", _any_of(F.col(tokens)), r"\S")] if tokens else []))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"), runs.alias("runs")
     )
-    rows = rows.select("row", "key", "digest", F.explode("runs").alias("x")).select("row", "key", "digest", "x.*")
+    # Spark would match every text twice for a plain explode: first to see whether it has a run at all.
+    rows = rows.select("row", "key", "digest", F.explode_outer("runs").alias("x")).where("x is not null").select("row", "key", "digest", "x.*")
     so_far = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
     rows = rows.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
@@ -155,8 +161,10 @@ def discovered(
 ) -> DataFrame:
     """Occurrences of the tokens that their contexts give a kind, with that kind; ``found`` has the entities by format."""
     spark = docs.sparkSession
-    tokens = _tokens(docs, text)
-    places = tokens.select(F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "word"))
+    # Every round reads the tokens again; texts are cut into them once.
+    _tokens(docs, text).write.parquet(f"{folder}/tokens")
+    tokens = spark.read.parquet(f"{folder}/tokens")
+    places = tokens.select("tokens", F.size("tokens").alias("size")).select("size", F.posexplode("tokens").alias("at", "word"))
     followed = F.count_if(F.col("at") < F.col("size") - 1).alias("followed")
     words = places.groupBy("word").agg(F.count("*").alias("n"), followed).withColumn("pattern", _pattern(F.col("word")))
     words.write.parquet(f"{folder}/words")
@@ -188,13 +196,14 @@ def discovered(
             good = support.unionByName(lent).groupBy("pattern", "kind").agg(F.sum("n").alias("n"))
     if trusted is None:
         return found.limit(0)
-    holders = tokens.select("digest", F.explode("tokens").alias("value")).join(trusted, "value").select("digest").distinct()
+    held = tokens.select("digest", F.explode("tokens").alias("value")).join(trusted.select("value"), "value")
+    holders = held.groupBy("digest").agg(F.collect_set("value").alias("values"))
     # Few texts hold such a token: what is written is often small enough to find them without shuffling the texts.
     holders.write.parquet(f"{folder}/holders")
     holders = spark.read.parquet(f"{folder}/holders")
-    (own,) = fresh(docs.columns, "text_digest")
-    held = docs.withColumn(own, F.xxhash64(text)).join(holders.withColumnRenamed("digest", own), own, "left_semi")
-    return occurrences(held, text, key, tokens=True).where("kind = ''").drop("kind").join(trusted, "value")
+    own, listed = fresh(docs.columns, "text_digest", "listed_tokens")
+    held = docs.withColumn(own, F.xxhash64(text)).join(holders.toDF(own, listed), own)
+    return occurrences(held, text, key, listed).where("kind = ''").drop("kind").join(trusted, "value")
 
 
 def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
