@@ -174,3 +174,15 @@ def test_dashboard_of_no_transfers_has_its_total(spark, odd):
     flat = market_jobs.transfers_flat(spark, odd).where("false")
     assert [tuple(r) for r in dashboard.headline_figures(flat).select(*dashboard.FILTERS, *dashboard.FIGURES).collect()] == [
         (None, None, None, None, 0, 0, 0, 0, 0.0)]
+
+
+def test_ratings_do_not_pass_through_the_driver(spark, odd):
+    plans = []
+
+    def stage(df, name):
+        if name.startswith("ratings"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.localCheckpoint()
+
+    form.rate_clubs(Warehouse(spark, odd).fixtures, stage)
+    assert plans and not any("Broadcast" in plan for plan in plans)

@@ -87,6 +87,8 @@ def rate_clubs(fixtures: DataFrame, stage: Stage, precision: float = 1e-5, sweep
     they are worked out in turns until no value moves by more than ``precision``. What
     repeats in every turn is one row per pair of clubs; ``stage`` writes the values down
     after every few ``sweeps``, which keeps plans short and survives lost executors.
+    The joins of a turn are merges: broadcasts would take all ratings through the driver
+    again and again.
     """
     counted = club_sides(fixtures, "season").where(
         "opponent_team_id is not null and own is not null and other is not null").withColumn("period", _period())
@@ -104,10 +106,10 @@ def rate_clubs(fixtures: DataFrame, stage: Stage, precision: float = 1e-5, sweep
     def answer(rated: DataFrame, usual: str, faced: str, goals: str, name: str) -> DataFrame:
         """``rated`` with ``name`` worked out anew from the ``faced`` values of the opponents."""
         opponents = rated.select("period", F.col("team_id").alias("opponent_team_id"), F.col(faced).alias("faced"))
-        expected = pairs.join(opponents, ["period", "opponent_team_id"]).groupBy("period", "team_id").agg(
+        expected = pairs.join(opponents.hint("merge"), ["period", "opponent_team_id"]).groupBy("period", "team_id").agg(
             F.sum(F.col(usual) * F.col("faced")).alias("expected"))
         value = (F.col(goals) + PRIOR) / (F.col("expected") + PRIOR)
-        return rated.drop(name).join(expected, ["period", "team_id"]).withColumn(name, value).drop("expected")
+        return rated.drop(name).join(expected.hint("merge"), ["period", "team_id"]).withColumn(name, value).drop("expected")
 
     rated = clubs.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)})
     for turn in count():
