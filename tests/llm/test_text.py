@@ -268,3 +268,10 @@ def test_only_listed_tokens_leave_their_text(spark):
     found = personal_data.occurrences(docs, "text", "doc_id", "listed").where("kind = ''").collect()
     assert sorted((r["start"], r["value"]) for r in found) == [(3, "a.b"), (16, r"a\Eb"), (30, "a.b")]
     assert all(text[r["start"] : r["end"]] == r["value"] for r in found)
+
+
+def test_sequences_are_dealt_without_python_workers(spark):
+    pieces = spark.range(100).select((F.col("id") % 7 + 1).alias("length"), F.monotonically_increasing_id().alias("piece"))
+    dealt = packing._dealt(pieces, cut=True)
+    assert "Python" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert dealt.select("piece").distinct().count() == 100

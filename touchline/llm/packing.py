@@ -28,10 +28,8 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from touchline.llm.columns import fresh
@@ -260,16 +258,6 @@ def plan(demand: np.ndarray, cut: bool = False) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=names).astype("int64")
 
 
-@F.pandas_udf(StructType().add("task", LongType()).add("place", LongType()))
-def _place(sizes: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """The task, and a piece's place among the task's pieces of its size."""
-    task, met = TaskContext.get().partitionId(), Counter()
-    for batch in sizes:
-        before = batch.map(lambda size: met[size]).astype("int64")
-        yield pd.DataFrame({"task": task, "place": before + batch.groupby(batch).cumcount()})
-        met.update(batch.tolist())
-
-
 def pack(pieces: DataFrame, ids: str | None = None) -> DataFrame:
     """``pieces`` (length at most a sequence, and any other columns) with ``sequence_id`` and ``offset``.
 
@@ -279,13 +267,13 @@ def pack(pieces: DataFrame, ids: str | None = None) -> DataFrame:
     spark = pieces.sparkSession
     folder = run_folder(spark, "packing")
     (at,) = fresh(pieces.columns, "at")
-    # Places within tasks hold only as long as the tasks' rows do: write them down once.
-    pieces.withColumn(at, _place.asNondeterministic()(F.col("length"))).write.parquet(f"{folder}/pieces")
+    # Numbers hold only as long as the tasks' rows do: write them down once.
+    pieces.withColumn(at, F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
     staged = spark.read.parquet(f"{folder}/pieces")
-    # Length, task and place name a piece, so sequences are dealt without its ids.
-    _dealt(staged.select("length", f"{at}.*"), ids is not None).write.parquet(f"{folder}/places")
+    # The number names a piece, so sequences are dealt without its ids.
+    _dealt(staged.select("length", F.col(at).alias("piece")), ids is not None).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    same = (staged["length"] == places["length"]) & (staged[at]["task"] == places["task"]) & (staged[at]["place"] == places["place"])
+    same = staged[at] == places["piece"]
     values = {c: staged[c] for c in pieces.columns if c.lower() not in ("sequence_id", "offset")}
     if ids is not None:
         skip, part = places["skip"], places["part"]
@@ -296,8 +284,11 @@ def pack(pieces: DataFrame, ids: str | None = None) -> DataFrame:
 
 
 def _dealt(pieces: DataFrame, cut: bool) -> DataFrame:
-    """``pieces`` (length, task, place) or their parts (``skip``, ``part``) with ``sequence_id`` and ``offset``."""
+    """``pieces`` (length, piece) or their parts (``skip``, ``part``) with ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
+    # The upper bits of a number are its task's, so a piece's place among the task's pieces of its length needs no large group.
+    pieces = pieces.withColumn("task", F.shiftright("piece", 33))
+    place = F.row_number().over(Window.partitionBy("length", "task").orderBy("piece")) - 1
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     demand = np.zeros(SEQUENCE + 1, np.int64)
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -309,7 +300,7 @@ def _dealt(pieces: DataFrame, cut: bool) -> DataFrame:
     columns = "of long, first long, end long, copies long, sequence long, before long, skip long, take long"
     where = F.broadcast(spark.createDataFrame(where, columns))
     base = F.coalesce(F.sum("n").over(_earlier("size", "length", "task")), F.lit(0))
-    ranked = pieces.join(counts.join(sizes, "length").withColumn("base", base).drop("n"), ["length", "task"]).withColumn(
+    ranked = pieces.withColumn("place", place).join(counts.join(sizes, "length").withColumn("base", base).drop("n"), ["length", "task"]).withColumn(
         "rank", F.col("base") + F.col("place"))
     placed = ranked.join(where, (F.col("size") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
     nth = F.col("rank") - F.col("first")
@@ -318,7 +309,7 @@ def _dealt(pieces: DataFrame, cut: bool) -> DataFrame:
         "slot": F.col("before") + nth % F.col("copies"),
         "part": F.least("take", F.col("length") - F.col("skip"))}).where("part > 0")
     offset = F.coalesce(F.sum("part").over(_earlier("sequence_id", "slot")), F.lit(0))
-    return placed.select("length", "task", "place", "skip", "part", "sequence_id", offset.alias("offset"))
+    return placed.select("piece", "skip", "part", "sequence_id", offset.alias("offset"))
 
 
 def _earlier(by: str, *order: str) -> WindowSpec:
