@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from touchline.llm import byte_bpe, language, licenses, near_duplicates, packing, personal_data, quality, toxicity
+from touchline.llm.wordcache import WordCache
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LINE = "one two three four five six seven eight nine ten"
@@ -275,3 +276,17 @@ def test_sequences_are_dealt_without_python_workers(spark):
     dealt = packing._dealt(pieces, cut=True)
     assert "Python" not in dealt._jdf.queryExecution().executedPlan().toString()
     assert dealt.select("piece").distinct().count() == 100
+
+
+def test_words_are_looked_up_once_and_outlive_a_turn():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [w.encode() for w in words]
+
+    words = WordCache(encode, most=1)
+    for _ in range(2):
+        assert b"".join(map(words.__getitem__, ["a", "b", "a"])) == b"aba"
+        words.turn()
+    assert sorted(asked) == ["a", "b"]

@@ -23,7 +23,6 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -59,26 +58,24 @@ class Encoder:
         others = iter(range(256, 512))
         self.letters = {b: b if b in printable else next(others) for b in range(256)}
         self.cut = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
-        self.words = WordCache(self.encode)
-
-    def encode(self, words: list[str]) -> Iterator[bytes]:
-        merge = self.model.tokenize
-        for word in words:
-            if word.isprintable() and (word.isascii() or max(word) < "Ā"):
-                lowered = word.lower()
-                found = []
-                for part in (lowered,) if lowered.isalpha() else self.cut(lowered):
-                    if not part.isascii():
-                        part = part.encode().decode("latin-1").translate(self.letters)
-                    found += [token.id for token in merge(part)]
-            else:
-                found = self.whole.encode(word, add_special_tokens=False).ids
-            yield array("I", found).tobytes()
+        self.words = WordCache(lambda words: map(self.encode, words))
+
+    def encode(self, word: str) -> bytes:
+        if word.isprintable() and (word.isascii() or max(word) < "Ā"):
+            lowered = word.lower()
+            found = []
+            for part in (lowered,) if lowered.isalpha() else self.cut(lowered):
+                if not part.isascii():
+                    part = part.encode().decode("latin-1").translate(self.letters)
+                found += [token.id for token in self.model.tokenize(part)]
+        else:
+            found = self.whole.encode(word, add_special_tokens=False).ids
+        return array("I", found).tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [x.replace("\n", " ").split(" ") for x in texts]
-        find = self.words.all(chain.from_iterable(cut))
-        return [b"".join(map(find, words)) for words in cut]
+        self.words.turn()
+        find = self.words.__getitem__
+        return [b"".join(map(find, x.replace("\n", " ").split(" "))) for x in texts]
 
 
 def read_tokenizer(path: str | None = None) -> str:

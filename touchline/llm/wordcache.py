@@ -20,11 +20,24 @@ class WordCache(dict):
         super().__init__()
         self.encode, self.most, self.older, self.size = encode, most, {}, 0
 
-    def all(self, words: Iterable[str]) -> Callable[[str], bytes]:
-        """A lookup that knows every one of ``words``."""
+    def turn(self) -> None:
+        """Let the older generation go if the newer one is full."""
         if self.size >= self.most:
             self.older, self.size = dict(self), 0
             self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word that the newer generation lacks, which are kept."""
+        ids = self.older.get(word)
+        if ids is None:
+            (ids,) = self.encode([word])
+        self[word] = ids
+        self.size += self.ENTRY + len(word) + len(ids)
+        return ids
+
+    def all(self, words: Iterable[str]) -> Callable[[str], bytes]:
+        """A lookup that knows every one of ``words``."""
+        self.turn()
         known, unknown = len(self), []
         for word in set(filterfalse(self.__contains__, words)):
             ids = self.older.get(word)
