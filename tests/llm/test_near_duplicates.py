@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from touchline.llm import near_duplicates
+from touchline.llm import graph, near_duplicates
+from touchline.session import run_folder
 
 
 def _shingles(text):
@@ -52,3 +53,14 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     draw.shuffle(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()} == _expected(texts)
+
+
+def test_a_group_of_links_is_settled_in_one_round_and_chains_in_few(spark):
+    group = [(a, b) for a in range(40) for b in range(a)]
+    chain = [(i + 1, i) for i in range(100, 400)]
+    folder = run_folder(spark, "components")
+    found = graph.components(spark.createDataFrame(group, "a long, b long"), f"{folder}/group")
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(40)}
+    assert spark.read.parquet(f"{folder}/group/links-1").isEmpty()
+    found = graph.components(spark.createDataFrame([*chain, (7, 7)], "a long, b long"), f"{folder}/chain")
+    assert {tuple(r) for r in found.collect()} == {(i, 100) for i in range(100, 401)} | {(7, 7)}

@@ -9,24 +9,30 @@ from pyspark.sql import functions as F
 def components(links: DataFrame, folder: str) -> DataFrame:
     """(id, root) for every end of ``links`` (a, b): the smallest id that it can be reached from.
 
-    Each round takes the smallest root among the neighbours and then the root's own
-    root, so a chain shortens by half. Rounds are written below ``folder``, which
-    keeps the plan short and survives lost executors.
+    In each round every end joins the one of lowest hash among its neighbours and itself.
+    Only links between different groups are left for the next round, so a large group of
+    links is gone after a round or two, and a long chain shortens by about half each time.
+    Rounds are written below ``folder``, which keeps plans short and survives lost executors.
     """
     spark = links.sparkSession
-    links.write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    both = links.select("a", "b").union(links.select("b", "a"))
-    roots = both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("root"))
+
+    def stage(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    roots = stage(links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id")), "roots-0")
+    ordered = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = stage(links.where("a != b").select(*ordered).distinct(), "links-0")
     step = 0
-    while True:
-        roots.write.parquet(f"{folder}/roots-{step}")
-        roots = spark.read.parquet(f"{folder}/roots-{step}")
-        near = both.join(roots, both["b"] == roots["id"]).groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near"))
-        lower = roots.join(near, "id").select("id", "root", F.least("root", "near").alias("lower"))
-        above = roots.select(F.col("id").alias("lower"), F.col("root").alias("top"))
-        moved = lower.join(above, "lower").select("id", "root", F.least("lower", "top").alias("new"))
-        if moved.where("new < root").isEmpty():
-            return roots
-        roots = moved.select("id", F.col("new").alias("root"))
+    while not links.isEmpty():
         step += 1
+        seen = F.array(*(F.struct(F.col(end).alias("id"), F.col(other).alias("other")) for end in "ab" for other in "ab"))
+        lowest = F.min_by("other", F.struct(F.xxhash64("other"), "other")).alias("into")
+        joined = stage(links.select(F.inline(seen)).groupBy("id").agg(lowest), f"joined-{step}")
+        between = links.join(joined.toDF("a", "into_a"), "a").join(joined.toDF("b", "into_b"), "b").select(
+            F.col("into_a").alias("a"), F.col("into_b").alias("b"))
+        links = stage(between.where("a != b").select(*ordered).distinct(), f"links-{step}")
+        moved = roots.join(joined.toDF("root", "into"), "root", "left")
+        roots = stage(moved.select("id", F.coalesce("into", "root").alias("root")), f"roots-{step}")
+    first = roots.groupBy("root").agg(F.min("id").alias("first"))
+    return stage(roots.join(first, "root").select("id", F.col("first").alias("root")), "roots")
